@@ -1,17 +1,537 @@
 """Reference SQL (DuckDB dialect) stating the expected result of jobs.
 
-Each ``<job>.sql`` file beside the job modules selects, from views named after
-the landed tables, exactly the rows a job must return.  Tests run both and
-compare; the SQL is an independent statement of the rules, not the job's plan.
+Each constant below selects, from views named after the landed tables, exactly
+the rows one job must return, written directly from the rules of the job with
+window functions and JSON functions, independently of the Spark plans.  Tests
+run both and compare.  Jobs whose result SQL cannot state (approximate counts,
+files written, streams) have no entry.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+# Unicode white space as text tools strip it (RE2 \s covers ASCII only).
+WS = r"[\t\n\x{0B}\x{0C}\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
-SQL_DIR = Path(__file__).parent
+AS_OF = 1796342400
+USER_ID = 10000001
+
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{WS}+|{WS}+$', '', 'g')"
+
+
+def _match_key(expr: str) -> str:
+    return _strip(f"lower({expr})")
+
+
+def _base_title(expr: str) -> str:
+    labels = ("Originalversion mit Untertitel|Originalversion|mit Untertitel|Audiodeskription|"
+              "Französisch|Englisch|Italienisch|Spanisch|mit Gebärdensprache")
+    genres = "Spielfilm|Fernsehfilm|Drama|Krimi|Komödie|Dokumentarfilm"
+    step1 = f"regexp_replace({expr}, '(?i){WS}*\\(({labels})\\){WS}*$', '')"
+    step2 = f"regexp_replace({step1}, '(?i){WS}*[-–]{WS}*({genres})\\b.*$', '')"
+    return _strip(step2)
+
+
+def _version(expr: str) -> str:
+    return (f"CASE WHEN regexp_matches({expr}, '(?i)\\(Originalversion mit Untertitel\\)') THEN 'original' "
+            f"WHEN regexp_matches({expr}, '(?i)\\(mit Untertitel\\)|\\(Audiodeskription\\)|\\(Originalversion\\)') "
+            f"THEN 'skip' ELSE 'deutsch' END")
+
+
+# Base title of every distinct raw listing title.
+BASE_TITLE = f"""
+SELECT title, {_base_title('title')} AS base_title
+FROM (SELECT DISTINCT title FROM broadcasts)
+"""
+
+# Version class of every distinct raw listing title.
+VERSION_CLASS = f"""
+SELECT title, {_version('title')} AS version
+FROM (SELECT DISTINCT title FROM broadcasts)
+"""
+
+# One row per listing id, with base title and version class.
+_LISTINGS = f"""
+listings AS (
+  SELECT DISTINCT ON (listing_id) listing_id, title, channel, topic, "timestamp", duration, url_website
+  FROM broadcasts ORDER BY listing_id
+),
+versioned AS (
+  SELECT *, {_base_title('title')} AS base_title, {_version('title')} AS version FROM listings
+)"""
+
+
+def _best_from(source: str) -> str:
+    return f"""
+kept AS (SELECT * FROM {source} WHERE version <> 'skip'),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY base_title, channel
+      ORDER BY CASE version WHEN 'original' THEN 0 ELSE 1 END, coalesce("timestamp", 0) DESC, listing_id) AS rn,
+    min(listing_id) OVER (PARTITION BY base_title, channel) AS first_listing_id
+  FROM kept
+),
+best AS (SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1)"""
+
+
+# Best version per (base title, channel) over all listings.
+BEST_VERSION = f"""
+WITH {_LISTINGS}, {_best_from('versioned')}
+SELECT base_title, channel, listing_id, title, version, "timestamp", first_listing_id FROM best
+"""
+
+# Newest kept listing per (base title, channel, version).
+LATEST_PER_VERSION = f"""
+WITH {_LISTINGS}
+SELECT base_title, channel, version, listing_id, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY base_title, channel, version
+                               ORDER BY coalesce("timestamp", 0) DESC, listing_id) AS rn
+  FROM versioned WHERE version <> 'skip') WHERE rn = 1
+"""
+
+# First search hit of each searched title.
+_HITS = """
+searches AS (
+  SELECT *, CASE WHEN json_valid(body) THEN json_type(body) END AS body_type,
+            CASE WHEN json_valid(body) THEN json_type(body, '$.results') END AS results_type
+  FROM search_responses
+),
+usable AS (
+  SELECT * FROM searches
+  WHERE status < 400 AND body_type = 'OBJECT' AND results_type = 'ARRAY' AND ltrim(body) LIKE '{%'
+),
+latest_search AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY query ORDER BY fetched_at DESC, search_id DESC) AS rn
+                 FROM usable) WHERE rn = 1
+),
+hits AS (
+  SELECT query,
+    TRY_CAST(json_extract_string(body, '$.results[0].id') AS BIGINT) AS film_id,
+    coalesce(json_extract_string(body, '$.results[0].original_title'), query) AS original_title,
+    substr(coalesce(json_extract_string(body, '$.results[0].release_date'), ''), 1, 4) AS year,
+    coalesce(json_extract_string(body, '$.results[0].overview'), '') AS overview
+  FROM latest_search
+  WHERE coalesce(TRY_CAST(json_extract_string(body, '$.results[0].id') AS BIGINT), 0) <> 0
+)"""
+
+FIRST_SEARCH_HIT = f"""
+WITH {_HITS}
+SELECT query, film_id, original_title, year, overview FROM hits
+"""
+
+_BLOCK_PATTERN = (r"""(?is)<script\b[^>]*?\btype\s*=\s*["']?(?-i:application/ld\+json)["']?[^>]*>(.*?)</script\s*>""")
+
+# Film facts from the first valid Movie block of each film's latest page.
+_METADATA = f"""
+eligible_pages AS (
+  SELECT * FROM film_pages WHERE status < 400 AND html IS NOT NULL
+),
+latest_pages AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY fetched_at DESC, page_id DESC) AS rn
+                 FROM eligible_pages) WHERE rn = 1
+),
+page_blocks AS (
+  SELECT film_id, page_id, url,
+    list_transform(regexp_extract_all(html, '{_BLOCK_PATTERN.replace("'", "''")}', 1),
+                   lambda b: regexp_replace(b, '(?s)/\\*.*?\\*/', '', 'g')) AS blocks
+  FROM latest_pages
+),
+movie_blocks AS (
+  SELECT film_id, url,
+    list_filter(blocks, lambda b: CASE WHEN json_valid(b) AND json_type(b) = 'OBJECT'
+                                   THEN coalesce(json_extract_string(b, '$."@type"') = 'Movie', false)
+                                   ELSE false END)[1] AS m
+  FROM page_blocks
+),
+metadata AS (
+  SELECT film_id,
+    regexp_extract(url, '([^/]*)/*$', 1) AS slug,
+    coalesce(json_extract_string(m, '$.name'), '') AS title,
+    substr(coalesce(json_extract_string(m, '$.datePublished'), ''), 1, 4) AS year,
+    CASE WHEN json_type(m, '$.director') = 'ARRAY' THEN
+      coalesce(array_to_string(list_filter(list_transform(json_extract(m, '$.director[*]'),
+          lambda d: CASE WHEN json_type(d) = 'OBJECT' THEN json_extract_string(d, '$.name')
+                         WHEN json_type(d) = 'VARCHAR' THEN json_extract_string(d, '$') END),
+        lambda n: n IS NOT NULL AND n <> ''), ', '), '')
+    ELSE '' END AS directors,
+    coalesce(json_extract_string(m, '$.description'), '') AS description,
+    TRY_CAST(json_extract_string(m, '$.aggregateRating.ratingValue') AS DOUBLE) AS rating,
+    TRY_CAST(json_extract_string(m, '$.aggregateRating.ratingCount') AS BIGINT) AS votes,
+    url AS page_url
+  FROM movie_blocks WHERE m IS NOT NULL
+)"""
+
+EXTRACT_MOVIE_METADATA = f"""
+WITH {_METADATA}
+SELECT film_id, slug, title, year, directors, description, rating, votes, page_url FROM metadata
+"""
+
+LATEST_FILM_PAGES = """
+SELECT film_id, page_id, url, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM film_pages WHERE status < 400 AND html IS NOT NULL) WHERE rn = 1
+"""
+
+
+def _films_ctes(as_of: int = AS_OF, min_duration: int = 3600) -> str:
+    return f"""
+{_LISTINGS},
+week AS (SELECT * FROM versioned WHERE duration >= {min_duration} AND "timestamp" <= {as_of}),
+{_best_from('week')},
+{_HITS},
+{_METADATA},
+candidates AS (
+  SELECT b.base_title AS title, b.title AS source_title, b.channel, b.topic,
+    CAST(floor(coalesce(b.duration, 0) / 60) AS BIGINT) AS duration_min,
+    CAST(to_timestamp(coalesce(b."timestamp", 0)) AT TIME ZONE 'UTC' AS DATE) AS added_on,
+    b.url_website AS source_url, h.film_id, m.slug, m.year, m.directors,
+    CASE WHEN m.film_id IS NULL THEN NULL
+         WHEN m.description = '' THEN coalesce(h.overview, '') ELSE m.description END AS description,
+    m.rating, m.votes, m.page_url, b.first_listing_id,
+    m.film_id IS NOT NULL AS found
+  FROM best b LEFT JOIN hits h ON b.base_title = h.query
+  LEFT JOIN metadata m ON h.film_id = m.film_id
+),
+films AS (SELECT * FROM candidates WHERE rating IS NOT NULL AND rating <> 0)"""
+
+
+_FILM_COLUMNS = ("title, source_title, channel, topic, duration_min, added_on, source_url, film_id, slug, year, "
+                 "directors, description, rating, votes, page_url, first_listing_id")
+
+ENRICH_CATALOG = f"""
+WITH {_films_ctes()}
+SELECT {_FILM_COLUMNS} FROM films
+"""
+
+BUILD_FILM_ROWS = f"""
+WITH {_films_ctes()}
+SELECT {_FILM_COLUMNS} FROM candidates
+"""
+
+ENRICHMENT_COVERAGE = f"""
+WITH {_films_ctes()}
+SELECT count(*) AS candidates, count(film_id) AS resolved, count(*) FILTER (WHERE found) AS parsed,
+       count(*) FILTER (WHERE rating IS NOT NULL AND rating <> 0) AS rated
+FROM candidates
+"""
+
+_KNOWN = f"""
+known AS (
+  SELECT DISTINCT {_match_key('title')} AS title_key, {_match_key('channel')} AS channel_key FROM film_history
+),
+new_films AS (
+  SELECT f.* FROM films f
+  WHERE NOT EXISTS (
+    SELECT 1 FROM known k
+    WHERE k.title_key = {_match_key("coalesce(nullif(f.title, ''), f.source_title, '')")}
+      AND k.channel_key = {_match_key('f.channel')})
+)"""
+
+KNOWN_KEYS = f"""
+SELECT DISTINCT {_match_key('title')} AS title_key, {_match_key('channel')} AS channel_key FROM film_history
+"""
+
+NEW_FILMS = f"""
+WITH {_films_ctes()}, {_KNOWN}
+SELECT title, channel, rating, first_listing_id FROM new_films
+"""
+
+_TIER = ("CASE WHEN rating > 4.0 THEN 'very_good' WHEN rating >= 3.66 THEN 'good' "
+         "WHEN rating >= 3.4 THEN 'ok' END")
+
+NEW_FILMS_REPORT = f"""
+WITH {_films_ctes()}, {_KNOWN}
+SELECT CAST(row_number() OVER (ORDER BY coalesce(rating, 0) DESC, coalesce(duration_min, 0) DESC,
+                               first_listing_id) AS INTEGER) AS rank,
+       title, channel, rating, {_TIER} AS tier
+FROM new_films
+"""
+
+TIER_COUNTS = f"""
+WITH {_films_ctes()}, {_KNOWN}
+SELECT count(*) AS total,
+  count(*) FILTER (WHERE rating > 4.0) AS very_good,
+  count(*) FILTER (WHERE rating >= 3.66 AND rating <= 4.0) AS good,
+  count(*) FILTER (WHERE rating >= 3.4 AND rating < 3.66) AS ok,
+  count(*) FILTER (WHERE rating IS NULL OR rating < 3.4) AS untiered
+FROM new_films
+"""
+
+VERSION_STATS = f"""
+WITH {_LISTINGS}, {_best_from('versioned')}
+SELECT (SELECT count(*) FROM listings) AS raw_rows, count(*) AS groups,
+       count(*) FILTER (WHERE version = 'original') AS original_groups,
+       count(*) FILTER (WHERE version = 'deutsch') AS deutsch_groups
+FROM best
+"""
+
+MATCH_SOURCES = f"""
+WITH {_LISTINGS}
+SELECT s.source_rank, l.listing_id, l.channel, l.topic
+FROM listings l JOIN search_sources s
+  ON contains(lower(l.channel), lower(s.channel_query))
+ AND contains(lower(l.topic), lower(regexp_replace(s.topic_query, '^#', '')))
+"""
+
+NEWEST_PER_SOURCE = f"""
+WITH {_LISTINGS},
+matched AS (
+  SELECT s.source_rank, l.* FROM listings l JOIN search_sources s
+    ON contains(lower(l.channel), lower(s.channel_query))
+   AND contains(lower(l.topic), lower(regexp_replace(s.topic_query, '^#', '')))
+  WHERE l.duration >= 3600 AND l."timestamp" <= {AS_OF}
+)
+SELECT source_rank, CAST(rank AS INTEGER) AS rank, listing_id, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_rank ORDER BY coalesce("timestamp", 0) DESC, listing_id) AS rank
+  FROM matched) WHERE rank <= 150
+"""
+
+LONGEST_FILMS = f"""
+WITH {_LISTINGS},
+week AS (SELECT * FROM versioned WHERE duration >= 3600 AND "timestamp" <= {AS_OF}),
+{_best_from('week')}
+SELECT CAST(rank AS INTEGER) AS rank, base_title, channel, duration, first_listing_id FROM (
+  SELECT *, row_number() OVER (ORDER BY coalesce(duration, 0) DESC, first_listing_id) AS rank FROM best)
+WHERE rank <= 500
+"""
+
+# Every feed page the client reaches, following the paging rules.
+_FEEDS = """
+latest_copies AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, feed, page_no ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM feed_pages WHERE page_no BETWEEN 1 AND 50) WHERE rn = 1
+),
+typed_pages AS (
+  SELECT *, CASE WHEN json_valid(body) AND ltrim(body) LIKE '{%' THEN json_type(body) END AS body_type
+  FROM latest_copies
+),
+parsed_pages AS (
+  SELECT user_id, feed, page_no, page_id, body,
+    status >= 400 OR body_type IS DISTINCT FROM 'OBJECT' AS failed,
+    CASE WHEN body_type = 'OBJECT' THEN
+      CASE WHEN json_type(body, '$.' || feed) = 'ARRAY' THEN json_array_length(body, '$.' || feed) ELSE 0 END
+    ELSE 0 END AS n_entries,
+    CASE WHEN body_type = 'OBJECT' THEN json_extract_string(body, '$.meta.next_cursor') END AS cursor
+  FROM typed_pages
+),
+ordered AS (
+  SELECT *,
+    row_number() OVER w AS seq,
+    lag(cursor) OVER w AS prev_cursor
+  FROM parsed_pages WINDOW w AS (PARTITION BY user_id, feed ORDER BY page_no)
+),
+flagged AS (
+  SELECT *, (failed OR n_entries = 0 OR cursor IS NULL OR (page_no > 1 AND cursor = prev_cursor)) AS terminal
+  FROM ordered
+),
+walked AS (
+  SELECT * FROM (
+    SELECT *, coalesce(max(CAST(terminal AS INTEGER)) OVER (PARTITION BY user_id, feed ORDER BY page_no
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS ended
+    FROM flagged) WHERE seq = page_no AND ended = 0
+),
+bad_feeds AS (SELECT DISTINCT user_id, feed FROM walked WHERE failed),
+kept_pages AS (
+  SELECT w.* FROM walked w
+  WHERE NOT w.failed AND w.n_entries > 0
+    AND NOT EXISTS (SELECT 1 FROM bad_feeds b WHERE b.user_id = w.user_id AND b.feed = w.feed)
+),
+entries AS (
+  SELECT user_id, feed, page_no, CAST(i - 1 AS INTEGER) AS pos,
+         json_extract(body, '$.' || feed || '[' || (i - 1) || ']') AS e
+  FROM kept_pages, range(1, CAST(n_entries AS BIGINT) + 1) AS r(i)
+),
+flat AS (
+  SELECT user_id, feed, page_no, pos,
+    TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) AS entry_id,
+    TRY_CAST(json_extract_string(e, '$.film.id') AS BIGINT) AS feed_film_id,
+    coalesce(json_extract_string(e, '$.film.title'), '') AS title,
+    coalesce(json_extract_string(e, '$.film.original_title'), '') AS original_title,
+    coalesce(json_extract_string(e, '$.film.year'), '') AS year,
+    coalesce(array_to_string(list_filter(list_transform(
+        CASE WHEN json_type(e, '$.film.directors') = 'ARRAY' THEN json_extract(e, '$.film.directors[*]') END,
+        lambda d: CASE WHEN json_type(d) = 'OBJECT' THEN json_extract_string(d, '$.name')
+                       ELSE json_extract_string(d, '$') END),
+      lambda n: n IS NOT NULL AND n <> ''), ', '), '') AS directors,
+    CASE WHEN feed = 'ratings' THEN TRY_CAST(json_extract_string(e, '$.overall') AS INTEGER) END AS stars
+  FROM entries
+)"""
+
+SCAN_PAGED_FEED = f"""
+WITH {_FEEDS}
+SELECT user_id, feed, page_no, CAST(n_entries AS INTEGER) AS entries FROM kept_pages
+"""
+
+INGEST_FEED_PAGES = f"""
+WITH {_FEEDS}
+SELECT * FROM flat
+"""
+
+FLATTEN_RATINGS = f"""
+WITH {_FEEDS}
+SELECT user_id, page_no, pos, stars, title, original_title, directors FROM flat WHERE feed = 'ratings'
+"""
+
+RATING_LOOKUP = f"""
+WITH {_FEEDS},
+writes AS (
+  SELECT user_id, {_match_key('title')} AS title_key, stars, page_no, pos, 0 AS k FROM flat
+  WHERE feed = 'ratings' AND title <> ''
+  UNION ALL
+  SELECT user_id, {_match_key('original_title')}, stars, page_no, pos, 1 FROM flat
+  WHERE feed = 'ratings' AND original_title <> ''
+)
+SELECT user_id, title_key, stars FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, title_key ORDER BY page_no DESC, pos DESC, k DESC) AS rn
+  FROM writes) WHERE rn = 1
+"""
+
+FAVOURITE_DIRECTORS = f"""
+WITH {_FEEDS},
+liked AS (SELECT * FROM flat WHERE feed = 'ratings' AND coalesce(stars, 0) >= 4 AND directors <> ''),
+names AS (SELECT user_id, {_strip('part')} AS name FROM liked, unnest(string_split(directors, ',')) AS t(part))
+SELECT user_id, name, count(*) AS liked_count FROM names WHERE name <> ''
+GROUP BY user_id, name HAVING count(*) >= 2
+"""
+
+WATCHLIST_KEYS = f"""
+WITH {_FEEDS}
+SELECT DISTINCT user_id, title_key FROM (
+  SELECT user_id, {_match_key('title')} AS title_key FROM flat WHERE feed = 'wishes' AND title <> ''
+  UNION ALL
+  SELECT user_id, {_match_key('original_title')} FROM flat WHERE feed = 'wishes' AND original_title <> '')
+"""
+
+WATCHLIST_MATCHES = f"""
+WITH {_films_ctes()}, {_FEEDS},
+wish_keys AS (
+  SELECT DISTINCT user_id, title_key FROM (
+    SELECT user_id, {_match_key('title')} AS title_key FROM flat WHERE feed = 'wishes' AND title <> ''
+    UNION ALL
+    SELECT user_id, {_match_key('original_title')} FROM flat WHERE feed = 'wishes' AND original_title <> '')
+)
+SELECT DISTINCT w.user_id, f.title, f.channel FROM films f JOIN wish_keys w
+  ON w.title_key = {_match_key('f.title')} OR w.title_key = {_match_key('f.source_title')}
+"""
+
+FAILED_RESPONSES = """
+WITH parsed AS (
+  SELECT *, CASE WHEN json_valid(body) AND ltrim(body) LIKE '{%' THEN json_type(body) END AS body_type
+  FROM catalog_responses
+),
+typed AS (
+  SELECT *, CASE WHEN body_type = 'OBJECT' THEN json_type(body, '$.err') END AS err_type,
+            CASE WHEN body_type = 'OBJECT' THEN json_extract(body, '$.err') END AS err_json
+  FROM parsed
+),
+classified AS (
+  SELECT response_id, source_rank, status, err_type, err_json,
+    CASE WHEN status >= 400 THEN 'http_error'
+         WHEN body_type IS DISTINCT FROM 'OBJECT' THEN 'bad_body'
+         WHEN err_type IS NULL OR err_type = 'NULL' THEN NULL
+         WHEN err_type = 'BOOLEAN' AND CAST(err_json AS VARCHAR) = 'false' THEN NULL
+         WHEN err_type IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST(CAST(err_json AS VARCHAR) AS DOUBLE) = 0 THEN NULL
+         WHEN err_type = 'VARCHAR' AND json_extract_string(err_json, '$') = '' THEN NULL
+         WHEN err_type = 'ARRAY' AND json_array_length(err_json) = 0 THEN NULL
+         WHEN err_type = 'OBJECT' AND CAST(err_json AS VARCHAR) = '{}' THEN NULL
+         ELSE 'api_error' END AS reason
+  FROM typed
+)
+SELECT response_id, source_rank, status, reason,
+  CASE WHEN reason = 'api_error' THEN
+    CASE WHEN err_type = 'VARCHAR' THEN json_extract_string(err_json, '$') ELSE CAST(err_json AS VARCHAR) END
+  END AS err
+FROM classified WHERE reason IS NOT NULL
+"""
+
+SCAN_LISTINGS = """
+WITH parsed AS (
+  SELECT *, CASE WHEN json_valid(body) AND ltrim(body) LIKE '{%' THEN json_type(body) END AS body_type
+  FROM catalog_responses
+),
+usable AS (
+  SELECT * FROM parsed
+  WHERE status < 400 AND body_type = 'OBJECT'
+    AND NOT (coalesce(json_type(body, '$.err'), 'NULL') <> 'NULL'
+             AND NOT (json_type(body, '$.err') = 'BOOLEAN' AND json_extract_string(body, '$.err') = 'false')
+             AND NOT (json_type(body, '$.err') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                      AND TRY_CAST(json_extract_string(body, '$.err') AS DOUBLE) = 0)
+             AND NOT (json_type(body, '$.err') = 'VARCHAR' AND json_extract_string(body, '$.err') = '')
+             AND NOT (json_type(body, '$.err') = 'ARRAY' AND json_array_length(body, '$.err') = 0)
+             AND NOT (json_type(body, '$.err') = 'OBJECT' AND CAST(json_extract(body, '$.err') AS VARCHAR) = '{}'))
+),
+items AS (
+  SELECT response_id, source_rank, fetched_at, page_offset, i - 1 AS pos,
+         json_extract(body, '$.result.results[' || (i - 1) || ']') AS item
+  FROM usable,
+       range(1, CAST(CASE WHEN json_type(body, '$.result.results') = 'ARRAY'
+                          THEN json_array_length(body, '$.result.results') ELSE 0 END AS BIGINT) + 1) AS r(i)
+)
+SELECT response_id, source_rank, fetched_at, CAST(pos AS INTEGER) AS pos, CAST(page_offset + pos AS INTEGER) AS list_pos,
+  json_extract_string(item, '$.title') AS title, json_extract_string(item, '$.channel') AS channel,
+  json_extract_string(item, '$.topic') AS topic,
+  TRY_CAST(json_extract_string(item, '$.timestamp') AS BIGINT) AS "timestamp",
+  TRY_CAST(json_extract_string(item, '$.duration') AS BIGINT) AS duration,
+  json_extract_string(item, '$.url_website') AS url_website
+FROM items
+"""
+
+RANK_ARCHIVE = f"""
+SELECT row_number() OVER (
+    ORDER BY CASE WHEN {_strip("coalesce(directors, '')")} = '' THEN 1 ELSE 0 END,
+             lower(coalesce(directors, '')), coalesce(rating, 0) DESC, row_no) AS rank,
+  row_no, directors, rating
+FROM film_history
+"""
+
+SPLIT_NAMES = f"""
+WITH parts AS (
+  SELECT row_no, {_strip('part')} AS name, ord
+  FROM film_history, unnest(string_split(directors, ',')) WITH ORDINALITY AS t(part, ord)
+  WHERE directors IS NOT NULL
+)
+SELECT row_no, CAST(row_number() OVER (PARTITION BY row_no ORDER BY ord) - 1 AS INTEGER) AS idx, name
+FROM parts WHERE name <> ''
+"""
+
+MATCH_KEY = f"""
+SELECT title, {_match_key('title')} AS title_key FROM (SELECT DISTINCT title FROM film_history)
+"""
 
 
 def oracle_queries() -> dict[str, str]:
-    """Job name to DuckDB SQL, for every ``.sql`` file beside the jobs."""
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Job name to DuckDB SQL for every job the SQL above states."""
+    return {
+        "base_title": BASE_TITLE,
+        "version_class": VERSION_CLASS,
+        "best_version": BEST_VERSION,
+        "latest_per_version": LATEST_PER_VERSION,
+        "version_stats": VERSION_STATS,
+        "match_sources": MATCH_SOURCES,
+        "newest_per_source": NEWEST_PER_SOURCE,
+        "longest_films": LONGEST_FILMS,
+        "first_search_hit": FIRST_SEARCH_HIT,
+        "latest_film_pages": LATEST_FILM_PAGES,
+        "extract_movie_metadata": EXTRACT_MOVIE_METADATA,
+        "build_film_rows": BUILD_FILM_ROWS,
+        "enrich_catalog": ENRICH_CATALOG,
+        "enrichment_coverage": ENRICHMENT_COVERAGE,
+        "known_keys": KNOWN_KEYS,
+        "match_key": MATCH_KEY,
+        "new_films": NEW_FILMS,
+        "new_films_report": NEW_FILMS_REPORT,
+        "tier_counts": TIER_COUNTS,
+        "scan_paged_feed": SCAN_PAGED_FEED,
+        "ingest_feed_pages": INGEST_FEED_PAGES,
+        "flatten_ratings": FLATTEN_RATINGS,
+        "rating_lookup": RATING_LOOKUP,
+        "favourite_directors": FAVOURITE_DIRECTORS,
+        "watchlist_keys": WATCHLIST_KEYS,
+        "watchlist_matches": WATCHLIST_MATCHES,
+        "failed_responses": FAILED_RESPONSES,
+        "scan_listings": SCAN_LISTINGS,
+        "rank_archive": RANK_ARCHIVE,
+        "split_names": SPLIT_NAMES,
+    }
