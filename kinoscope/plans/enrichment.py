@@ -121,10 +121,10 @@ def write_run_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     from kinoscope.session import work_dir
     from kinoscope.sources.exports import new_publication
-    from kinoscope.sources.history import CSV_READ, CSV_WRITE
+    from kinoscope.sources.history import CSV_READ, CSV_WRITE, restore_empty
 
     rows = inputs.films(spark, data_dir).select(
         display_of("title", "source_title").alias("title"), "channel")
     target = new_publication(out_dir or work_dir(spark, "run-snapshot"), "snapshot")
     rows.coalesce(1).write.mode("errorifexists").options(**CSV_WRITE).csv(target)
-    return spark.read.options(**CSV_READ).schema("title STRING, channel STRING").csv(target)
+    return restore_empty(spark.read.options(**CSV_READ).schema("title STRING, channel STRING").csv(target))

@@ -32,13 +32,25 @@ _HISTORY_NAMES = [
 _SNAPSHOT = re.compile(r"^snapshot-(\d{6})-[0-9a-f]+$")
 
 # Options under which a CSV written here reads back unchanged: quotes escaped by
-# doubling, empty text as "", white space kept, multi-line cells allowed.
-CSV_WRITE = {"header": "true", "escape": '"', "quoteAll": "false", "emptyValue": "",
+# doubling, nulls as empty cells, empty text as a quoted "", white space kept,
+# multi-line cells allowed.
+CSV_WRITE = {"header": "true", "escape": '"', "quoteAll": "false",
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Reading maps a quoted "" to a marker first (Spark would read it as null, like
+# an empty cell) and :func:`restore_empty` turns the marker back into ''.
+_EMPTY_MARK = "\u0001"
 CSV_READ = {"header": "true", "escape": '"', "multiLine": "true", "mode": "PERMISSIVE",
+            "emptyValue": _EMPTY_MARK,
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def restore_empty(df: DataFrame) -> DataFrame:
+    """Turn the empty-text marker of :data:`CSV_READ` back into ''."""
+    return df.select(*[
+        F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+        for c, t in df.dtypes])
+
+
 def empty_history(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.FILM_HISTORY)
 
@@ -55,7 +67,7 @@ def scan_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     if fmt == "parquet":
         return spark.read.schema(schemas.FILM_HISTORY).parquet(path)
     raw_schema = ", ".join(f"`{c}` STRING" for c in HISTORY_CSV_HEADER)
-    raw = spark.read.options(**CSV_READ).schema(raw_schema).csv(path)
+    raw = restore_empty(spark.read.options(**CSV_READ).schema(raw_schema).csv(path))
     # A multi-line CSV file is read by one task per file, so the id follows line order.
     typed = raw.select(
         F.monotonically_increasing_id().alias("row_no"),
