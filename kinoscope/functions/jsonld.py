@@ -31,13 +31,7 @@ def jsonld_blocks(html: Column | str) -> Column:
     return F.transform(raw, lambda b: F.regexp_replace(b, _COMMENT, ""))
 
 
-def parse_block(block: Column) -> Column:
-    """Parse one block into ``struct<valid, type, name, ..., aggregateRating>``.
-
-    ``valid`` is true when the text is one JSON object; arrays, scalars and
-    broken text are invalid.
-    """
-    parsed = F.from_json(block, schemas.JSONLD_BLOCK, _PARSE)
+def _shape(parsed: Column) -> Column:
     valid = parsed.isNotNull() & parsed[schemas.CORRUPT].isNull()
     return F.struct(
         valid.alias("valid"),
@@ -50,9 +44,28 @@ def parse_block(block: Column) -> Column:
     )
 
 
+def parse_block(block: Column) -> Column:
+    """Parse one block into ``struct<valid, type, name, ..., aggregateRating>``.
+
+    ``valid`` is true when the text is one JSON object; arrays, scalars and
+    broken text are invalid.
+    """
+    return _shape(F.from_json(block, schemas.JSONLD_BLOCK, _PARSE))
+
+
 def parsed_blocks(html: Column | str) -> Column:
-    """All blocks of a page, parsed (see :func:`parse_block`)."""
-    return F.transform(jsonld_blocks(html), parse_block)
+    """All blocks of a page, parsed (see :func:`parse_block`).
+
+    Each block is parsed once: the inner ``transform`` materialises the parsed
+    structs, the outer one only reads their fields.
+    """
+    parsed = F.transform(jsonld_blocks(html), lambda b: F.from_json(b, schemas.JSONLD_BLOCK, _PARSE))
+    return F.transform(parsed, _shape)
+
+
+def first_movie_block(html: Column | str) -> Column:
+    """The first valid ``Movie`` block of a page (null when there is none)."""
+    return F.get(F.filter(parsed_blocks(html), lambda b: b["valid"] & (b["type"] == "Movie")), 0)
 
 
 def _number(text: Column, kind: str) -> Column:
@@ -62,16 +75,16 @@ def _number(text: Column, kind: str) -> Column:
     return F.coalesce(text.try_cast("long"), text.try_cast("double").try_cast("long"))
 
 
-def movie_facts(html: Column | str, url: Column | str) -> Column:
-    """Facts of the first valid ``Movie`` block of a page, or null when there is none.
+def movie_facts(movie: Column | str, url: Column | str) -> Column:
+    """Facts of a page's first ``Movie`` block (see :func:`first_movie_block`), or null.
 
     ``struct<slug, title, year, directors, description, rating, votes, page_url>``:
     missing text becomes ''; ``directors`` joins the names of a director list
     ('' for a single object or no director); rating and votes accept numbers
-    and numeric text, anything else is null.
+    and numeric text, anything else is null.  Pass the block as a column that
+    was computed in an earlier projection, so the page is parsed only once.
     """
-    movies = F.filter(parsed_blocks(html), lambda b: b["valid"] & (b["type"] == "Movie"))
-    m = F.get(movies, 0)
+    m = _col(movie)
     director = m["director"]
     directors = F.when(
         F.ltrim(director).startswith("["),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kinoscope import schemas
 from kinoscope.functions import added_date, duration_minutes, year_prefix
-from kinoscope.functions.jsonld import movie_facts, parsed_blocks
+from kinoscope.functions.jsonld import first_movie_block, movie_facts, parsed_blocks
 
 _PARSE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
 
@@ -33,18 +33,19 @@ def search_results(search: DataFrame) -> DataFrame:
     """Add to landed searches: ``has_results`` (the body is a JSON object with a
     results array), ``ok`` (that, with a status below 400), ``n_results`` and
     ``first_hit`` (the first result, parsed)."""
-    body = F.from_json("body", schemas.SEARCH_BODY, _PARSE)
+    parsed = search.withColumn("_body", F.from_json("body", schemas.SEARCH_BODY, _PARSE))
+    body = F.col("_body")
     results_text = body["results"]
-    results = F.from_json(results_text, "array<string>")
+    parsed = parsed.withColumn("_results", F.from_json(results_text, "array<string>"))
     has_results = (body.isNotNull() & body[schemas.CORRUPT].isNull()
                    & F.ltrim(F.col("body")).startswith("{")
-                   & F.ltrim(results_text).startswith("[") & results.isNotNull())
-    return (search.withColumn("_results", results)
+                   & F.ltrim(results_text).startswith("[") & F.col("_results").isNotNull())
+    return (parsed
             .withColumn("has_results", F.coalesce(has_results, F.lit(False)))
             .withColumn("ok", F.col("has_results") & (F.col("status") < 400))
             .withColumn("n_results", F.when(F.col("has_results"), F.size("_results")))
             .withColumn("first_hit", F.from_json(F.get(F.col("_results"), 0), schemas.SEARCH_HIT))
-            .drop("_results"))
+            .drop("_results", "_body"))
 
 
 def first_search_hit(search: DataFrame) -> DataFrame:
@@ -78,12 +79,14 @@ def search_years(search: DataFrame) -> DataFrame:
 def page_facts(pages: DataFrame) -> DataFrame:
     """Per crawled page: ``eligible`` (status below 400 with HTML), ``empty`` and the
     parsed ``facts`` of its first valid ``Movie`` block (null when there is none)."""
-    return pages.select(
+    blocks = pages.select(
         "page_id", "film_id", "fetched_at", "status", "url",
         ((F.col("status") < 400) & F.col("html").isNotNull()).alias("eligible"),
         (F.col("html").isNull() | (F.col("html") == "")).alias("empty"),
-        movie_facts("html", "url").alias("facts"),
+        first_movie_block("html").alias("_movie"),
     )
+    return blocks.select("page_id", "film_id", "fetched_at", "status", "url", "eligible", "empty",
+                         movie_facts("_movie", "url").alias("facts"))
 
 
 def latest_film_pages(pages: DataFrame) -> DataFrame:

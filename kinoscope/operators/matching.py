@@ -34,32 +34,46 @@ def _grams(text: Column) -> Column:
         .otherwise(F.array().cast("array<string>"))
 
 
-def substring_semi_join(films: DataFrame, text_col: str, names: DataFrame, name_col: str,
-                        film_keys: tuple[str, ...], name_keys: tuple[str, ...] = (),
-                        max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Distinct ``name_keys + film_keys`` rows where ``lower(text)`` contains ``lower(name)``."""
-    f = films.select(*film_keys, F.lower(F.col(text_col)).alias("_text"))
-    n = names.select(*name_keys, F.lower(F.col(name_col)).alias("_name")).distinct()
-    out_cols = [*name_keys, *film_keys]
-
-    if fits_broadcast(n, max_broadcast_rows):
-        hits = f.join(F.broadcast(n), F.col("_text").contains(F.col("_name")), "inner")
-        return hits.select(*out_cols).distinct()
+def _film_name_pairs(f: DataFrame, names: DataFrame, film_keys: tuple[str, ...],
+                     max_broadcast_rows: int) -> DataFrame:
+    """``film_keys + _name`` for every distinct lowered name contained in a film text."""
+    if fits_broadcast(names, max_broadcast_rows):
+        hits = f.join(F.broadcast(names), F.col("_text").contains(F.col("_name")), "inner")
+        return hits.select(*film_keys, "_name")
 
-    short = n.filter(F.length("_name") < GRAM)
-    short_forms = short.select("_name").distinct()
-    short_pairs = f.join(F.broadcast(short_forms) if fits_broadcast(short_forms, max_broadcast_rows)
-                         else short_forms, F.col("_text").contains(F.col("_name")), "inner")
-    short_hits = short_pairs.join(short, "_name").select(*out_cols)
+    short = names.filter(F.length("_name") < GRAM)
+    short_hits = f.join(F.broadcast(short) if fits_broadcast(short, max_broadcast_rows) else short,
+                        F.col("_text").contains(F.col("_name")), "inner").select(*film_keys, "_name")
 
-    long_names = n.filter(F.length("_name") >= GRAM)
+    long_names = names.filter(F.length("_name") >= GRAM)
     film_grams = f.select(*film_keys, "_text", F.explode(_grams(F.col("_text"))).alias("_g"))
     freq = film_grams.groupBy("_g").agg(F.count(F.lit(1)).alias("_freq"))
-    name_grams = long_names.select(*name_keys, "_name", F.explode(_grams(F.col("_name"))).alias("_g"))
+    name_grams = long_names.select("_name", F.explode(_grams(F.col("_name"))).alias("_g"))
     rarest = (name_grams.join(freq, "_g")
-              .groupBy(*name_keys, "_name").agg(F.min(F.struct("_freq", "_g")).alias("_r"))
-              .select(*name_keys, "_name", F.col("_r._g").alias("_g")))
+              .groupBy("_name").agg(F.min(F.struct("_freq", "_g")).alias("_r"))
+              .select("_name", F.col("_r._g").alias("_g")))
     long_hits = (film_grams.join(rarest, "_g")
                  .filter(F.col("_text").contains(F.col("_name")))
-                 .select(*out_cols))
-    return short_hits.unionByName(long_hits).distinct()
+                 .select(*film_keys, "_name"))
+    return short_hits.unionByName(long_hits)
+
+
+def substring_semi_join(films: DataFrame, text_col: str, names: DataFrame, name_col: str,
+                        film_keys: tuple[str, ...], name_keys: tuple[str, ...] = (),
+                        max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Distinct ``name_keys + film_keys`` rows where ``lower(text)`` contains ``lower(name)``.
+
+    Containment is tested once per distinct lowered name (names repeat across
+    users: hand-kept names for all, popular directors for many); the matches
+    then join back to the keyed name rows on the name, an equi-join.
+    """
+    f = films.select(*film_keys, F.lower(F.col(text_col)).alias("_text"))
+    keyed = names.select(*name_keys, F.lower(F.col(name_col)).alias("_name")).distinct()
+    if name_keys:
+        # materialised once: both the size check and the joins below read it
+        keyed = keyed.checkpoint(eager=True)
+    distinct_names = keyed.select("_name").distinct().checkpoint(eager=True)
+    pairs = _film_name_pairs(f, distinct_names, film_keys, max_broadcast_rows)
+    if not name_keys:
+        return pairs.select(*film_keys).distinct()
+    return pairs.join(keyed, "_name").select(*name_keys, *film_keys).distinct()

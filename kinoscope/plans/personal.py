@@ -132,10 +132,20 @@ def all_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def favourite_films_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed user, the rated films by any of the user's favourite names."""
-    films = inputs.films(spark, data_dir)
-    names = inputs.all_favourite_names(spark, data_dir).select("user_id", "name")
-    return personal.films_by_names(films, names, name_keys=("user_id",)).select("user_id", "title", "channel")
+    """Per feed user, the rated films by any of the user's favourite names.
+
+    Hand-kept names are the same for every user, so their films are matched
+    once and paired with every feed user (that pairing is the size of the
+    result); names derived per user add only the films the hand-kept names
+    did not already give, so no de-duplication runs over the paired rows.
+    """
+    films = inputs.films(spark, data_dir).checkpoint(eager=True)
+    hand_films = personal.films_by_names(films, Landed(spark, data_dir).hand_favourites).checkpoint(eager=True)
+    derived = inputs.derived_favourites(spark, data_dir).select("user_id", "name")
+    derived_films = personal.films_by_names(films, derived, name_keys=("user_id",))
+    derived_only = derived_films.join(hand_films, ["title", "channel"], "left_anti")
+    everyone = inputs.feed_users(spark, data_dir).crossJoin(hand_films)
+    return everyone.select("user_id", "title", "channel").unionByName(derived_only.select("user_id", "title", "channel"))
 
 
 def new_watchlist_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,7 +104,7 @@ def publish_weekly_report(spark: SparkSession, data_dir: str, as_of: int = AS_OF
     """Write the three ranked sections, partitioned by run date and section, into a
     folder named by the run stamp; return the table as written."""
     p = RunParams(as_of=as_of, user_id=user_id, tz=tz)
-    plan = plan_week(spark, data_dir, p, inputs.stored_history(spark, data_dir))
+    plan = plan_week(spark, data_dir, p, inputs.stored_history(spark, data_dir), checkpoint=True)
     return _write_report(spark, weekly_report_frame(plan), out_dir or work_dir(spark, "weekly-report"), as_of)
 
 
@@ -151,7 +151,7 @@ def run_summary(spark: SparkSession, data_dir: str, as_of: int = AS_OF, user_id:
                 tz: str = TZ) -> DataFrame:
     """Sizes of one weekly run as ``metric, value`` rows."""
     p = RunParams(as_of=as_of, user_id=user_id, tz=tz)
-    plan = plan_week(spark, data_dir, p, inputs.stored_history(spark, data_dir))
+    plan = plan_week(spark, data_dir, p, inputs.stored_history(spark, data_dir), checkpoint=True)
     week = catalog.distinct_listings(inputs.week_listings(spark, data_dir, p))
     sources = Landed(spark, data_dir).search_sources
     matched = catalog.match_sources(week, sources)

@@ -51,14 +51,14 @@ def _err_text(err: Column) -> Column:
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``_env`` (parsed envelope), ``reason`` (null when the response is usable) and ``err``."""
-    env = _envelope(F.col("body"))
-    err = F.try_variant_get(env, "$.err", "variant")
+    parsed = responses.withColumn("_env", _envelope(F.col("body")))
+    parsed = parsed.withColumn("_err", F.try_variant_get(F.col("_env"), "$.err", "variant"))
     reason = (F.when(F.col("status") >= 400, F.lit("http_error"))
-              .when(~_is_object(F.col("body"), env), F.lit("bad_body"))
-              .when(_err_is_set(err), F.lit("api_error")))
-    return (responses.withColumn("_env", env)
-            .withColumn("reason", reason)
-            .withColumn("err", F.when(F.col("reason") == "api_error", _err_text(err))))
+              .when(~_is_object(F.col("body"), F.col("_env")), F.lit("bad_body"))
+              .when(_err_is_set(F.col("_err")), F.lit("api_error")))
+    return (parsed.withColumn("reason", reason)
+            .withColumn("err", F.when(F.col("reason") == "api_error", _err_text(F.col("_err"))))
+            .drop("_err"))
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:

@@ -38,8 +38,9 @@ def walk_feeds(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     Columns: ``user_id, feed, page_no, page_id, failed, kept, entries`` where
     ``entries`` is the page's entry array (JSON elements as parsed structs).
     """
-    latest = _latest_copies(pages, max_pages)
-    body = F.from_json("body", schemas.FEED_BODY, _PARSE)
+    latest = _latest_copies(pages, max_pages).withColumn(
+        "_body", F.from_json("body", schemas.FEED_BODY, _PARSE))
+    body = F.col("_body")
     is_object = body.isNotNull() & body[schemas.CORRUPT].isNull() & F.ltrim(F.col("body")).startswith("{")
     failed = (F.col("status") >= 400) | ~F.coalesce(is_object, F.lit(False))
     entries_text = F.when(F.col("feed") == "wishes", body["wishes"]).otherwise(body["ratings"])
