@@ -25,8 +25,14 @@ _ENTRIES = f"array<struct<{schemas.FEED_ENTRY}>>"
 
 
 def _latest_copies(pages: DataFrame, max_pages: int) -> DataFrame:
-    """Latest copy of each page (greatest ``fetched_at``, then ``page_id``), pages 1..cap only."""
-    capped = pages.filter((F.col("page_no") >= 1) & (F.col("page_no") <= max_pages))
+    """Latest copy of each page (greatest ``fetched_at``, then ``page_id``), pages 1..cap only.
+
+    Pages are hash-partitioned by ``(user_id, feed)`` once; that partitioning
+    serves this per-page aggregation and every window of the walk, so the walk
+    costs one shuffle.
+    """
+    capped = (pages.filter((F.col("page_no") >= 1) & (F.col("page_no") <= max_pages))
+              .repartition("user_id", "feed"))
     latest = capped.groupBy("user_id", "feed", "page_no").agg(
         F.max(F.struct("fetched_at", "page_id", "status", "body")).alias("_p"))
     return latest.select("user_id", "feed", "page_no", "_p.page_id", "_p.status", "_p.body")
@@ -35,8 +41,9 @@ def _latest_copies(pages: DataFrame, max_pages: int) -> DataFrame:
 def walk_feeds(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Every page the client reaches, with ``kept``, ``failed`` and its parsed ``entries``.
 
-    Columns: ``user_id, feed, page_no, page_id, failed, kept, entries`` where
-    ``entries`` is the page's entry array (JSON elements as parsed structs).
+    Columns: ``user_id, feed, page_no, page_id, failed, kept, entries,
+    feed_failed`` where ``entries`` is the page's entry array (JSON elements as
+    parsed structs) and ``feed_failed`` marks every page of a failed feed.
     """
     latest = _latest_copies(pages, max_pages).withColumn(
         "_body", F.from_json("body", schemas.FEED_BODY, _PARSE))
@@ -63,9 +70,11 @@ def walk_feeds(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
               .withColumn("_terminal", terminal)
               .withColumn("_ended", F.coalesce(F.max(F.col("_terminal").cast("int")).over(before), F.lit(0)))
               .filter((F.col("_seq") == F.col("page_no")) & (F.col("_ended") == 0)))
+    whole_feed = Window.partitionBy("user_id", "feed")
     return walked.select(
         "user_id", "feed", "page_no", "page_id", "failed",
-        (~F.col("failed") & ~empty).alias("kept"), "entries")
+        (~F.col("failed") & ~empty).alias("kept"), "entries",
+        F.max(F.col("failed").cast("int")).over(whole_feed).cast("boolean").alias("feed_failed"))
 
 
 def failed_feeds(walked: DataFrame) -> DataFrame:
@@ -75,8 +84,7 @@ def failed_feeds(walked: DataFrame) -> DataFrame:
 
 def kept_pages(walked: DataFrame) -> DataFrame:
     """Pages whose entries count: kept pages of feeds that did not fail."""
-    bad = failed_feeds(walked)
-    return walked.filter("kept").join(bad, ["user_id", "feed"], "left_anti")
+    return walked.filter(F.col("kept") & ~F.col("feed_failed"))
 
 
 def scan_paged_feed(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
