@@ -34,7 +34,7 @@ from kinoscope.operators import catalog, history, personal, reports
 from kinoscope.plans import inputs
 from kinoscope.plans.inputs import AS_OF, TZ, USER_ID, RunParams
 from kinoscope.session import work_dir
-from kinoscope.sources import exports
+from kinoscope.sources import exports, feeds
 from kinoscope.sources.history import HistoryStore
 from kinoscope.sources.tables import Landed
 
@@ -57,10 +57,14 @@ class WeekPlan:
 def plan_week(spark: SparkSession, data_dir: str, p: RunParams, stored: DataFrame,
               checkpoint: bool = False) -> WeekPlan:
     films = inputs.films(spark, data_dir, p, matched_only=True)
-    failed = inputs.failed_feed_users(spark, data_dir).filter(F.col("user_id") == p.user_id)
-    user_ok = failed.limit(1).count() == 0
-    ratings = inputs.ratings(spark, data_dir).filter(F.col("user_id") == p.user_id)
-    wishes = inputs.watchlist(spark, data_dir).filter(F.col("user_id") == p.user_id)
+    # The run personalises one user: read only that user's feed pages (the filter
+    # reaches the scan) and walk them once for every use below.
+    user_pages = Landed(spark, data_dir).feed_pages.filter(F.col("user_id") == p.user_id)
+    walked = feeds.walk_feeds(user_pages).checkpoint(eager=True)
+    user_ok = walked.filter("feed_failed").limit(1).count() == 0
+    entries = feeds.feed_entries(walked)
+    ratings = personal.flatten_ratings(entries)
+    wishes = personal.flatten_watchlist(entries)
     if user_ok:
         stars = personal.attach_user_ratings(films, personal.rating_lookup(ratings)).drop("user_id")
         films = films.join(stars, ["title", "channel"], "left")
