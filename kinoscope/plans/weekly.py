@@ -116,7 +116,8 @@ def _write_report(spark: SparkSession, report: DataFrame, out: str, as_of: int)
     stamp = spark.range(1).select(run_stamp(utc_date(as_of))).first()[0]
     target = exports.new_publication(f"{out}/report", stamp)
     report.write.mode("errorifexists").partitionBy("run_date", "section").parquet(target)
-    back = spark.read.parquet(target)
+    # read back with the explicit schema: an empty report has no files to infer it from
+    back = spark.read.schema(report.schema).parquet(target)
     return back.select(F.col("run_date").cast("date"), "section", *[c for c in report.columns
                                                                      if c not in ("run_date", "section")])
 
