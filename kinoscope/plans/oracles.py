@@ -501,6 +501,300 @@ SELECT title, {_match_key('title')} AS title_key FROM (SELECT DISTINCT title FRO
 """
 
 
+DROP_SKIPPED_VERSIONS = f"""
+WITH {_LISTINGS}
+SELECT listing_id, title, version FROM versioned WHERE version <> 'skip'
+"""
+
+FILTER_MIN_DURATION = f"""
+WITH {_LISTINGS}
+SELECT listing_id, duration FROM listings WHERE duration >= 3600
+"""
+
+FILTER_NOT_FUTURE = f"""
+WITH {_LISTINGS}
+SELECT listing_id, "timestamp" FROM listings WHERE "timestamp" <= {AS_OF}
+"""
+
+DURATION_MINUTES = f"""
+WITH {_LISTINGS}
+SELECT listing_id, duration, CAST(floor(coalesce(duration, 0) / 60) AS BIGINT) AS duration_min FROM listings
+"""
+
+ADDED_DATE = f"""
+WITH {_LISTINGS}
+SELECT listing_id, CAST(to_timestamp(coalesce("timestamp", 0)) AT TIME ZONE 'UTC' AS DATE) AS added_on,
+       strftime(CAST(to_timestamp(coalesce("timestamp", 0)) AT TIME ZONE 'UTC' AS DATE), '%d.%m.%Y') AS added_text
+FROM listings
+"""
+
+UNION_SOURCES = f"""
+WITH {_LISTINGS},
+matched AS (
+  SELECT s.source_rank, l.* FROM listings l JOIN search_sources s
+    ON contains(lower(l.channel), lower(s.channel_query))
+   AND contains(lower(l.topic), lower(regexp_replace(s.topic_query, '^#', '')))
+  WHERE l.duration >= 3600 AND l."timestamp" <= {AS_OF}
+)
+SELECT source_rank, CAST(pos AS INTEGER) AS pos, listing_id, title, channel, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_rank ORDER BY coalesce("timestamp", 0) DESC, listing_id) AS pos
+  FROM matched) WHERE pos <= 150
+"""
+
+RESOLVE_TITLES = f"""
+WITH {_LISTINGS}, {_best_from('versioned')}, {_HITS}
+SELECT b.base_title, b.channel, b.listing_id, h.film_id, h.overview
+FROM best b LEFT JOIN hits h ON b.base_title = h.query
+"""
+
+ATTACH_PAGE_METADATA = f"""
+WITH {_LISTINGS}, {_best_from('versioned')}, {_HITS}, {_METADATA}
+SELECT b.base_title, b.channel, h.film_id, m.film_id IS NOT NULL AS found,
+  CASE WHEN m.film_id IS NULL THEN NULL WHEN m.description = '' THEN coalesce(h.overview, '')
+       ELSE m.description END AS description,
+  m.rating
+FROM best b LEFT JOIN hits h ON b.base_title = h.query LEFT JOIN metadata m ON h.film_id = m.film_id
+"""
+
+DISPLAY_TITLE = f"""
+WITH {_films_ctes()}
+SELECT title, source_title, coalesce(nullif(title, ''), source_title, '') AS display FROM candidates
+"""
+
+FILTER_RATED = f"""
+WITH {_films_ctes()}
+SELECT title, channel, rating FROM films
+"""
+
+PAGE_REQUEST_URLS = f"""
+WITH {_LISTINGS}, {_best_from('versioned')}, {_HITS},
+ids AS (SELECT DISTINCT h.film_id FROM best b JOIN hits h ON b.base_title = h.query),
+crawled AS (SELECT DISTINCT film_id FROM film_pages WHERE status < 400 AND html IS NOT NULL)
+SELECT i.film_id, printf('https://filmlog.example/by-id/%d/', i.film_id) AS url, c.film_id IS NOT NULL AS crawled
+FROM ids i LEFT JOIN crawled c ON i.film_id = c.film_id
+"""
+
+_REPORT_SELECT = """coalesce(nullif(title, ''), source_title, '') AS title, channel, year, directors,
+  round(rating, 2) AS rating, CAST(NULL AS BIGINT) AS user_rating, votes, duration_min,
+  strftime(added_on, '%d.%m.%Y') AS added_on, description, source_url, page_url"""
+
+TO_REPORT_ROWS = f"""
+WITH {_films_ctes()}
+SELECT {_REPORT_SELECT} FROM films
+"""
+
+TO_HISTORY_ROWS = f"""
+WITH {_films_ctes()}
+SELECT coalesce(nullif(title, ''), source_title, '') AS title, channel, directors, year, rating,
+  CAST(NULL AS INTEGER) AS user_rating, votes, duration_min, strftime(added_on, '%d.%m.%Y') AS added_on,
+  description, source_url, page_url, '' AS watched_on
+FROM films
+"""
+
+WRITE_RUN_SNAPSHOT = f"""
+WITH {_films_ctes()}
+SELECT coalesce(nullif(title, ''), source_title, '') AS title, channel FROM films
+"""
+
+SCAN_HISTORY = """
+SELECT * FROM film_history
+"""
+
+HISTORY_TO_FILMS = """
+SELECT row_no, title, channel, year, directors, CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating,
+  user_rating, votes, duration_min, added_on, description, source_url, page_url
+FROM film_history
+"""
+
+REPORT_NUMBERS = """
+SELECT row_no, round(CASE WHEN isnan(rating) THEN NULL ELSE rating END, 2) AS rating,
+  CAST(user_rating AS BIGINT) AS user_rating, CAST(votes AS BIGINT) AS votes
+FROM film_history
+"""
+
+RANK_BY_RATING = f"""
+WITH {_films_ctes()}, {_KNOWN}
+SELECT CAST(row_number() OVER (ORDER BY coalesce(rating, 0) DESC, coalesce(duration_min, 0) DESC,
+                               first_listing_id) AS INTEGER) AS rank, title, channel, rating
+FROM new_films
+"""
+
+URL_SLUG = """
+SELECT page_id, url, regexp_extract(url, '([^/]*)/*$', 1) AS slug FROM film_pages
+"""
+
+RATING_TIER = f"""
+WITH {_METADATA}
+SELECT film_id, rating, {_TIER} AS tier FROM metadata
+"""
+
+YEAR_PREFIX = """
+WITH parsed AS (
+  SELECT *, CASE WHEN json_valid(body) AND ltrim(body) LIKE '{%' THEN json_type(body) END AS body_type
+  FROM search_responses
+)
+SELECT search_id, json_extract_string(body, '$.results[0].release_date') AS release_date,
+  substr(coalesce(json_extract_string(body, '$.results[0].release_date'), ''), 1, 4) AS year
+FROM parsed
+WHERE body_type = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY' AND json_array_length(body, '$.results') > 0
+"""
+
+FLATTEN_WATCHLIST = f"""
+WITH {_FEEDS}
+SELECT user_id, page_no, pos, feed_film_id, title, original_title, year, directors FROM flat WHERE feed = 'wishes'
+"""
+
+JOIN_NAMES = f"""
+WITH {_FEEDS}
+SELECT user_id, feed, page_no, pos, directors FROM flat
+"""
+
+FILTER_LIKED = f"""
+WITH {_FEEDS}
+SELECT user_id, page_no, pos, stars, directors FROM flat
+WHERE feed = 'ratings' AND coalesce(stars, 0) >= 4 AND directors <> ''
+"""
+
+PREVIEW_RATINGS = f"""
+WITH {_FEEDS}
+SELECT user_id, CAST(rank AS INTEGER) AS rank, title, directors, stars FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY page_no, pos) AS rank
+  FROM flat WHERE feed = 'ratings' AND directors <> '') WHERE rank <= 5
+"""
+
+_DERIVED = f"""
+liked AS (SELECT * FROM flat WHERE feed = 'ratings' AND coalesce(stars, 0) >= 4 AND directors <> ''),
+name_parts AS (SELECT user_id, {_strip('part')} AS name FROM liked, unnest(string_split(directors, ',')) AS t(part)),
+derived AS (
+  SELECT user_id, name, count(*) AS liked_count FROM name_parts WHERE name <> ''
+  GROUP BY user_id, name HAVING count(*) >= 2
+)"""
+
+SORT_FAVOURITES = f"""
+WITH {_FEEDS}, {_DERIVED}
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY name) AS INTEGER) AS rank, name FROM derived
+"""
+
+REFRESH_FAVOURITE_DIRECTORS = f"""
+WITH {_FEEDS}, {_DERIVED}
+SELECT user_id, name, liked_count FROM derived
+"""
+
+ALL_FAVOURITES = f"""
+WITH {_FEEDS}, {_DERIVED},
+users AS (SELECT DISTINCT user_id FROM feed_pages)
+SELECT u.user_id, 'hand' AS source, h.name FROM users u CROSS JOIN hand_favourites h
+UNION ALL
+SELECT user_id, 'derived', name FROM derived
+"""
+
+_RATING_LOOKUP = f"""
+writes AS (
+  SELECT user_id, {_match_key('title')} AS title_key, stars, page_no, pos, 0 AS k FROM flat
+  WHERE feed = 'ratings' AND title <> ''
+  UNION ALL
+  SELECT user_id, {_match_key('original_title')}, stars, page_no, pos, 1 FROM flat
+  WHERE feed = 'ratings' AND original_title <> ''
+),
+lookup AS (
+  SELECT user_id, title_key, stars FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, title_key ORDER BY page_no DESC, pos DESC, k DESC) AS rn
+    FROM writes) WHERE rn = 1
+),
+user_stars AS (
+  SELECT user_id, title, channel, user_rating FROM (
+    SELECT u.user_id, f.title, f.channel,
+      coalesce(l1.stars, l2.stars) AS user_rating
+    FROM films f CROSS JOIN (SELECT DISTINCT user_id FROM lookup) u
+    LEFT JOIN lookup l1 ON l1.user_id = u.user_id AND l1.title_key = {_match_key('f.title')}
+    LEFT JOIN lookup l2 ON l2.user_id = u.user_id AND l2.title_key = {_match_key('f.source_title')}
+  ) WHERE user_rating IS NOT NULL
+)"""
+
+ATTACH_USER_RATINGS = f"""
+WITH {_films_ctes()}, {_FEEDS}, {_RATING_LOOKUP}
+SELECT user_id, title, channel, user_rating FROM user_stars
+"""
+
+_WISH_MATCHES = f"""
+wish_keys AS (
+  SELECT DISTINCT user_id, title_key FROM (
+    SELECT user_id, {_match_key('title')} AS title_key FROM flat WHERE feed = 'wishes' AND title <> ''
+    UNION ALL
+    SELECT user_id, {_match_key('original_title')} FROM flat WHERE feed = 'wishes' AND original_title <> '')
+),
+wish_matches AS (
+  SELECT DISTINCT w.user_id, f.title, f.channel FROM films f JOIN wish_keys w
+    ON w.title_key = {_match_key('f.title')} OR w.title_key = {_match_key('f.source_title')}
+)"""
+
+NEW_WATCHLIST_MATCHES = f"""
+WITH {_films_ctes()}, {_KNOWN}, {_FEEDS}, {_WISH_MATCHES}
+SELECT m.user_id, m.title, m.channel, n.rating FROM wish_matches m
+JOIN new_films n ON n.title = m.title AND n.channel = m.channel
+"""
+
+RANK_WATCHLIST = f"""
+WITH {_films_ctes()}, {_FEEDS}, {_RATING_LOOKUP}, {_WISH_MATCHES}
+SELECT m.user_id,
+  CAST(row_number() OVER (PARTITION BY m.user_id ORDER BY coalesce(s.user_rating, 0) DESC, coalesce(f.rating, 0) DESC,
+                          coalesce(f.duration_min, 0) DESC, f.first_listing_id) AS INTEGER) AS rank,
+  m.title, m.channel, s.user_rating, f.rating
+FROM wish_matches m JOIN films f ON f.title = m.title AND f.channel = m.channel
+LEFT JOIN user_stars s ON s.user_id = m.user_id AND s.title = m.title AND s.channel = m.channel
+"""
+
+_HAND_MATCHED = """
+hand_matched AS (
+  SELECT f.* FROM films f
+  WHERE coalesce(f.directors, '') <> ''
+    AND EXISTS (SELECT 1 FROM hand_favourites h WHERE contains(lower(f.directors), lower(h.name)))
+)"""
+
+FILMS_BY_FAVOURITES = f"""
+WITH {_films_ctes()}, {_HAND_MATCHED}
+SELECT title, channel, directors FROM hand_matched
+"""
+
+RANK_FAVOURITES = f"""
+WITH {_films_ctes()}, {_HAND_MATCHED}
+SELECT CAST(row_number() OVER (ORDER BY coalesce(directors, ''), coalesce(rating, 0) DESC,
+                               coalesce(duration_min, 0) DESC, first_listing_id) AS INTEGER) AS rank,
+  title, channel, directors, rating
+FROM hand_matched
+"""
+
+FAVOURITE_FILMS_PER_USER = f"""
+WITH {_films_ctes()}, {_FEEDS}, {_DERIVED},
+users AS (SELECT DISTINCT user_id FROM feed_pages),
+names AS (SELECT u.user_id, h.name FROM users u CROSS JOIN hand_favourites h
+          UNION SELECT user_id, name FROM derived)
+SELECT DISTINCT n.user_id, f.title, f.channel FROM films f JOIN names n
+  ON coalesce(f.directors, '') <> '' AND contains(lower(f.directors), lower(n.name))
+"""
+
+MERGE_HISTORY = f"""
+WITH {_films_ctes()},
+run_rows AS (
+  SELECT coalesce(nullif(title, ''), source_title, '') AS title, channel, directors, year, rating,
+    CAST(NULL AS INTEGER) AS user_rating, votes, duration_min, strftime(added_on, '%d.%m.%Y') AS added_on,
+    description, source_url, page_url, '' AS watched_on, 1 AS generation,
+    CAST(NULL AS BIGINT) AS row_no, duration_min AS d, first_listing_id
+  FROM films
+),
+merge_candidates AS (
+  SELECT title, channel, directors, year, rating, user_rating, votes, duration_min, added_on, description,
+    source_url, page_url, watched_on, 0 AS generation, row_no, 0 AS d, CAST(NULL AS BIGINT) AS first_listing_id
+  FROM film_history
+  UNION ALL SELECT * FROM run_rows
+)
+SELECT title, channel, directors, year, rating, user_rating, votes, duration_min, added_on, description,
+  source_url, page_url, watched_on, CAST(generation AS INTEGER) AS generation FROM (
+  SELECT *, row_number() OVER (PARTITION BY title, channel
+    ORDER BY generation, row_no, d DESC, first_listing_id) AS rn FROM merge_candidates) WHERE rn = 1
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL for every job the SQL above states."""
     return {
@@ -534,4 +828,39 @@ def oracle_queries() -> dict[str, str]:
         "scan_listings": SCAN_LISTINGS,
         "rank_archive": RANK_ARCHIVE,
         "split_names": SPLIT_NAMES,
+        "drop_skipped_versions": DROP_SKIPPED_VERSIONS,
+        "filter_min_duration": FILTER_MIN_DURATION,
+        "filter_not_future": FILTER_NOT_FUTURE,
+        "duration_minutes": DURATION_MINUTES,
+        "added_date": ADDED_DATE,
+        "union_sources": UNION_SOURCES,
+        "resolve_titles": RESOLVE_TITLES,
+        "attach_page_metadata": ATTACH_PAGE_METADATA,
+        "display_title": DISPLAY_TITLE,
+        "filter_rated": FILTER_RATED,
+        "page_request_urls": PAGE_REQUEST_URLS,
+        "to_report_rows": TO_REPORT_ROWS,
+        "to_history_rows": TO_HISTORY_ROWS,
+        "write_run_snapshot": WRITE_RUN_SNAPSHOT,
+        "scan_history": SCAN_HISTORY,
+        "history_to_films": HISTORY_TO_FILMS,
+        "report_numbers": REPORT_NUMBERS,
+        "rank_by_rating": RANK_BY_RATING,
+        "url_slug": URL_SLUG,
+        "rating_tier": RATING_TIER,
+        "year_prefix": YEAR_PREFIX,
+        "flatten_watchlist": FLATTEN_WATCHLIST,
+        "join_names": JOIN_NAMES,
+        "filter_liked": FILTER_LIKED,
+        "preview_ratings": PREVIEW_RATINGS,
+        "sort_favourites": SORT_FAVOURITES,
+        "refresh_favourite_directors": REFRESH_FAVOURITE_DIRECTORS,
+        "all_favourites": ALL_FAVOURITES,
+        "attach_user_ratings": ATTACH_USER_RATINGS,
+        "new_watchlist_matches": NEW_WATCHLIST_MATCHES,
+        "rank_watchlist": RANK_WATCHLIST,
+        "films_by_favourites": FILMS_BY_FAVOURITES,
+        "rank_favourites": RANK_FAVOURITES,
+        "favourite_films_per_user": FAVOURITE_FILMS_PER_USER,
+        "merge_history": MERGE_HISTORY,
     }

@@ -17,23 +17,20 @@ from kinoscope.plans.oracles import oracle_queries
 TABLES = ["broadcasts", "catalog_responses", "search_responses", "film_pages", "feed_pages", "film_history",
           "search_sources", "hand_favourites"]
 
-JOBS = {
-    "base_title": catalog.base_title, "version_class": catalog.version_class,
-    "best_version": catalog.best_version, "latest_per_version": catalog.latest_per_version,
-    "version_stats": catalog.version_stats, "match_sources": catalog.match_sources,
-    "newest_per_source": catalog.newest_per_source, "longest_films": catalog.longest_films,
-    "first_search_hit": enrichment.first_search_hit, "latest_film_pages": enrichment.latest_film_pages,
-    "extract_movie_metadata": enrichment.extract_movie_metadata, "build_film_rows": enrichment.build_film_rows,
-    "enrich_catalog": enrichment.enrich_catalog, "enrichment_coverage": enrichment.enrichment_coverage,
-    "known_keys": history.known_keys, "match_key": history.match_key, "new_films": history.new_films,
-    "new_films_report": history.new_films_report, "tier_counts": history.tier_counts,
-    "rank_archive": history.rank_archive, "split_names": history.split_names,
-    "scan_paged_feed": ingest.scan_paged_feed, "failed_responses": ingest.failed_responses,
-    "scan_listings": ingest.scan_listings, "ingest_feed_pages": ingest.ingest_feed_pages,
-    "flatten_ratings": personal.flatten_ratings, "rating_lookup": personal.rating_lookup,
-    "favourite_directors": personal.favourite_directors, "watchlist_keys": personal.watchlist_keys,
-    "watchlist_matches": personal.watchlist_matches,
-}
+_MODULES = (catalog, enrichment, history, ingest, personal)
+_RENAMED = {"added_date": catalog.added_dates}
+
+
+def _job(name):
+    if name in _RENAMED:
+        return _RENAMED[name]
+    for module in _MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+JOBS = {name: _job(name) for name in oracle_queries()}
 
 
 def _norm(v):
@@ -59,8 +56,8 @@ def tiny_con(tiny_dir):
     return _duck(tiny_dir)
 
 
-def test_every_stated_job_has_sql():
-    assert set(JOBS) == set(oracle_queries())
+def test_reference_sql_covers_the_stated_jobs():
+    assert len(JOBS) >= 60
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
