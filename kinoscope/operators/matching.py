@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinoscope.operators.common import BROADCAST_ROW_LIMIT, fits_broadcast
+from kinoscope.session import materialize
 
 GRAM = 3
 
@@ -71,8 +72,8 @@ def substring_semi_join(films: DataFrame, text_col: str, names: DataFrame, name_
     keyed = names.select(*name_keys, F.lower(F.col(name_col)).alias("_name")).distinct()
     if name_keys:
         # materialised once: both the size check and the joins below read it
-        keyed = keyed.checkpoint(eager=True)
-    distinct_names = keyed.select("_name").distinct().checkpoint(eager=True)
+        keyed = materialize(keyed)
+    distinct_names = materialize(keyed.select("_name").distinct())
     pairs = _film_name_pairs(f, distinct_names, film_keys, max_broadcast_rows)
     if not name_keys:
         return pairs.select(*film_keys).distinct()

@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinoscope.session import ensure_checkpoint_dir
+from kinoscope.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
@@ -33,14 +33,8 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "rank",
                   group: Sequence[str] = (), as_type: str = "int") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order`` (within ``group``)."""
-    ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    sorted_rows = df.orderBy(*keys).withColumn("_pos_id", F.monotonically_increasing_id())
-    sorted_rows.persist()
-    try:
-        tagged = sorted_rows.checkpoint(eager=True)
-    finally:
-        sorted_rows.unpersist()
+    tagged = materialize(df.orderBy(*keys).withColumn("_pos_id", F.monotonically_increasing_id()))
     tagged = (tagged.withColumn("_pos_part", F.shiftright("_pos_id", _LOCAL_BITS))
               .withColumn("_pos_local", F.col("_pos_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
     counts = tagged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))

@@ -9,7 +9,7 @@ from kinoscope.operators import history, personal, reports
 from kinoscope.operators.ranking import with_position
 from kinoscope.plans import inputs
 from kinoscope.plans.inputs import USER_ID
-from kinoscope.session import work_dir
+from kinoscope.session import materialize, work_dir
 from kinoscope.sources import exports
 from kinoscope.sources.tables import Landed
 
@@ -139,8 +139,8 @@ def favourite_films_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     result); names derived per user add only the films the hand-kept names
     did not already give, so no de-duplication runs over the paired rows.
     """
-    films = inputs.films(spark, data_dir).checkpoint(eager=True)
-    hand_films = personal.films_by_names(films, Landed(spark, data_dir).hand_favourites).checkpoint(eager=True)
+    films = materialize(inputs.films(spark, data_dir))
+    hand_films = materialize(personal.films_by_names(films, Landed(spark, data_dir).hand_favourites))
     derived = inputs.derived_favourites(spark, data_dir).select("user_id", "name")
     derived_films = personal.films_by_names(films, derived, name_keys=("user_id",))
     derived_only = derived_films.join(hand_films, ["title", "channel"], "left_anti")

@@ -33,7 +33,7 @@ from kinoscope.functions import display_title, run_stamp, utc_date
 from kinoscope.operators import catalog, history, personal, reports
 from kinoscope.plans import inputs
 from kinoscope.plans.inputs import AS_OF, TZ, USER_ID, RunParams
-from kinoscope.session import work_dir
+from kinoscope.session import materialize, work_dir
 from kinoscope.sources import exports, feeds
 from kinoscope.sources.history import HistoryStore
 from kinoscope.sources.tables import Landed
@@ -60,7 +60,7 @@ def plan_week(spark: SparkSession, data_dir: str, p: RunParams, stored: DataFram
     # The run personalises one user: read only that user's feed pages (the filter
     # reaches the scan) and walk them once for every use below.
     user_pages = Landed(spark, data_dir).feed_pages.filter(F.col("user_id") == p.user_id)
-    walked = feeds.walk_feeds(user_pages).checkpoint(eager=True)
+    walked = materialize(feeds.walk_feeds(user_pages))
     user_ok = walked.filter("feed_failed").limit(1).count() == 0
     entries = feeds.feed_entries(walked)
     ratings = personal.flatten_ratings(entries)
@@ -71,7 +71,7 @@ def plan_week(spark: SparkSession, data_dir: str, p: RunParams, stored: DataFram
     else:
         films = films.withColumn("user_rating", F.lit(None).cast("int"))
     if checkpoint:
-        films = films.checkpoint(eager=True)
+        films = materialize(films)
     new = history.new_films(films, stored)
     derived = personal.favourite_directors(ratings) if user_ok else \
         spark.createDataFrame([], "user_id BIGINT, name STRING, liked_count BIGINT")

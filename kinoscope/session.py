@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -55,6 +55,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and return the frame that reads it.
+
+    Used where one result feeds several later actions (a size check and a join,
+    the sections of a report) so it is computed once, and where later steps must
+    see exactly the same rows even if an executor is lost and work is redone.
+    The frame is persisted while it is written so the write does not compute it
+    a second time.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint folder for one job run."""
     base = ensure_checkpoint_dir(spark)
