@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinoscope.operators import catalog, enrich, history, personal
+from kinoscope.operators.common import checked_broadcast
 from kinoscope.sources import feeds
 from kinoscope.sources.tables import Landed
 
@@ -121,7 +122,7 @@ def all_favourite_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """``user_id, source, name``: every hand-kept name for every feed user, plus derived names."""
     hand = Landed(spark, data_dir).hand_favourites
     users = feed_users(spark, data_dir)
-    hand_rows = users.crossJoin(hand).select("user_id", F.lit("hand").alias("source"), "name")
+    hand_rows = users.crossJoin(checked_broadcast(hand)).select("user_id", F.lit("hand").alias("source"), "name")
     derived = derived_favourites(spark, data_dir).select(
         "user_id", F.lit("derived").alias("source"), "name")
     return hand_rows.unionByName(derived)

@@ -6,7 +6,8 @@ landed log holds every fetched page, re-fetched copies included.  The walk is a
 prefix computation over pages in ``page_no`` order, expressed with running
 window aggregates per ``(user_id, feed)``.  Pages above the cap can never be
 reached, so they are filtered before the shuffle; each window partition then
-holds at most ``max_pages`` pages, however large one user's feed log grows.
+holds at most ``max_pages`` pages, however large one user's feed log grows, and
+re-fetched copies are combined on the map side before any shuffle.
 A page that fails (HTTP error or a body that is not a JSON object) fails the
 whole feed: it yields no entries and is recorded as failed.
 """
@@ -27,12 +28,11 @@ _ENTRIES = f"array<struct<{schemas.FEED_ENTRY}>>"
 def _latest_copies(pages: DataFrame, max_pages: int) -> DataFrame:
     """Latest copy of each page (greatest ``fetched_at``, then ``page_id``), pages 1..cap only.
 
-    Pages are hash-partitioned by ``(user_id, feed)`` once; that partitioning
-    serves this per-page aggregation and every window of the walk, so the walk
-    costs one shuffle.
+    The aggregation runs partially on every task before its shuffle, so however
+    many times one user's pages were re-fetched, only one copy per page and task
+    is shipped; the walk's windows then see at most ``max_pages`` pages per feed.
     """
-    capped = (pages.filter((F.col("page_no") >= 1) & (F.col("page_no") <= max_pages))
-              .repartition("user_id", "feed"))
+    capped = pages.filter((F.col("page_no") >= 1) & (F.col("page_no") <= max_pages))
     latest = capped.groupBy("user_id", "feed", "page_no").agg(
         F.max(F.struct("fetched_at", "page_id", "status", "body")).alias("_p"))
     return latest.select("user_id", "feed", "page_no", "_p.page_id", "_p.status", "_p.body")
