@@ -123,14 +123,17 @@ def _write_report(spark: SparkSession, report: DataFrame, out: str, as_of: int)
 
 
 def weekly_run(spark: SparkSession, data_dir: str, as_of: int = AS_OF, user_id: int = USER_ID,
-               tz: str = TZ, out_dir: str | None = None) -> DataFrame:
+               tz: str = TZ, out_dir: str | None = None, per_source: int | None = None,
+               lookup_budget: int | None = None) -> DataFrame:
     """Run one week end to end and return the weekly report as published.
 
     ``out_dir`` holds the history snapshots and all publications; rerunning with
     the same folder continues from its latest committed history snapshot.
+    ``per_source`` and ``lookup_budget`` are the optional caps of
+    :class:`~kinoscope.plans.inputs.RunParams` (off by default).
     """
     out = out_dir or work_dir(spark, "weekly-run")
-    p = RunParams(as_of=as_of, user_id=user_id, tz=tz)
+    p = RunParams(as_of=as_of, user_id=user_id, tz=tz, per_source=per_source, lookup_budget=lookup_budget)
     store = HistoryStore(spark, f"{out}/history")
     stored, number = _stored(spark, data_dir, store)
     plan = plan_week(spark, data_dir, p, stored, checkpoint=True)
