@@ -31,3 +31,15 @@ def test_rerun_finds_nothing_new_and_keeps_stored_rows(spark, tiny_dir):
     assert store.committed() == [1, 2]
     cols = history.HISTORY_COLUMNS
     assert rows(store.read(2), *cols) == rows(store.read(1), *cols)
+
+
+def test_run_caps_choose_from_the_capped_lists(spark, tiny_dir):
+    from kinoscope.plans import catalog as catalog_jobs
+    from kinoscope.plans.inputs import RunParams
+
+    capped = inputs.chosen(spark, tiny_dir, RunParams(per_source=20), matched_only=True)
+    allowed = {r[0] for r in catalog_jobs.union_sources(spark, tiny_dir, n=20).select("listing_id").collect()}
+    chosen_ids = {r[0] for r in capped.select("listing_id").collect()}
+    assert chosen_ids and chosen_ids <= allowed
+    budget = inputs.chosen(spark, tiny_dir, RunParams(per_source=20, lookup_budget=7), matched_only=True)
+    assert budget.count() == min(7, capped.count())
