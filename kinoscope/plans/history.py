@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinoscope.functions import match_key as key_of, split_names as split_of
@@ -111,12 +111,9 @@ def publish_new_films_csv(spark: SparkSession, data_dir: str, out_dir: str | Non
     rows = reports.to_report_rows(new, keep=("rank",))
     target = exports.write_report_csv(rows, out_dir or work_dir(spark, "weekly-csv"), "new")
     back = exports.read_report_csv(spark, target)
-    return _typed_report(back.withColumn("rank", F.row_number().over(_file_order())))
-
-
-def _file_order():
-    from pyspark.sql import Window
-    return Window.orderBy(F.monotonically_increasing_id())
+    # the file is one CSV in rank order, read by one task, so line order is rank order
+    line_order = Window.orderBy(F.monotonically_increasing_id())
+    return _typed_report(back.withColumn("rank", F.row_number().over(line_order)))
 
 
 def _typed_report(rows: DataFrame) -> DataFrame:

@@ -177,7 +177,7 @@ def run_summary(spark: SparkSession, data_dir: str, as_of: int = AS_OF, user_id:
     watch_new = plan.new.join(watch_all.select("title", "channel"), ["title", "channel"], "left_semi")
     names = Landed(spark, data_dir).hand_favourites.select("name").unionByName(derived.select("name"))
     favourite_films = plan.new.join(personal.films_by_names(plan.new, names), ["title", "channel"], "left_semi")
-    counts = reports.metric_rows(spark, [
+    counts = reports.metric_rows([
         ("rated", plan.films),
         ("new", plan.new),
         ("history", plan.merged),
