@@ -141,8 +141,8 @@ def weekly_run(spark: SparkSession, data_dir: str, as_of: int = AS_OF, user_id:
 
     # Everything that depends on novelty is published before the history moves on.
     report = _write_report(spark, weekly_report_frame(plan), out, as_of)
-    ranked_new = reports.to_report_rows(reports.rank_by_rating(plan.new), keep=("rank",))
-    exports.write_report_csv(ranked_new, f"{out}/weekly_csv", stamp)
+    # the "new" section is already ranked by rating, then film order: the weekly CSV rows
+    exports.write_report_csv(report.filter(F.col("section") == "new"), f"{out}/weekly_csv", stamp)
     snapshot_rows = plan.films.select(display_title("title", "source_title").alias("title"), "channel")
     snapshot_rows.write.mode("errorifexists").parquet(exports.new_publication(f"{out}/run_snapshot", stamp))
     if plan.user_ok:
