@@ -15,8 +15,11 @@ def test_rerun_finds_nothing_new_and_keeps_stored_rows(spark, tiny_dir):
     first = weekly.weekly_run(spark, tiny_dir, out_dir=out)
     sections = {r[0] for r in first.select("section").collect()}
     assert "new" in sections and first.count() > 0
-    ranks = sorted(r[0] for r in first.filter("section = 'new'").select("rank").collect())
-    assert ranks == list(range(1, len(ranks) + 1))
+    by_section = {}
+    for r in first.select("section", "rank").collect():
+        by_section.setdefault(r[0], []).append(r[1])
+    for ranks in by_section.values():
+        assert sorted(ranks) == list(range(1, len(ranks) + 1))
     for folder in ("weekly_csv", "run_snapshot", "archive", "report"):
         assert current_publication(spark, f"{out}/{folder}") is not None
     store = HistoryStore(spark, f"{out}/history")
