@@ -174,10 +174,17 @@ SELECT film_id, page_id, url, fetched_at FROM (
 """
 
 
-def _films_ctes(as_of: int = AS_OF, min_duration: int = 3600) -> str:
+_MATCHED = """
+  AND EXISTS (SELECT 1 FROM search_sources s
+              WHERE contains(lower(versioned.channel), lower(s.channel_query))
+                AND contains(lower(versioned.topic), lower(regexp_replace(s.topic_query, '^#', ''))))"""
+
+
+def _films_ctes(as_of: int = AS_OF, min_duration: int = 3600, matched: bool = False) -> str:
     return f"""
 {_LISTINGS},
-week AS (SELECT * FROM versioned WHERE duration >= {min_duration} AND "timestamp" <= {as_of}),
+week AS (SELECT * FROM versioned WHERE duration >= {min_duration} AND "timestamp" <= {as_of}
+         {_MATCHED if matched else ''}),
 {_best_from('week')},
 {_HITS},
 {_METADATA},
@@ -795,6 +802,53 @@ SELECT title, channel, directors, year, rating, user_rating, votes, duration_min
 """
 
 
+def _weekly_report(user_id: int = USER_ID) -> str:
+    return f"""
+WITH {_films_ctes(matched=True)}, {_FEEDS}, {_RATING_LOOKUP}, {_WISH_MATCHES}, {_DERIVED},
+user_ok AS (SELECT NOT EXISTS (SELECT 1 FROM bad_feeds WHERE user_id = {user_id}) AS ok),
+week_films AS (
+  SELECT f.*, CASE WHEN (SELECT ok FROM user_ok) THEN s.user_rating END AS user_rating
+  FROM films f LEFT JOIN user_stars s ON s.user_id = {user_id} AND s.title = f.title AND s.channel = f.channel
+),
+known AS (
+  SELECT DISTINCT {_match_key('title')} AS title_key, {_match_key('channel')} AS channel_key FROM film_history
+),
+week_new AS (
+  SELECT f.* FROM week_films f
+  WHERE NOT EXISTS (SELECT 1 FROM known k
+    WHERE k.title_key = {_match_key("coalesce(nullif(f.title, ''), f.source_title, '')")}
+      AND k.channel_key = {_match_key('f.channel')})
+),
+fav_names AS (
+  SELECT name FROM hand_favourites
+  UNION ALL SELECT name FROM derived WHERE user_id = {user_id} AND (SELECT ok FROM user_ok)
+),
+sections AS (
+  SELECT 'new' AS section, n.*, '' AS k_text, -coalesce(rating, 0) AS k1, 0.0 AS k2 FROM week_new n
+  UNION ALL
+  SELECT 'favourites', n.*, coalesce(directors, ''), -coalesce(rating, 0), 0.0 FROM week_new n
+  WHERE coalesce(directors, '') <> ''
+    AND EXISTS (SELECT 1 FROM fav_names h WHERE contains(lower(n.directors), lower(h.name)))
+  UNION ALL
+  SELECT 'watchlist', n.*, '', -coalesce(user_rating, 0), -coalesce(rating, 0) FROM week_new n
+  WHERE (SELECT ok FROM user_ok)
+    AND EXISTS (SELECT 1 FROM wish_matches w WHERE w.user_id = {user_id} AND w.title = n.title
+                AND w.channel = n.channel)
+)
+SELECT DATE '2026-12-04' AS run_date, section,
+  CAST(row_number() OVER (PARTITION BY section ORDER BY k_text, k1, k2, coalesce(duration_min, 0) DESC,
+                          first_listing_id) AS INTEGER) AS rank,
+  {_TIER} AS tier,
+  coalesce(nullif(title, ''), source_title, '') AS title, channel, year, directors, round(rating, 2) AS rating,
+  CAST(user_rating AS BIGINT) AS user_rating, votes, duration_min, strftime(added_on, '%d.%m.%Y') AS added_on,
+  description, source_url, page_url
+FROM sections
+"""
+
+
+WEEKLY_REPORT = _weekly_report()
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL for every job the SQL above states."""
     return {
@@ -863,4 +917,6 @@ def oracle_queries() -> dict[str, str]:
         "rank_favourites": RANK_FAVOURITES,
         "favourite_films_per_user": FAVOURITE_FILMS_PER_USER,
         "merge_history": MERGE_HISTORY,
+        "publish_weekly_report": WEEKLY_REPORT,
+        "weekly_run": WEEKLY_REPORT,
     }

@@ -11,13 +11,13 @@ import pytest
 
 duckdb = pytest.importorskip("duckdb")
 
-from kinoscope.plans import catalog, enrichment, history, ingest, personal
-from kinoscope.plans.oracles import oracle_queries
+from kinoscope.plans import catalog, enrichment, history, ingest, personal, weekly
+from kinoscope.plans.oracles import _weekly_report, oracle_queries
 
 TABLES = ["broadcasts", "catalog_responses", "search_responses", "film_pages", "feed_pages", "film_history",
           "search_sources", "hand_favourites"]
 
-_MODULES = (catalog, enrichment, history, ingest, personal)
+_MODULES = (catalog, enrichment, history, ingest, personal, weekly)
 _RENAMED = {"added_date": catalog.added_dates}
 
 
@@ -68,3 +68,11 @@ def test_job_equals_reference_sql(spark, tiny_dir, tiny_con, name):
     want = Counter(tuple(_norm(x) for x in r) for r in res.fetchall())
     have = Counter(tuple(_norm(x) for x in r) for r in got.collect())
     assert have == want
+
+
+def test_weekly_report_for_a_user_with_working_feeds(spark, tiny_dir, tiny_con):
+    got = weekly.publish_weekly_report(spark, tiny_dir, user_id=10000002)
+    want = Counter(tuple(_norm(x) for x in r) for r in tiny_con.execute(_weekly_report(10000002)).fetchall())
+    have = Counter(tuple(_norm(x) for x in r) for r in got.collect())
+    assert have == want
+    assert {r[1] for r in want} == {"new", "favourites", "watchlist"}
