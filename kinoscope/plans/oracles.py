@@ -846,6 +846,61 @@ FROM sections
 """
 
 
+PERSONALISE_FILMS = f"""
+WITH {_films_ctes()}, {_FEEDS}, {_RATING_LOOKUP}, {_WISH_MATCHES},
+user_ok AS (SELECT NOT EXISTS (SELECT 1 FROM bad_feeds WHERE user_id = {USER_ID}) AS ok)
+SELECT f.title, f.channel,
+  CASE WHEN (SELECT ok FROM user_ok) THEN s.user_rating END AS user_rating,
+  (SELECT ok FROM user_ok) AND EXISTS (SELECT 1 FROM wish_matches w WHERE w.user_id = {USER_ID}
+                                       AND w.title = f.title AND w.channel = f.channel) AS on_watchlist
+FROM films f LEFT JOIN user_stars s ON s.user_id = {USER_ID} AND s.title = f.title AND s.channel = f.channel
+"""
+
+
+def _run_summary(user_id: int = USER_ID) -> str:
+    return f"""
+WITH {_films_ctes(matched=True)}, {_FEEDS}, {_DERIVED}, {_WISH_MATCHES},
+known AS (
+  SELECT DISTINCT {_match_key('title')} AS title_key, {_match_key('channel')} AS channel_key FROM film_history
+),
+week_new AS (
+  SELECT f.* FROM films f
+  WHERE NOT EXISTS (SELECT 1 FROM known k
+    WHERE k.title_key = {_match_key("coalesce(nullif(f.title, ''), f.source_title, '')")}
+      AND k.channel_key = {_match_key('f.channel')})
+),
+matched AS (
+  SELECT s.source_rank, l.listing_id FROM listings l JOIN search_sources s
+    ON contains(lower(l.channel), lower(s.channel_query))
+   AND contains(lower(l.topic), lower(regexp_replace(s.topic_query, '^#', '')))
+  WHERE l.duration >= 3600 AND l."timestamp" <= {AS_OF}
+),
+run_rows AS (
+  SELECT DISTINCT coalesce(nullif(title, ''), source_title, '') AS title, channel FROM films
+  UNION SELECT title, channel FROM film_history
+),
+names AS (SELECT name FROM hand_favourites UNION ALL SELECT name FROM derived WHERE user_id = {user_id})
+SELECT 'listings_source_' || CAST(s.source_rank AS VARCHAR) AS metric,
+       (SELECT count(*) FROM matched m WHERE m.source_rank = s.source_rank) AS value
+FROM search_sources s
+UNION ALL SELECT 'listings_total', (SELECT count(*) FROM matched)
+UNION ALL SELECT 'rated', (SELECT count(*) FROM films)
+UNION ALL SELECT 'new', (SELECT count(*) FROM week_new)
+UNION ALL SELECT 'history', (SELECT count(*) FROM run_rows)
+UNION ALL SELECT 'wishes', (SELECT count(*) FROM flat WHERE user_id = {user_id} AND feed = 'wishes')
+UNION ALL SELECT 'ratings', (SELECT count(*) FROM flat WHERE user_id = {user_id} AND feed = 'ratings')
+UNION ALL SELECT 'derived_directors', (SELECT count(*) FROM derived WHERE user_id = {user_id})
+UNION ALL SELECT 'watchlist_hits', (SELECT count(*) FROM wish_matches WHERE user_id = {user_id})
+UNION ALL SELECT 'new_watchlist_hits', (SELECT count(*) FROM week_new n WHERE EXISTS (
+    SELECT 1 FROM wish_matches w WHERE w.user_id = {user_id} AND w.title = n.title AND w.channel = n.channel))
+UNION ALL SELECT 'favourite_films', (SELECT count(*) FROM week_new n WHERE coalesce(n.directors, '') <> ''
+    AND EXISTS (SELECT 1 FROM names h WHERE contains(lower(n.directors), lower(h.name))))
+"""
+
+
+RUN_SUMMARY = _run_summary()
+
+
 WEEKLY_REPORT = _weekly_report()
 
 
@@ -919,4 +974,6 @@ def oracle_queries() -> dict[str, str]:
         "merge_history": MERGE_HISTORY,
         "publish_weekly_report": WEEKLY_REPORT,
         "weekly_run": WEEKLY_REPORT,
+        "personalise_films": PERSONALISE_FILMS,
+        "run_summary": RUN_SUMMARY,
     }
