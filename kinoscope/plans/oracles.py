@@ -901,6 +901,93 @@ UNION ALL SELECT 'favourite_films', (SELECT count(*) FROM week_new n WHERE coale
 RUN_SUMMARY = _run_summary()
 
 
+INGEST_CATALOG_RESPONSES = f"""
+SELECT * EXCLUDE (fetched_at) FROM ({SCAN_LISTINGS})
+"""
+
+PUBLISH_NEW_FILMS_CSV = f"""
+WITH {_films_ctes()}, {_KNOWN}
+SELECT CAST(row_number() OVER (ORDER BY coalesce(rating, 0) DESC, coalesce(duration_min, 0) DESC,
+                               first_listing_id) AS INTEGER) AS rank,
+  {_REPORT_SELECT}
+FROM new_films
+"""
+
+_MERGED = """
+run_rows AS (
+  SELECT coalesce(nullif(title, ''), source_title, '') AS title, channel, directors, year, rating,
+    CAST(NULL AS INTEGER) AS user_rating, votes, duration_min, strftime(added_on, '%d.%m.%Y') AS added_on,
+    description, source_url, page_url, '' AS watched_on, 1 AS generation,
+    CAST(NULL AS BIGINT) AS row_no, duration_min AS d, first_listing_id
+  FROM films
+),
+merge_candidates AS (
+  SELECT title, channel, directors, year, rating, user_rating, votes, duration_min, added_on, description,
+    source_url, page_url, watched_on, 0 AS generation, row_no, 0 AS d, CAST(NULL AS BIGINT) AS first_listing_id
+  FROM film_history
+  UNION ALL SELECT * FROM run_rows
+),
+merged AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY title, channel
+      ORDER BY generation, row_no, d DESC, first_listing_id) AS rn FROM merge_candidates) WHERE rn = 1
+)"""
+
+PUBLISH_ARCHIVE_REPORT = f"""
+WITH {_films_ctes()}, {_MERGED}
+SELECT row_number() OVER (
+    ORDER BY CASE WHEN {_strip("coalesce(directors, '')")} = '' THEN 1 ELSE 0 END,
+             lower(coalesce(directors, '')), coalesce(rating, 0) DESC, generation, row_no NULLS LAST,
+             coalesce(duration_min, 0) DESC, first_listing_id) AS rank,
+  title, channel, year, directors, round(CASE WHEN isnan(rating) THEN NULL ELSE rating END, 2) AS rating,
+  CAST(user_rating AS BIGINT) AS user_rating, votes, duration_min, added_on, description, source_url, page_url
+FROM merged
+"""
+
+APPEND_HISTORY = f"""
+WITH {_films_ctes()}
+SELECT 0 AS generation, row_number() OVER (ORDER BY row_no) AS seq, title, channel, directors, year, rating,
+  user_rating, votes, duration_min, added_on, description, source_url, page_url, watched_on
+FROM film_history
+UNION ALL
+SELECT 1, row_number() OVER (ORDER BY coalesce(duration_min, 0) DESC, first_listing_id),
+  coalesce(nullif(title, ''), source_title, ''), channel, directors, year, rating, CAST(NULL AS INTEGER), votes,
+  duration_min, strftime(added_on, '%d.%m.%Y'), description, source_url, page_url, ''
+FROM films
+"""
+
+SCAN_FAVOURITES = f"""
+WITH {_FEEDS}, {_DERIVED}
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY name) - 1 AS INTEGER) AS pos, name
+FROM derived
+"""
+
+PARSE_JSONLD = f"""
+WITH blocks AS (
+  SELECT page_id, list_transform(regexp_extract_all(coalesce(html, ''), '{_BLOCK_PATTERN.replace("'", "''")}', 1),
+                                 lambda b: regexp_replace(b, '(?s)/\\*.*?\\*/', '', 'g')) AS bl
+  FROM film_pages
+),
+one AS (SELECT page_id, CAST(i - 1 AS INTEGER) AS idx, bl[i] AS b FROM blocks, range(1, len(bl) + 1) AS r(i))
+SELECT page_id, idx, coalesce(CASE WHEN json_valid(b) THEN json_type(b) END = 'OBJECT', false) AS valid,
+  CASE WHEN CASE WHEN json_valid(b) THEN json_type(b) END = 'OBJECT'
+       THEN json_extract_string(b, '$."@type"') END AS type
+FROM one
+"""
+
+UNPARSED_FILM_PAGES = f"""
+WITH {_METADATA},
+latest AS (SELECT film_id, page_id AS latest_page FROM latest_pages)
+SELECT p.page_id, p.film_id, p.status,
+  CASE WHEN p.status >= 400 THEN 'http_error'
+       WHEN p.html IS NULL OR p.html = '' THEN 'empty'
+       WHEN p.page_id <> l.latest_page THEN 'superseded'
+       WHEN m.film_id IS NULL THEN 'no_movie_block' END AS reason
+FROM film_pages p LEFT JOIN latest l ON l.film_id = p.film_id LEFT JOIN metadata m ON m.film_id = p.film_id
+WHERE p.status >= 400 OR p.html IS NULL OR p.html = '' OR p.page_id <> l.latest_page OR m.film_id IS NULL
+"""
+
+
 WEEKLY_REPORT = _weekly_report()
 
 
@@ -976,4 +1063,12 @@ def oracle_queries() -> dict[str, str]:
         "weekly_run": WEEKLY_REPORT,
         "personalise_films": PERSONALISE_FILMS,
         "run_summary": RUN_SUMMARY,
+        "ingest_catalog_responses": INGEST_CATALOG_RESPONSES,
+        "stream_catalog_ingest": INGEST_CATALOG_RESPONSES,
+        "publish_new_films_csv": PUBLISH_NEW_FILMS_CSV,
+        "publish_archive_report": PUBLISH_ARCHIVE_REPORT,
+        "append_history": APPEND_HISTORY,
+        "scan_favourites": SCAN_FAVOURITES,
+        "parse_jsonld": PARSE_JSONLD,
+        "unparsed_film_pages": UNPARSED_FILM_PAGES,
     }
