@@ -988,6 +988,12 @@ WHERE p.status >= 400 OR p.html IS NULL OR p.html = '' OR p.page_id <> l.latest_
 """
 
 
+RUN_STAMP = f"""
+SELECT CAST(to_timestamp({AS_OF}) AT TIME ZONE 'UTC' AS DATE) AS run_date,
+       strftime(CAST(to_timestamp({AS_OF}) AT TIME ZONE 'UTC' AS DATE), '%Y%m%d') AS stamp
+"""
+
+
 WEEKLY_REPORT = _weekly_report()
 
 
@@ -1071,4 +1077,5 @@ def oracle_queries() -> dict[str, str]:
         "scan_favourites": SCAN_FAVOURITES,
         "parse_jsonld": PARSE_JSONLD,
         "unparsed_film_pages": UNPARSED_FILM_PAGES,
+        "run_stamp": RUN_STAMP,
     }
