@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from kinoscope.session import ensure_checkpoint_dir
 
+SLICE_BYTES = 4 << 20  # of an Arrow batch that Python code works on at a time
+BROADCAST_BYTES = 32 << 20  # largest table, as JSON, that every executor gets a copy of
 # White space that separates words: space and the control characters tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -47,17 +49,24 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.col(f"`{text_col}`").cast("binary").alias("text"))
 
 
+def lookup(table: DataFrame) -> DataFrame:
+    """``table``, saved, as the smaller side of a join: broadcast if its measured size allows, else hashed by key."""
+    table = saved(table)
+    size = table.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table.hint("shuffle_hash")
+
+
 def with_facts(docs: DataFrame, facts: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows of ``docs`` that ``facts`` (unique ``key``, ``part``) names, with its columns as struct ``_facts``."""
     key, part = row_key(docs, id_col, text_col)
     named = facts.select(F.col("key").alias("_key"), F.col("part").alias("_part"), F.struct("*").alias("_facts"))
     return (docs.withColumns({"_own_key": key, "_own_part": part})
-            .join(named.hint("shuffle_hash"), (F.col("_own_key") == F.col("_key")) & (F.col("_own_part") == F.col("_part")))
+            .join(lookup(named), (F.col("_own_key") == F.col("_key")) & (F.col("_own_part") == F.col("_part")))
             .drop("_own_key", "_own_part", "_key", "_part"))
 
 
 def map_rows(df: DataFrame, rows: Callable[[dict[str, list]], dict[str, list]], schema: str) -> DataFrame:
-    """Apply ``rows`` to column lists of Arrow batches; it returns lists or arrays by output column."""
+    """Apply ``rows`` to column lists of a few MB at a time; it returns lists or arrays by output column."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
@@ -65,8 +74,11 @@ def map_rows(df: DataFrame, rows: Callable[[dict[str, list]], dict[str, list]],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = rows({name: batch.column(i).to_pylist() for i, name in enumerate(batch.schema.names)})
-            yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
+            few = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
+            for at in range(0, batch.num_rows, few):
+                part = batch.slice(at, few)
+                out = rows({name: part.column(i).to_pylist() for i, name in enumerate(part.schema.names)})
+                yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)
 

@@ -11,23 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoscope.llm.common import ascii_lower, keyed, read, saved, with_facts
+from kinoscope.llm.common import ascii_lower, keyed, lookup, read, saved, with_facts
 
 # Everything in ASCII but letters and digits separates words; A to Z are lower-cased first.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BROADCAST_BYTES = 16 << 20
 
 
 def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(text), SEPARATORS), "")
 
 
-def _small(table: DataFrame, text: Column) -> DataFrame:
-    """Broadcast ``table`` if its rows and texts are proven small; else leave the join to Spark."""
-    rows, size = table.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
-    return F.broadcast(table) if 100 * rows + size <= BROADCAST_BYTES else table
-
-
 def item_windows(items: DataFrame, item_col: str, text_col: str, length: int) -> DataFrame:
     """``item`` and ``window`` for each run of ``length`` words; a shorter item is one window."""
     words = items.select(F.col(f"`{item_col}`").alias("item"), plain_words(F.col(f"`{text_col}`")).alias("words")).where("size(words) > 0")
@@ -47,19 +40,20 @@ def contaminated_texts(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     """
     windows = saved(item_windows(items, item_col, item_text_col, length))
     texts = keyed(docs, id_col, text_col).select("id", "key", "part", plain_words(F.col("text").cast("string")).alias("words"))
-    vocabulary = saved(windows.select(F.explode("window").alias("word")).distinct())
-    used = (texts.select(F.explode("words").alias("word")).join(_small(vocabulary, F.col("word")), "word")
+    vocabulary = lookup(windows.select(F.explode("window").alias("word")).distinct())
+    # The outer explode keeps Spark from splitting each text again to test for words.
+    used = (texts.select(F.explode_outer("words").alias("word")).join(vocabulary, "word")
             .groupBy("word").agg(F.count("*").alias("n")))
     ranked = (windows.select("*", F.posexplode("window").alias("offset", "word")).join(used, "word", "left")
               .groupBy("item", "window").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "offset")).alias("rarest")))
-    rare = saved(ranked.where("rarest.n > 0").select("item", "window", "rarest.word", "rarest.offset"))
+    rare = lookup(ranked.where("rarest.n > 0").select("item", "window", "rarest.word", "rarest.offset"))
 
     start = F.col("pos") - F.col("offset")
     width = F.size("window")
     fits = (start >= 0) & (start + width <= F.size("words"))
     same = F.when(fits, F.slice("words", F.greatest(start, F.lit(0)) + 1, width) == F.col("window"))
     met = (texts.select("*", F.posexplode_outer("words").alias("pos", "word"))
-           .join(_small(rare, F.concat_ws(" ", "window")), "word", "left")
+           .join(rare, "word", "left")
            .select("id", "key", "part", F.greatest(F.size("words"), F.lit(0)).alias("n_words"), "pos", "item",
                    F.when(same, F.struct(start.alias("start"), (start + width).alias("end"))).alias("span"))
            .where("span is not null or pos = 0 or pos is null"))

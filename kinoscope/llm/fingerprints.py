@@ -39,28 +39,31 @@ def word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[::2], edge[1::2]
 
 
-def _piece_hashes(data: np.ndarray) -> np.ndarray:
+def _piece_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     start, end = word_edges(data)
-    size = max(_PIECE, 1 << (len(data)).bit_length()) if len(data) > _PIECE else _PIECE
-    power, inverse = _powers(size)
+    power, inverse = _powers(max(_PIECE, 1 << len(data).bit_length()) if len(data) > _PIECE else _PIECE)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * power[: len(data)], out=total[1:])
-    return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
+    return start, mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
-def word_hashes(text: bytes | None) -> np.ndarray:
-    """One fingerprint for each white-space separated word of ``text``, in order."""
-    data = np.frombuffer(text or b"", np.uint8)
-    if len(data) <= _PIECE:
-        return _piece_hashes(data) if len(data) else np.zeros(0, np.uint64)
-    found, at = [], 0
-    while at < len(data):  # cut at white space only
+def text_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of the white-space separated words of all ``texts``, in order, and where each text's begin.
+
+    The words of text ``i`` are those from ``bounds[i]`` to before ``bounds[i + 1]``.
+    """
+    data = np.frombuffer(b"\n".join([t or b"" for t in texts]), np.uint8)
+    starts, hashes, at = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    while at < len(data):  # pieces end at white space only
         end = min(at + _PIECE, len(data))
         while end < len(data) and not _SPACE[data[end]]:
             end += 1
-        found.append(_piece_hashes(data[at:end]))
+        start, words = _piece_hashes(data[at:end])
+        starts.append(start + at)
+        hashes.append(words)
         at = end
-    return np.concatenate(found)
+    begin = np.cumsum([0] + [len(t or b"") + 1 for t in texts])
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), begin)
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -73,3 +76,21 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
         out = mix(out[:-step] * np.uint64(_BASE) + mix(out[step:] + np.uint64(size)))
         size += step
     return out
+
+
+def text_windows(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of ``length`` words within one text: fingerprint, text and first word."""
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    hashes = window_hashes(words, length)
+    start = np.flatnonzero(owner[: len(hashes)] == owner[len(owner) - len(hashes) :])
+    return hashes[start], owner[start], start
+
+
+def slide(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) of every ``width`` neighbouring values."""
+    size = 1
+    while size < width and len(values):
+        step = min(size, width - size)
+        values = pick(values[:-step], values[step:])
+        size += step
+    return values

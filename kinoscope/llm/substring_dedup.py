@@ -2,7 +2,7 @@
 
 Windows that repeat at one length are the only ones extended to the next, twice as
 long, until the wanted length is reached or nothing repeats.  The first level looks
-only at the windows with the lowest fingerprint of their neighbourhood: every longer
+only at windows with the lowest fingerprint of a neighbourhood: every longer
 window holds one of them, and equal windows hold equal ones, so no repeat is lost
 while a small part of all windows is counted.
 """
@@ -10,6 +10,7 @@ while a small part of all windows is counted.
 from __future__ import annotations
 
 from hashlib import sha256
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -17,47 +18,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinoscope.llm.common import keyed, map_rows, read, saved, with_facts
-from kinoscope.llm.fingerprints import mix, window_hashes, word_edges, word_hashes
+from kinoscope.llm.fingerprints import mix, slide, text_windows, text_words, word_edges
 
 KEY = ["key", "part"]
 
 
-def _lowest(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Mark the (first) lowest of every ``width`` neighbouring values."""
-    order = mix(hashes)
-    marked = np.zeros(len(hashes), bool)
-    if len(hashes) >= width:
-        near = np.lib.stride_tricks.sliding_window_view(order, width)
-        for at in range(0, len(near), 4096):
-            marked[at + near[at : at + 4096].argmin(axis=1) + np.arange(len(near[at : at + 4096]))] = True
-    return marked
+def _lowest(hashes: np.ndarray, owner: np.ndarray, width: int) -> np.ndarray:
+    """Mark the windows that are lowest among some ``width`` neighbours of the same text."""
+    order = mix(hashes) | np.uint64(1)
+    lowest = slide(np.minimum, order, width)
+    lowest[owner[: len(lowest)] != owner[len(owner) - len(lowest) :]] = 0
+    edge = np.zeros(min(width - 1, len(order)), np.uint64)
+    return slide(np.maximum, np.concatenate([edge, lowest, edge]), width)[: len(order)] == order if len(lowest) else np.zeros(len(order), bool)
 
 
-def _holding(marked: np.ndarray, n_windows: int, reach: int) -> np.ndarray:
-    """Windows that hold a marked shorter window, which may start up to ``reach`` words later."""
-    total = np.concatenate([[0], np.cumsum(marked)])
-    start = np.arange(n_windows)
-    return total[np.minimum(start + reach + 1, len(marked))] > total[start]
+def _among(hashes: np.ndarray, owner: np.ndarray, found: list[list[int]]) -> np.ndarray:
+    """Mark the windows whose fingerprint is in the list of their own text."""
+    known = np.concatenate([np.zeros(0, np.int64), *(np.array(f, np.int64) for f in found)]).view(np.uint64)
+    of = mix(np.arange(1, len(found) + 1).astype(np.uint64))
+    return np.isin(hashes ^ of[owner], known ^ np.repeat(of, [len(f) for f in found]))
+
+
+def _holding(marked: np.ndarray, n_words: int, start: np.ndarray, reach: int) -> np.ndarray:
+    """Mark the windows in which a shorter one, at most ``reach`` words later, begins at a ``marked`` word."""
+    total = np.concatenate([[0], np.cumsum(np.bincount(marked, minlength=n_words + reach))])
+    return total[start + reach + 1] > total[start]
 
 
 def _level(length: int, size: int, before: int | None):
     """Rows of (document, fingerprint, times) for the windows of ``size`` words still in question."""
     def rows(batch: dict[str, list]) -> dict[str, list]:
-        out: dict[str, list] = {"key": [], "part": [], "hash": [], "times": []}
-        for i, text in enumerate(batch["text"]):
-            words = word_hashes(text)
-            hashes = window_hashes(words, size)
-            if before is None:
-                asked = hashes[_lowest(hashes, length - size + 1)]
-            else:
-                known = np.array(batch["found"][i], np.int64).view(np.uint64)
-                asked = hashes[_holding(np.isin(window_hashes(words, before), known), len(hashes), size - before)]
-            found, times = np.unique(asked, return_counts=True)
-            out["hash"].append(found.view(np.int64))
-            out["times"].append(times)
-            out["key"] += [batch["key"][i]] * len(found)
-            out["part"] += [batch["part"][i]] * len(found)
-        return out | {c: np.concatenate([np.zeros(0, np.int64), *out[c]]) for c in ("hash", "times")}
+        words, bounds = text_words(batch["text"])
+        hashes, owner, start = text_windows(words, bounds, size)
+        if before is None:
+            asked = _lowest(hashes, owner, length - size + 1)
+        else:
+            short, of, at = text_windows(words, bounds, before)
+            asked = _holding(at[_among(short, of, batch["found"])], len(words), start, size - before)
+        hashes, owner = hashes[asked], owner[asked]
+        order = np.lexsort((hashes, owner))
+        hashes, owner = hashes[order], owner[order]
+        first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[: len(hashes)])
+        of = owner[first].tolist()
+        return {"key": [batch["key"][i] for i in of], "part": [batch["part"][i] for i in of],
+                "hash": hashes[first].view(np.int64), "times": np.diff(np.append(first, len(hashes)))}
 
     return rows
 
@@ -65,18 +69,18 @@ def _level(length: int, size: int, before: int | None):
 def _covered(length: int):
     """Drop the words below repeated windows and digest what is left."""
     def rows(batch: dict[str, list]) -> dict[str, list]:
+        words, bounds = text_words(batch["text"])
+        hashes, owner, start = text_windows(words, bounds, length)
+        start = start[_among(hashes, owner, batch["found"])]
+        change = np.bincount(start, minlength=len(words) + 1) - np.bincount(start + length, minlength=len(words) + 1)
+        gone = np.cumsum(change) > 0
         spans, removed, digests = [], [], []
-        for text, found in zip(batch["text"], batch["found"], strict=True):
-            words = text.split()
-            hit = np.isin(window_hashes(word_hashes(text), length), np.array(found, np.int64).view(np.uint64))
-            gone = np.zeros(len(words) + 1, np.int64)
-            gone[: len(hit)] += hit
-            gone[length : length + len(hit)] -= hit
-            gone = np.cumsum(gone[:-1]) > 0
-            edge = np.flatnonzero(np.diff(gone, prepend=False, append=False))
-            spans.append([{"start": int(a), "end": int(b)} for a, b in zip(edge[::2], edge[1::2], strict=True)])
-            removed.append(int(gone.sum()))
-            digests.append(sha256(b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g])).hexdigest())
+        for i, text in enumerate(batch["text"]):
+            own = gone[bounds[i] : bounds[i + 1]]
+            edge = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist()
+            spans.append([{"start": a, "end": b} for a, b in zip(edge[::2], edge[1::2], strict=True)])
+            removed.append(int(own.sum()))
+            digests.append(sha256(b" ".join(compress(text.split(), (~own).tolist()))).hexdigest())
         return {c: batch[c] for c in KEY} | {"spans": spans, "n_removed": removed, "kept_sha256": digests}
 
     return rows
