@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from kinoscope import schemas
 from kinoscope.functions.names import join_names
-from kinoscope.functions.text import url_slug, year_prefix
+from kinoscope.functions.text import begins_json, url_slug, year_prefix
 from kinoscope.functions.titles import _col
 
 _SCRIPT_BLOCK = (
-    r"(?is)<script\b[^>]*?\btype\s*=\s*([\"']?)(?-i:application/ld\+json)\1(?=[\s>/])[^>]*>(.*?)</script\s*>"
+    r"(?is)<script\b[^>]*?[\s\"']type\s*=\s*([\"']?)(?-i:application/ld\+json)\1(?=[\s>/])[^>]*>(.*?)</script\s*>"
 )
 _COMMENT = r"(?s)/\*.*?\*/"
 _PARSE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
@@ -70,6 +70,7 @@ def first_movie_block(html: Column | str) -> Column:
 
 def _number(text: Column, kind: str) -> Column:
     """A JSON number or numeric text as ``double`` or ``long``; anything else is null."""
+    text = F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text)
     if kind == "double":
         return text.try_cast("double")
     return F.coalesce(text.try_cast("long"), text.try_cast("double").try_cast("long"))
@@ -87,10 +88,10 @@ def movie_facts(movie: Column | str, url: Column | str) -> Column:
     m = _col(movie)
     director = m["director"]
     directors = F.when(
-        F.ltrim(director).startswith("["),
+        begins_json(director, "["),
         join_names(F.from_json(director, "array<string>")),
     ).otherwise(F.lit(""))
-    rating_block = F.when(F.ltrim(m["aggregateRating"]).startswith("{"),
+    rating_block = F.when(begins_json(m["aggregateRating"], "{"),
                           F.from_json(m["aggregateRating"], schemas.JSONLD_RATING))
     return F.when(m.isNotNull(), F.struct(
         url_slug(url).alias("slug"),

@@ -16,6 +16,11 @@ def year_prefix(date_text: Column | str) -> Column:
     return F.substring(F.coalesce(_col(date_text), F.lit("")), 1, 4)
 
 
+def begins_json(text: Column, opener: str) -> Column:
+    """Whether a JSON text begins with ``opener`` after any white space that JSON allows."""
+    return text.rlike(r"^[ \t\r\n]*\%s" % opener)
+
+
 def url_slug(url: Column | str) -> Column:
     """Last path segment of a URL, ignoring any number of trailing slashes."""
     return F.substring_index(F.regexp_replace(_col(url), "/+$", ""), "/", -1)

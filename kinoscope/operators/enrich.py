@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kinoscope import schemas
 from kinoscope.functions import added_date, duration_minutes, year_prefix
 from kinoscope.functions.jsonld import first_movie_block, movie_facts, parsed_blocks
+from kinoscope.functions.text import begins_json
 
 _PARSE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
 
@@ -38,8 +39,8 @@ def search_results(search: DataFrame) -> DataFrame:
     results_text = body["results"]
     parsed = parsed.withColumn("_results", F.from_json(results_text, "array<string>"))
     has_results = (body.isNotNull() & body[schemas.CORRUPT].isNull()
-                   & F.ltrim(F.col("body")).startswith("{")
-                   & F.ltrim(results_text).startswith("[") & F.col("_results").isNotNull())
+                   & begins_json(F.col("body"), "{")
+                   & begins_json(results_text, "[") & F.col("_results").isNotNull())
     return (parsed
             .withColumn("has_results", F.coalesce(has_results, F.lit(False)))
             .withColumn("ok", F.col("has_results") & (F.col("status") < 400))

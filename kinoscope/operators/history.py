@@ -105,16 +105,17 @@ def merge_history(stored: DataFrame, run_rows: DataFrame, generation: int = 1) -
     so repeated keys never gather in one task.
     """
     old = conform_history(stored, _ORDERING).withColumn(
-        "generation", F.coalesce(F.col("generation"), F.lit(0)))
-    new = conform_history(run_rows, _ORDERING).withColumn("generation", F.lit(generation))
+        "generation", F.coalesce(F.col("generation"), F.lit(0))).withColumn("_added", F.lit(0))
+    new = conform_history(run_rows, _ORDERING).withColumn("generation", F.lit(generation)).withColumn("_added", F.lit(1))
     candidates = old.unionByName(new)
     order_key = F.struct(
+        F.col("_added"),  # a stored row wins whatever its generation says
         F.col("generation").alias("_g"),
         F.coalesce(F.col("row_no"), F.lit(0)).alias("_r"),
         F.coalesce(-F.col("duration_min"), F.lit(0)).alias("_d"),
         F.coalesce(F.col("first_listing_id"), F.lit(0)).alias("_f"),
     )
-    carried = [c for c in candidates.columns if c not in ("title", "channel")]
+    carried = [c for c in candidates.columns if c not in ("title", "channel", "_added")]
     winner = candidates.groupBy("title", "channel").agg(
         F.min(F.struct(order_key.alias("_k"), F.struct(*carried).alias("_v"))).alias("_w"))
     return winner.select("title", "channel", *[F.col(f"_w._v.{c}").alias(c) for c in carried]) \

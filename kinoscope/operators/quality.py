@@ -40,3 +40,24 @@ def unmatched_searches(queries: DataFrame, base_titles: DataFrame) -> DataFrame:
     return (searched.join(listed, "title", "left_anti").select(F.lit("search_without_listing").alias("kind"), "title")
             .unionByName(listed.join(searched, "title", "left_anti")
                          .select(F.lit("listing_without_search").alias("kind"), "title")))
+
+
+def channel_weeks(listings: DataFrame, rated: DataFrame, new: DataFrame) -> DataFrame:
+    """Per channel and week (its Monday, UTC): listings, kept films, rated films and new films.
+
+    ``listings`` are distinct and carry ``base_title`` and ``version``; ``rated`` and ``new``
+    hold the (title, channel) of the rated films and of those not in the history yet.
+    A film counts once in every week that lists it in a version that is kept.
+    """
+    monday = F.trunc(F.timestamp_seconds("timestamp"), "week").alias("week_start")
+    keyed = listings.select("channel", monday, "base_title", (F.col("version") != "skip").alias("kept"))
+    films = keyed.groupBy("channel", "week_start", "base_title").agg(F.count(F.lit(1)).alias("n"), F.max("kept").alias("kept"))
+    flags = (rated.select(F.col("title").alias("base_title"), "channel", F.lit(1).alias("rated"))
+             .join(new.select(F.col("title").alias("base_title"), "channel", F.lit(1).alias("new")), ["base_title", "channel"], "left"))
+    known = films.join(flags, ["base_title", "channel"], "left")
+
+    def counted(flag: str) -> F.Column:
+        return F.count(F.when(F.col("kept"), F.col(flag)))
+
+    return known.groupBy("channel", "week_start").agg(
+        F.sum("n").alias("listings"), counted("kept").alias("kept_films"), counted("rated").alias("rated_films"), counted("new").alias("new_films"))

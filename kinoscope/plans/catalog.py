@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinoscope.functions import added_date, added_text, base_title as base_title_of
-from kinoscope.functions import duration_minutes as minutes_of, run_stamp as stamp_of, utc_date
+from kinoscope.functions import duration_minutes as minutes_of
 from kinoscope.functions import version_class as version_of
 from kinoscope.operators import catalog
 from kinoscope.plans.inputs import AS_OF, MIN_DURATION, RunParams, listings, week_listings
@@ -107,10 +107,3 @@ def approx_titles_per_channel(spark: SparkSession, data_dir: str, rsd: float = 0
     """Approximate distinct base titles per channel (HyperLogLog++, relative error ``rsd``)."""
     b = Landed(spark, data_dir).broadcasts.select("channel", base_title_of("title").alias("bt"))
     return b.groupBy("channel").agg(F.approx_count_distinct("bt", rsd).cast("long").alias("distinct_titles"))
-
-
-def run_stamp(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
-    """The run date of ``as_of`` and its ``yyyyMMdd`` report label."""
-    one = Landed(spark, data_dir).broadcasts.limit(1).agg(F.count(F.lit(1)).alias("_n"))
-    day = utc_date(as_of)
-    return one.select(day.alias("run_date"), stamp_of(day).alias("stamp"))

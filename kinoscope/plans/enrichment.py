@@ -125,6 +125,7 @@ def write_run_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     rows = inputs.films(spark, data_dir).select(
         display_of("title", "source_title").alias("title"), "channel")
-    target = new_publication(out_dir or work_dir(spark, "run-snapshot"), "snapshot")
-    rows.coalesce(1).write.mode("errorifexists").options(**CSV_WRITE).csv(target)
+    target = new_publication(spark, out_dir or work_dir(spark, "run-snapshot"), "snapshot")
+    # only the two columns move to the one file's task; the joins before stay parallel
+    rows.repartition(1).write.mode("errorifexists").options(**CSV_WRITE).csv(target)
     return restore_empty(spark.read.options(**CSV_READ).schema("title STRING, channel STRING").csv(target))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinoscope.functions import match_key as key_of, split_names as split_of
 from kinoscope.operators import history, reports
 from kinoscope.plans import inputs
 from kinoscope.plans.inputs import AS_OF, MIN_DURATION, TZ, RunParams
-from kinoscope.session import work_dir
+from kinoscope.session import materialize, work_dir
 from kinoscope.sources import exports
 from kinoscope.sources.history import HistoryStore, scan_history as read_history
+from kinoscope.sources.storage import path_exists
 from kinoscope.sources.tables import table_path
 
 
@@ -80,40 +81,45 @@ def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.append_history(inputs.stored_history(spark, data_dir), run_rows)
 
 
-def merged_history(spark: SparkSession, data_dir: str, p: RunParams = RunParams()) -> DataFrame:
-    run_rows = history.to_history_rows(inputs.films(spark, data_dir, p))
-    return history.merge_history(inputs.stored_history(spark, data_dir), run_rows)
+def merged_history(spark: SparkSession, data_dir: str, stored: DataFrame | None = None, generation: int = 1) -> DataFrame:
+    run_rows = history.to_history_rows(inputs.films(spark, data_dir))
+    return history.merge_history(inputs.stored_history(spark, data_dir) if stored is None else stored, run_rows, generation)
 
 
 def merge_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge this run's rated films into the stored history as a new committed
-    snapshot (the stored table is never touched) and return the snapshot."""
+    """Merge this run's rated films into the history as a new committed snapshot and return it.
+
+    The history is the latest snapshot below ``out_dir``, or the landed table when there
+    is none; neither is touched."""
     store = HistoryStore(spark, out_dir or work_dir(spark, "history"))
-    number = (store.latest() or 0) + 1
-    path = store.write(merged_history(spark, data_dir), number)
+    latest = store.latest()
+    stored = None if latest is None else store.read(latest)
+    number = (latest or 0) + 1
+    path = store.write(merged_history(spark, data_dir, stored, number), number)
     return spark.read.parquet(path).select(*history.HISTORY_COLUMNS, "generation")
 
 
 def publish_archive_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole merged history, ranked by director and rating, written as the archive table."""
+    """The whole merged history, ranked by director and rating, written as the archive table.
+
+    Without a stored history there is nothing to archive yet: nothing is written and the
+    result is empty."""
     merged = merged_history(spark, data_dir)
     ranked = reports.rank_archive(merged)
     rows = reports.to_report_rows(ranked, keep=("rank",))
-    target = exports.new_publication(out_dir or work_dir(spark, "archive"), "archive")
-    rows.orderBy("rank").write.mode("errorifexists").parquet(target)
+    if not path_exists(spark, table_path(data_dir, "film_history")):
+        return rows.limit(0)
+    target = exports.new_publication(spark, out_dir or work_dir(spark, "archive"), "archive")
+    rows.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
 def publish_new_films_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the week's new films as the weekly CSV (display labels, BOM) and return
-    the rows read back from the file, with their rank."""
+    """Write the week's new films as the weekly CSV (display labels, BOM) and return its rows with their rank."""
     new = reports.rank_by_rating(inputs.new_films(spark, data_dir))
-    rows = reports.to_report_rows(new, keep=("rank",))
-    target = exports.write_report_csv(rows, out_dir or work_dir(spark, "weekly-csv"), "new")
-    back = exports.read_report_csv(spark, target)
-    # the file is one CSV in rank order, read by one task, so line order is rank order
-    line_order = Window.orderBy(F.monotonically_increasing_id())
-    return _typed_report(back.withColumn("rank", F.row_number().over(line_order)))
+    rows = materialize(reports.to_report_rows(new, keep=("rank",)))
+    exports.write_report_csv(rows, out_dir or work_dir(spark, "weekly-csv"), "new")
+    return _typed_report(rows)
 
 
 def _typed_report(rows: DataFrame) -> DataFrame:

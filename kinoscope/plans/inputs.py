@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from kinoscope.operators import catalog, enrich, history, personal
 from kinoscope.operators.common import checked_broadcast
 from kinoscope.sources import feeds
-from kinoscope.sources.tables import Landed
+from kinoscope.sources.history import scan_history
+from kinoscope.sources.tables import Landed, table_path
 
 AS_OF = 1796342400
 MIN_DURATION = catalog.MIN_DURATION_SECONDS
@@ -26,20 +27,12 @@ LISTING_COLUMNS = ["listing_id", "title", "channel", "topic", "timestamp", "dura
 
 @dataclass
 class RunParams:
-    """Parameters of one run.
-
-    ``per_source`` caps the newest listings kept per configured search (before
-    versions are dropped) and ``lookup_budget`` caps the longest chosen films that
-    are looked up (before the rating filter and the novelty check); both are off
-    by default, so a run covers the whole catalog.
-    """
+    """Parameters of one run."""
 
     as_of: int = AS_OF
     min_duration: int = MIN_DURATION
     tz: str = TZ
     user_id: int = USER_ID
-    per_source: int | None = None
-    lookup_budget: int | None = None
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,18 +54,8 @@ def chosen(spark: SparkSession, data_dir: str, p: RunParams = RunParams(),
     """
     week = week_listings(spark, data_dir, p)
     if matched_only:
-        sources = Landed(spark, data_dir).search_sources
-        if p.per_source:
-            # ranks count each listing once, so re-delivered copies go first
-            matched = catalog.newest_per_source(
-                catalog.match_sources(catalog.distinct_listings(week), sources), p.per_source).drop("rank")
-        else:
-            matched = catalog.match_sources(week, sources)
-        week = matched.drop("source_rank")
-    best = catalog.best_version(catalog.with_version(week))
-    if p.lookup_budget:
-        best = catalog.longest_films(best, p.lookup_budget).drop("rank")
-    return best
+        week = catalog.match_sources(week, Landed(spark, data_dir).search_sources).drop("source_rank")
+    return catalog.best_version(catalog.with_version(week))
 
 
 def hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +84,8 @@ def films(spark: SparkSession, data_dir: str, p: RunParams = RunParams(),
 
 
 def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Landed(spark, data_dir).film_history
+    """The landed film history; a first run has none, which is an empty one."""
+    return scan_history(spark, table_path(data_dir, "film_history"))
 
 
 def walked_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -802,9 +802,9 @@ SELECT title, channel, directors, year, rating, user_rating, votes, duration_min
 """
 
 
-def _weekly_report(user_id: int = USER_ID) -> str:
+def _weekly_report(user_id: int = USER_ID, matched: bool = False) -> str:
     return f"""
-WITH {_films_ctes(matched=True)}, {_FEEDS}, {_RATING_LOOKUP}, {_WISH_MATCHES}, {_DERIVED},
+WITH {_films_ctes(matched=matched)}, {_FEEDS}, {_RATING_LOOKUP}, {_WISH_MATCHES}, {_DERIVED},
 user_ok AS (SELECT NOT EXISTS (SELECT 1 FROM bad_feeds WHERE user_id = {user_id}) AS ok),
 week_films AS (
   SELECT f.*, CASE WHEN (SELECT ok FROM user_ok) THEN s.user_rating END AS user_rating
@@ -988,13 +988,8 @@ WHERE p.status >= 400 OR p.html IS NULL OR p.html = '' OR p.page_id <> l.latest_
 """
 
 
-RUN_STAMP = f"""
-SELECT CAST(to_timestamp({AS_OF}) AT TIME ZONE 'UTC' AS DATE) AS run_date,
-       strftime(CAST(to_timestamp({AS_OF}) AT TIME ZONE 'UTC' AS DATE), '%Y%m%d') AS stamp
-"""
-
-
 WEEKLY_REPORT = _weekly_report()
+WEEKLY_RUN = _weekly_report(matched=True)
 
 
 def oracle_queries() -> dict[str, str]:
@@ -1066,7 +1061,7 @@ def oracle_queries() -> dict[str, str]:
         "favourite_films_per_user": FAVOURITE_FILMS_PER_USER,
         "merge_history": MERGE_HISTORY,
         "publish_weekly_report": WEEKLY_REPORT,
-        "weekly_run": WEEKLY_REPORT,
+        "weekly_run": WEEKLY_RUN,
         "personalise_films": PERSONALISE_FILMS,
         "run_summary": RUN_SUMMARY,
         "ingest_catalog_responses": INGEST_CATALOG_RESPONSES,
@@ -1077,5 +1072,4 @@ def oracle_queries() -> dict[str, str]:
         "scan_favourites": SCAN_FAVOURITES,
         "parse_jsonld": PARSE_JSONLD,
         "unparsed_film_pages": UNPARSED_FILM_PAGES,
-        "run_stamp": RUN_STAMP,
     }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinoscope.operators import history, personal, reports
 from kinoscope.operators.ranking import with_position
+from kinoscope.operators.common import checked_broadcast
 from kinoscope.plans import inputs
 from kinoscope.plans.inputs import USER_ID
 from kinoscope.session import materialize, work_dir
@@ -144,7 +145,7 @@ def favourite_films_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     derived = inputs.derived_favourites(spark, data_dir).select("user_id", "name")
     derived_films = personal.films_by_names(films, derived, name_keys=("user_id",))
     derived_only = derived_films.join(hand_films, ["title", "channel"], "left_anti")
-    everyone = inputs.feed_users(spark, data_dir).crossJoin(hand_films)
+    everyone = inputs.feed_users(spark, data_dir).crossJoin(checked_broadcast(hand_films.select("title", "channel")))
     return everyone.select("user_id", "title", "channel").unionByName(derived_only.select("user_id", "title", "channel"))
 
 

@@ -47,7 +47,6 @@ class WeekPlan:
     new: DataFrame
     by_favourites: DataFrame
     watchlist_new: DataFrame
-    watchlist_all: DataFrame
     derived: DataFrame
     merged: DataFrame
     user_ok: bool
@@ -55,8 +54,9 @@ class WeekPlan:
 
 
 def plan_week(spark: SparkSession, data_dir: str, p: RunParams, stored: DataFrame,
-              checkpoint: bool = False) -> WeekPlan:
-    films = inputs.films(spark, data_dir, p, matched_only=True)
+              checkpoint: bool = False, matched_only: bool = True, generation: int = 1) -> WeekPlan:
+    """Plan one run over all listings, or (``matched_only``) those that a configured search accepts."""
+    films = inputs.films(spark, data_dir, p, matched_only)
     # The run personalises one user: read only that user's feed pages (the filter
     # reaches the scan) and walk them once for every use below.
     user_pages = Landed(spark, data_dir).feed_pages.filter(F.col("user_id") == p.user_id)
@@ -85,8 +85,8 @@ def plan_week(spark: SparkSession, data_dir: str, p: RunParams, stored: DataFram
         watch_all = spark.createDataFrame([], "user_id BIGINT, title STRING, channel STRING")
     watchlist_new = new.join(watch_all.select("title", "channel"), ["title", "channel"], "left_semi")
     run_rows = history.to_history_rows(films, user_rating="user_rating")
-    merged = history.merge_history(stored, run_rows)
-    return WeekPlan(films, new, by_favourites, watchlist_new, watch_all, derived, merged, user_ok, p)
+    merged = history.merge_history(stored, run_rows, generation)
+    return WeekPlan(films, new, by_favourites, watchlist_new, derived, merged, user_ok, p)
 
 
 def _stored(spark: SparkSession, data_dir: str, store: HistoryStore) -> tuple[DataFrame, int]:
@@ -108,13 +108,13 @@ def publish_weekly_report(spark: SparkSession, data_dir: str, as_of: int = AS_OF
     """Write the three ranked sections, partitioned by run date and section, into a
     folder named by the run stamp; return the table as written."""
     p = RunParams(as_of=as_of, user_id=user_id, tz=tz)
-    plan = plan_week(spark, data_dir, p, inputs.stored_history(spark, data_dir), checkpoint=True)
+    plan = plan_week(spark, data_dir, p, inputs.stored_history(spark, data_dir), checkpoint=True, matched_only=False)
     return _write_report(spark, weekly_report_frame(plan), out_dir or work_dir(spark, "weekly-report"), as_of)
 
 
 def _write_report(spark: SparkSession, report: DataFrame, out: str, as_of: int) -> DataFrame:
     stamp = spark.range(1).select(run_stamp(utc_date(as_of))).first()[0]
-    target = exports.new_publication(f"{out}/report", stamp)
+    target = exports.new_publication(spark, f"{out}/report", stamp)
     report.write.mode("errorifexists").partitionBy("run_date", "section").parquet(target)
     # read back with the explicit schema: an empty report has no files to infer it from
     back = spark.read.schema(report.schema).parquet(target)
@@ -123,20 +123,17 @@ def _write_report(spark: SparkSession, report: DataFrame, out: str, as_of: int)
 
 
 def weekly_run(spark: SparkSession, data_dir: str, as_of: int = AS_OF, user_id: int = USER_ID,
-               tz: str = TZ, out_dir: str | None = None, per_source: int | None = None,
-               lookup_budget: int | None = None) -> DataFrame:
+               tz: str = TZ, out_dir: str | None = None) -> DataFrame:
     """Run one week end to end and return the weekly report as published.
 
     ``out_dir`` holds the history snapshots and all publications; rerunning with
     the same folder continues from its latest committed history snapshot.
-    ``per_source`` and ``lookup_budget`` are the optional caps of
-    :class:`~kinoscope.plans.inputs.RunParams` (off by default).
     """
     out = out_dir or work_dir(spark, "weekly-run")
-    p = RunParams(as_of=as_of, user_id=user_id, tz=tz, per_source=per_source, lookup_budget=lookup_budget)
+    p = RunParams(as_of=as_of, user_id=user_id, tz=tz)
     store = HistoryStore(spark, f"{out}/history")
     stored, number = _stored(spark, data_dir, store)
-    plan = plan_week(spark, data_dir, p, stored, checkpoint=True)
+    plan = plan_week(spark, data_dir, p, stored, checkpoint=True, generation=number + 1)
     stamp = spark.range(1).select(run_stamp(utc_date(as_of))).first()[0]
 
     # Everything that depends on novelty is published before the history moves on.
@@ -144,14 +141,14 @@ def weekly_run(spark: SparkSession, data_dir: str, as_of: int = AS_OF, user_id:
     # the "new" section is already ranked by rating, then film order: the weekly CSV rows
     exports.write_report_csv(report.filter(F.col("section") == "new"), f"{out}/weekly_csv", stamp)
     snapshot_rows = plan.films.select(display_title("title", "source_title").alias("title"), "channel")
-    snapshot_rows.write.mode("errorifexists").parquet(exports.new_publication(f"{out}/run_snapshot", stamp))
+    snapshot_rows.write.mode("errorifexists").parquet(exports.new_publication(spark, f"{out}/run_snapshot", stamp))
     if plan.user_ok:
         exports.write_name_lists(plan.derived, f"{out}/favourites", stamp)
 
     merged_path = store.write(plan.merged, number + 1)
     merged = spark.read.parquet(merged_path)
     archive = reports.to_report_rows(reports.rank_archive(merged), keep=("rank",))
-    archive.write.mode("errorifexists").parquet(exports.new_publication(f"{out}/archive", stamp))
+    archive.write.mode("errorifexists").parquet(exports.new_publication(spark, f"{out}/archive", stamp))
     return report
 
 

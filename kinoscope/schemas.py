@@ -45,8 +45,6 @@ CORRUPT = "_corrupt"
 
 # Catalog search envelope: {"err": ..., "result": {"results": [...], "queryInfo": {...}}}.
 # ``err`` and ``result`` stay text so any JSON value parses; they are parsed again below.
-CATALOG_ENVELOPE = f"err STRING, result STRING, {CORRUPT} STRING"
-CATALOG_RESULT = "results STRING"
 CATALOG_ITEM = (
     "title STRING, channel STRING, topic STRING, `timestamp` STRING, duration STRING, url_website STRING"
 )
@@ -64,7 +62,6 @@ JSONLD_RATING = "ratingValue STRING, ratingCount STRING"
 
 # A page of a user feed: {"wishes"|"ratings": [...], "meta": {"next_cursor", "per_page"}}.
 FEED_BODY = f"wishes STRING, ratings STRING, meta STRING, {CORRUPT} STRING"
-FEED_META = "next_cursor STRING"
 FEED_ENTRY = (
     "id: STRING, overall: STRING, film: STRUCT<id: STRING, title: STRING, original_title: STRING, "
     "year: STRING, directors: ARRAY<STRING>>"

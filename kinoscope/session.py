@@ -10,6 +10,7 @@ tests) does :func:`work_dir` pick a fresh local folder and record it.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -45,9 +46,11 @@ def build_session(master: str = "local[*]", app_name: str = "kinoscope",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only when unset."""
+    """Return the session's checkpoint folder; a local session without one gets a fresh folder."""
     current = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not current:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to storage that all executors share")
         current = tempfile.mkdtemp(prefix="kinoscope-ckpt-")
         spark.conf.set(CHECKPOINT_DIR_KEY, current)
     if spark.sparkContext.getCheckpointDir() is None:

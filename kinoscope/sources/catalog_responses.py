@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinoscope import schemas
+from kinoscope.functions.text import begins_json
+from kinoscope.session import materialize
 
 _ITEMS = f"array<struct<{schemas.CATALOG_ITEM.replace(' STRING', ': STRING')}>>"
 
@@ -30,7 +32,7 @@ def _envelope(body: Column) -> Column:
 
 
 def _is_object(body: Column, parsed: Column) -> Column:
-    return parsed.isNotNull() & F.ltrim(body).startswith("{")
+    return parsed.isNotNull() & begins_json(body, "{")
 
 
 def _err_is_set(err: Column) -> Column:
@@ -63,7 +65,11 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 def failed_responses(responses: DataFrame) -> DataFrame:
     """Responses that failed: ``http_error``, ``bad_body`` or ``api_error``, first that applies."""
-    return (classify_responses(responses).filter(F.col("reason").isNotNull())
+    return _failed(classify_responses(responses))
+
+
+def _failed(classified: DataFrame) -> DataFrame:
+    return (classified.filter(F.col("reason").isNotNull())
             .select("response_id", "source_rank", "status", "reason", "err"))
 
 
@@ -74,7 +80,11 @@ def scan_listings(responses: DataFrame) -> DataFrame:
     landed; numbers that are absent or not numeric become null.  A missing
     ``result`` or ``results`` level gives no rows.
     """
-    ok = classify_responses(responses).filter(F.col("reason").isNull())
+    return _listings(classify_responses(responses))
+
+
+def _listings(classified: DataFrame) -> DataFrame:
+    ok = classified.filter(F.col("reason").isNull())
     items = F.try_variant_get(F.col("_env"), "$.result.results", _ITEMS)
     exploded = ok.select("response_id", "source_rank", "fetched_at", "page_offset",
                          F.posexplode(items).alias("pos", "item"))
@@ -108,10 +118,13 @@ def ingest_catalog_responses(responses: DataFrame, listings_path: str | None = N
     responses with their reason to ``quarantine_path`` when given.  In strict
     mode any failed response fails the job before anything is written.
     """
-    failed = failed_responses(responses)
+    classified = classify_responses(responses).drop("body")
+    if quarantine_path or listings_path or strict:
+        classified = materialize(classified)  # both tables come from one parse
+    failed = _failed(classified)
     if strict:
         strict_check(failed)
-    listings = scan_listings(responses).drop("fetched_at")
+    listings = _listings(classified).drop("fetched_at")
     if quarantine_path:
         failed.write.mode(mode).parquet(quarantine_path)
     if listings_path:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from kinoscope import schemas
 from kinoscope.functions import join_names
+from kinoscope.functions.text import begins_json
+from kinoscope.session import materialize
 
 MAX_PAGES = 50
 _PARSE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
@@ -48,16 +50,16 @@ def walk_feeds(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     latest = _latest_copies(pages, max_pages).withColumn(
         "_body", F.from_json("body", schemas.FEED_BODY, _PARSE))
     body = F.col("_body")
-    is_object = body.isNotNull() & body[schemas.CORRUPT].isNull() & F.ltrim(F.col("body")).startswith("{")
+    is_object = body.isNotNull() & body[schemas.CORRUPT].isNull() & begins_json(F.col("body"), "{")
     failed = (F.col("status") >= 400) | ~F.coalesce(is_object, F.lit(False))
     entries_text = F.when(F.col("feed") == "wishes", body["wishes"]).otherwise(body["ratings"])
-    entries = F.when(F.ltrim(entries_text).startswith("["), F.from_json(entries_text, _ENTRIES))
+    entries = F.when(begins_json(entries_text, "["), F.from_json(entries_text, _ENTRIES))
     cursor = F.get_json_object(body["meta"], "$.next_cursor")
     parsed = latest.select(
         "user_id", "feed", "page_no", "page_id",
         failed.alias("failed"),
         entries.alias("entries"),
-        F.when(F.ltrim(body["meta"]).startswith("{"), cursor).alias("cursor"),
+        F.when(begins_json(body["meta"], "{"), cursor).alias("cursor"),
     )
     feed = Window.partitionBy("user_id", "feed").orderBy("page_no")
     before = feed.rowsBetween(Window.unboundedPreceding, -1)
@@ -121,6 +123,8 @@ def ingest_feed_pages(pages: DataFrame, max_pages: int = MAX_PAGES,
     feeds (``user_id, feed``).
     """
     walked = walk_feeds(pages, max_pages)
+    if watchlist_path or ratings_path or failed_path:
+        walked = materialize(walked)  # several tables come from one walk
     entries = feed_entries(walked)
     if watchlist_path:
         entries.filter(F.col("feed") == "wishes").write.mode("errorifexists").parquet(watchlist_path)

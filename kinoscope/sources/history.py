@@ -1,4 +1,4 @@
-"""The stored film history: typed reads, CSV import/export and committed snapshots.
+"""The stored film history: typed reads, CSV import and committed snapshots.
 
 A run must find new films against the history *before* the merge replaces it,
 and a lazy plan that reads and overwrites the same folder would see its own
@@ -85,13 +85,6 @@ def _csv_typed(c, name: str):
     return c
 
 
-def write_history_csv(history: DataFrame, path: str) -> None:
-    """Export the history (ordered by ``row_no`` when present) as one CSV file."""
-    ordered = history.orderBy("row_no") if "row_no" in history.columns else history
-    out = ordered.select(*[F.col(dst).alias(src) for src, dst in zip(HISTORY_CSV_HEADER, _HISTORY_NAMES)])
-    out.coalesce(1).write.mode("overwrite").options(**CSV_WRITE).csv(path)
-
-
 class HistoryStore:
     """Numbered, committed history snapshots below one folder.
 
@@ -123,7 +116,9 @@ class HistoryStore:
         return self._committed().get(number)
 
     def read(self, number: int | None = None) -> DataFrame:
-        """Snapshot ``number`` (default: the latest committed); empty when none exists."""
+        """Snapshot ``number``, which must exist, or else the latest committed; empty when there is none."""
+        if number is not None and self.path(number) is None:
+            raise FileNotFoundError(f"history snapshot {number} is not committed below {self.root}")
         number = self.latest() if number is None else number
         path = None if number is None else self.path(number)
         if path is None:

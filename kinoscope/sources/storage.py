@@ -26,9 +26,7 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """Whole content of one small text file as UTF-8, or None when it is missing."""
-    if not path_exists(spark, path):
-        return None
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0][0] if rows else ""
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below ``path``."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.getContentSummary(p).getLength()

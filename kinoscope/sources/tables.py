@@ -5,29 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kinoscope import schemas
+from kinoscope.sources.storage import path_bytes
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
+SPREAD_BYTES = 256 << 20  # largest table that is worth a shuffle before any work is done
+
+
+def spread(df: DataFrame, size: int) -> DataFrame:
+    """Spread the scan of a small table that yields fewer tasks than the cluster has cores.
 
     A landed table written as one file with one row group is read by a single
     task, which would also run every regex and JSON parse on it.  Such a scan is
     round-robin repartitioned to the default parallelism right after the read;
-    a scan of many files (the normal case at scale) is left as it is.
+    larger tables, whose whole rows would have to move, are left as they are.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if size <= SPREAD_BYTES and df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table (``broadcasts``, ``film_pages``, ...) with its schema."""
-    return spread(spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name)))
+    path = table_path(data_dir, name)
+    return spread(spark.read.schema(schemas.TABLES[name]).parquet(path), path_bytes(spark, path))
 
 
 class Landed:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from kinoscope.operators import history
 from kinoscope.session import work_dir
 from kinoscope.sources.history import HistoryStore
@@ -83,3 +85,23 @@ def test_weekly_csv_round_trip(spark):
     assert back[0]["description"] == "Zeile 1\nZeile 2"
     assert back[1]["directors"] == "Lee, Ann"
     assert back[0]["directors"] is None and back[1]["description"] == ""
+
+
+def test_newest_publication_is_current(spark):
+    root = work_dir(spark, "lists")
+    for name in "ABCDEF":
+        exports.write_name_lists(spark.createDataFrame([(1, name)], "user_id bigint, name string"), root, "same")
+        assert rows(exports.read_name_lists(spark, exports.current_publication(spark, root)), "name") == [(name,)]
+
+
+def test_stored_row_wins_over_a_longer_listing_of_a_later_week(spark):
+    first = history.merge_history(_stored(spark, []), history.to_history_rows(_films(spark, [("A", "A", "Z", 3.0, 9)])), 1)
+    longer = _films(spark, [("A", "A", "Z", 4.0, 1)]).selectExpr("* except (duration_min)", "bigint(200) duration_min")
+    for generation in (1, 2):
+        again = history.merge_history(first, history.to_history_rows(longer), generation)
+        assert rows(again, "rating", "duration_min") == [(3.0, 90)]
+
+
+def test_missing_snapshot_is_an_error(spark):
+    with pytest.raises(FileNotFoundError):
+        HistoryStore(spark, work_dir(spark, "empty")).read(3)

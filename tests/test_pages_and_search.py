@@ -94,3 +94,16 @@ def test_description_falls_back_to_the_overview_only_where_a_page_was_parsed(spa
     meta = spark.createDataFrame([(1, "", 3.0), (2, "", 2.0)], "film_id bigint, description string, rating double")
     out = enrich.attach_page_metadata(resolved, meta)
     assert rows(out, "base_title", "found", "description") == [("A", True, "ov"), ("B", True, ""), ("C", False, None)]
+
+
+def test_odd_numbers_attributes_and_white_space(spark):
+    from pyspark.sql import functions as F
+
+    from kinoscope.functions.jsonld import first_movie_block, movie_facts
+
+    def page(kind, rating):
+        return f'<script {kind}="application/ld+json">\n{{"@type": "Movie", "name": "A", "aggregateRating": {{"ratingValue": "{rating}"}}}}</script>'
+
+    df = spark.createDataFrame([(i, page(*p)) for i, p in enumerate([("type", "3.5"), ("type", "NaN"), ("type", "3.5d"), ("data-type", "3.5")])], "i int, html string")
+    got = df.select("i", first_movie_block("html").alias("m")).select("i", movie_facts("m", F.lit("u")).alias("f")).select("i", "f.title", "f.rating")
+    assert sorted(map(tuple, got.collect())) == [(0, "A", 3.5), (1, "A", None), (2, "A", None), (3, None, None)]

@@ -56,3 +56,15 @@ def test_unmatched_searches_equals_brute_force(spark, small_dir):
     want = {("search_without_listing", q) for q in queries - listed} | \
            {("listing_without_search", t) for t in listed - queries}
     assert set(rows(quality_jobs.unmatched_searches(spark, small_dir))) == want
+
+
+def test_channel_weeks_counts_films_in_each_week(spark):
+    # Sunday 2026-01-04 and Monday 2026-01-05 lie in different weeks.
+    sunday, monday = 1767484800, 1767571200
+    listings = spark.createDataFrame(
+        [("K", sunday, "A", "deutsch"), ("K", monday, "A", "original"), ("K", monday, "A", "deutsch"), ("K", monday, "B", "skip"), ("k", monday, "C", "deutsch")],
+        "channel string, timestamp bigint, base_title string, version string")
+    rated = spark.createDataFrame([("A", "K"), ("B", "K")], "title string, channel string")
+    got = quality.channel_weeks(listings, rated, rated.where("title = 'A'"))
+    assert [(r[0], str(r[1]), *r[2:]) for r in got.orderBy("channel", "week_start").collect()] == [
+        ("K", "2025-12-29", 1, 1, 1, 1), ("K", "2026-01-05", 3, 1, 1, 1), ("k", "2026-01-05", 1, 1, 0, 0)]

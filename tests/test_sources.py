@@ -64,3 +64,10 @@ def test_approximate_counts_are_within_six_percent(spark, small_dir):
     keys = h.select(match_key("title"), match_key("channel")).distinct().count()
     est = history_jobs.approx_known_key_count(spark, small_dir).first()[0]
     assert abs(est - keys) <= 0.06 * keys
+
+
+def test_bodies_may_begin_with_a_line_break(spark):
+    body = '\n\t{"result": {"results": [{"title": "A"}]}}'
+    responses = spark.createDataFrame([(1, 1, None, 0, 200, body)], "response_id bigint, source_rank int, fetched_at timestamp, page_offset int, status int, body string")
+    assert cr.failed_responses(responses).count() == 0
+    assert [r["title"] for r in cr.scan_listings(responses).collect()] == ["A"]

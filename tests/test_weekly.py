@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from kinoscope.operators import history
+from kinoscope.plans import history as jobs
 from kinoscope.plans import inputs, weekly
 from kinoscope.session import work_dir
 from kinoscope.sources.exports import current_publication
@@ -36,13 +39,36 @@ def test_rerun_finds_nothing_new_and_keeps_stored_rows(spark, tiny_dir):
     assert rows(store.read(2), *cols) == rows(store.read(1), *cols)
 
 
-def test_run_caps_choose_from_the_capped_lists(spark, tiny_dir):
-    from kinoscope.plans import catalog as catalog_jobs
-    from kinoscope.plans.inputs import RunParams
+def test_report_covers_all_new_films(spark, tiny_dir):
+    report = weekly.publish_weekly_report(spark, tiny_dir)
+    assert rows(report.where("section = 'new'"), "channel", "rating") == [
+        (c, None if r is None else float(f"{r:.2f}")) for c, r in rows(inputs.new_films(spark, tiny_dir), "channel", "rating")]
+
+
+def test_two_different_weeks_keep_every_stored_row(spark, tiny_dir):
+    out = work_dir(spark, "two-weeks")
+    weekly.weekly_run(spark, tiny_dir, as_of=inputs.AS_OF - 60 * 86400, out_dir=out)
+    weekly.weekly_run(spark, tiny_dir, out_dir=out)
+    store = HistoryStore(spark, f"{out}/history")
+    before, after = (set(rows(store.read(n), *history.HISTORY_COLUMNS)) for n in (1, 2))
+    assert before < after
+
+
+def test_first_run_without_a_history(spark, tiny_dir, tmp_path):
+    for table in Path(tiny_dir).iterdir():
+        if table.name != "film_history.parquet":
+            (tmp_path / table.name).symlink_to(table)
+    folder = str(tmp_path)
+    films = inputs.films(spark, folder).count()
+    assert jobs.new_films(spark, folder).count() == films
+    assert jobs.merge_history(spark, folder).count() == films
+    assert jobs.publish_archive_report(spark, folder).count() == 0
+    assert weekly.weekly_run(spark, folder).count() > 0
+
 
-    capped = inputs.chosen(spark, tiny_dir, RunParams(per_source=20), matched_only=True)
-    allowed = {r[0] for r in catalog_jobs.union_sources(spark, tiny_dir, n=20).select("listing_id").collect()}
-    chosen_ids = {r[0] for r in capped.select("listing_id").collect()}
-    assert chosen_ids and chosen_ids <= allowed
-    budget = inputs.chosen(spark, tiny_dir, RunParams(per_source=20, lookup_budget=7), matched_only=True)
-    assert budget.count() == min(7, capped.count())
+def test_a_user_whose_feed_failed_gets_no_watchlist(spark, tiny_dir):
+    failed = inputs.failed_feed_users(spark, tiny_dir).first()
+    assert failed is not None
+    plan = weekly.plan_week(spark, tiny_dir, inputs.RunParams(user_id=failed[0]), inputs.stored_history(spark, tiny_dir))
+    assert not plan.user_ok and plan.watchlist_new.count() == 0 and plan.derived.count() == 0
+    assert plan.films.where("user_rating is not null").count() == 0
