@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kinoscope.llm import (chat, decontamination, jaccard_join, language_id, mixing, quality, substring_dedup, token_counts,
+from kinoscope.llm import (chat, common, decontamination, jaccard_join, language_id, mixing, quality, substring_dedup, token_counts,
                            toxicity, wrappers)
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string, hash long"
@@ -151,6 +151,13 @@ def test_main_text_without_chrome_and_template(spark):
     assert (got[21], got[22], got[23]) == ("", "plain text", "")
 
 
+def test_copies_of_a_page_count_once_however_the_table_is_cut(spark, monkeypatch):
+    monkeypatch.setattr(common, "SLICE_BYTES", 1)  # every row is worked on alone
+    rows = [(i, "http://a.example/x", f"<article><h1>Same</h1><p>The same article{'' if i < 15 else i}</article>") for i in range(17)] + [(0, "http://a.example/x", "<article><p>Repeated row</article>")] * 12
+    got = wrappers.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string"), least=4).collect()
+    assert sorted(r.text for r in got) == ["Repeated row"] * 12 + sorted(f"Same\n\nThe same article{'' if i < 15 else i}" for i in range(17))
+
+
 def test_lexicon_folds_look_alikes_and_spares_phrases(spark):
     lexicon = toxicity.Lexicon({" idiot ": 3.0}, ("idiot proof",), (-2.0, 1.0, 0.5))
     assert lexicon.score("you 1dіot") > 0.5 > lexicon.score("an idiot proof lock") == lexicon.score(None)
