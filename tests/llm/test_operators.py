@@ -158,6 +158,17 @@ def test_copies_of_a_page_count_once_however_the_table_is_cut(spark, monkeypatch
     assert sorted(r.text for r in got) == ["Repeated row"] * 12 + sorted(f"Same\n\nThe same article{'' if i < 15 else i}" for i in range(17))
 
 
+def test_each_layout_of_a_host_has_its_own_template(spark):
+    def page(i):
+        if i % 3 == 0:
+            return "" if i % 2 else "<p>Not found"
+        body = f"<h1>Head {i}</h1><p>Text {i}</p>"
+        return f"<div class=old>{body}<p>Old site</p></div>" if i % 3 == 1 else f"<main><section>{body}</section><section><p>New site</p></section></main>"
+    rows = [(i, "http://a.example/x", page(i)) for i in range(36)]
+    got = {r.id: r.text for r in wrappers.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Head {i}\n\nText {i}" if i % 3 else "" if i % 2 else "Not found" for i in range(36)}
+
+
 def test_lexicon_folds_look_alikes_and_spares_phrases(spark):
     lexicon = toxicity.Lexicon({" idiot ": 3.0}, ("idiot proof",), (-2.0, 1.0, 0.5))
     assert lexicon.score("you 1dіot") > 0.5 > lexicon.score("an idiot proof lock") == lexicon.score(None)
