@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoscope.llm.common import map_rows, read, row_key, saved, with_facts
+from kinoscope.llm.common import lookup, map_rows, read, row_key, saved, with_facts
 
 BUCKETS = 4096  # hashed trigrams: the text model has this many numbers for each language
 
@@ -31,30 +31,25 @@ def _trigrams(text: bytes | None) -> np.ndarray:
     return np.bincount((code * np.uint32(2654435761)) >> np.uint32(20), minlength=BUCKETS)
 
 
-def text_model(docs: DataFrame, text: Column, label: Column, sample: int = 20_000, least: float = 0.005) -> dict[str, np.ndarray]:
-    """Log probabilities of trigrams for each label that marks at least ``least`` of the sample.
+def text_model(docs: DataFrame, text: Column, label: Column, sample: int = 5_000, least: int = 5) -> dict[str, np.ndarray]:
+    """Log probabilities of trigrams for each label that marks at least ``least`` rows.
 
-    The model is fitted on about ``sample`` labelled rows, chosen by a hash of the text.
+    Each label has a sample of its own, about ``sample`` rows chosen by a hash of the text,
+    so that rare languages are known however large the others are.
     """
-    labelled = docs.where(label.isNotNull() & (label != "") & text.isNotNull())
-    total = labelled.count()
-    chosen = labelled.where(F.pmod(F.xxhash64(text), F.lit(max(total, 1))) < sample)
+    labelled = docs.where(label.isNotNull() & (label != "") & text.isNotNull()).select(label.alias("label"), text.cast("binary").alias("text"))
+    known = lookup(labelled.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") >= least))
+    chosen = labelled.join(known, "label").where(F.pmod(F.xxhash64("text"), F.col("n")) < sample).select("label", "text")
 
     def count(batch: dict[str, list]) -> dict[str, list]:
         sums: dict[str, np.ndarray] = {}
-        rows: dict[str, int] = {}
         for name, data in zip(batch["label"], batch["text"], strict=True):
             sums[name] = sums.get(name, 0) + _trigrams(data)
-            rows[name] = rows.get(name, 0) + 1
-        return {"label": list(sums), "rows": list(rows.values()), "counts": [x.tolist() for x in sums.values()]}
-
-    parts = map_rows(chosen.select(label.alias("label"), text.cast("binary").alias("text")), count, "label string, rows long, counts array<long>")
-    rows = {r[0]: r[1] for r in parts.groupBy("label").agg(F.sum("rows")).orderBy(F.desc("sum(rows)"), "label").limit(256).collect()}
-    known = [name for name, n in rows.items() if n >= least * sum(rows.values())]
-    counts = {name: np.ones(BUCKETS) for name in sorted(known)}
-    for name, bucket, n in (parts.where(F.col("label").isin(known)).select("label", F.posexplode("counts"))
-                            .groupBy("label", "pos").agg(F.sum("col")).collect()):
-        counts[name][bucket] += n
+        return {"label": list(sums), "counts": [x.tolist() for x in sums.values()]}
+
+    parts = map_rows(chosen, count, "label string, counts array<long>").select("label", F.posexplode("counts").alias("pos", "n"))
+    sums = parts.groupBy("label", "pos").agg(F.sum("n").alias("n")).groupBy("label").agg(F.sort_array(F.collect_list(F.struct("pos", "n"))).alias("counts"))
+    counts = {name: np.array(c) + 1.0 for name, c in sums.select("label", "counts.n").orderBy("label").collect()}
     return {name: np.log(c / c.sum()) for name, c in counts.items()}
 
 

@@ -123,6 +123,14 @@ def test_language_follows_all_evidence(spark):
     assert kept == {i: "en" if i % 2 else "de" for i in range(60)} | {60: "en"}
 
 
+def test_rare_languages_have_a_model(spark):
+    # Made-up sentences: a language of 6 rows among 3000.
+    common = ["the cat and the dog with this other thing", "der hund und die katze mit einer anderen sache"]
+    rows = [(i, f"{common[i % 2]} " * 3, ("en", "de")[i % 2], "a") for i in range(3000)] + [(i, "kissa ja koira sekä jokin muu asia " * 3, "fi", "a") for i in range(3000, 3006)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in language_id.known_language(docs).where("lang = 'fi'").collect()} == set(range(3000, 3006))
+
+
 def test_statistics_equal_brute_force_and_junk_is_rejected(spark, docs):
     for r in quality.judged_texts(docs).collect():
         text = next(d.text for d in docs.collect() if d.doc_id == r.id) if r.id is not None else None
