@@ -76,6 +76,16 @@ def test_similar_texts_equal_brute_force(docs):
     assert all(len(ids) == 1 for text, ids in groups.items() if split(text))
 
 
+def test_pairs_at_the_limit_are_found_at_every_depth(spark):
+    rng = random.Random(2)
+    rows = []
+    for i in range(1000):  # 196 n-grams of the shorter text lie in the 245 of the longer one
+        words = [f"w{rng.randrange(10_000)}" for _ in range(249)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:200]))]
+    found = jaccard_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), small=1)
+    assert found.where("n_links <> 1").count() == 0
+
+
 def test_contained_items_equal_brute_force(spark, docs, texts):
     items = [("a", " ".join(split(texts[34])[15:45])), ("b", texts[35]), ("c", "A"), ("d", None), ("e", "..."), (None, texts[0]), ("a2", texts[1].upper())]
     low = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
