@@ -32,7 +32,8 @@ VERSION_LABELS = [
 GENRE_WORDS = ["Spielfilm", "Fernsehfilm", "Drama", "Krimi", "Komödie", "Dokumentarfilm"]
 
 _LABEL_AT_END = r"(?iuU)" + _WS + r"*\((?:" + "|".join(VERSION_LABELS) + r")\)" + _WS + r"*$"
-_GENRE_TAIL = r"(?iuU)" + _WS + r"*[-–]" + _WS + r"*(?:" + "|".join(GENRE_WORDS) + r")\b.*$"
+_GENRE_TAIL = r"(?isuU)" + _WS + r"*[-–]" + _WS + r"*(?:" + "|".join(GENRE_WORDS) + r")\b.*$"
+_LABELS_AT_END = r"(?iuU)(?:" + _WS + r"*\((?:" + "|".join(VERSION_LABELS) + r")\))+" + _WS + r"*$"
 _OUTER_WS = r"(?U)^" + _WS + r"+|" + _WS + r"+$"
 
 # Version classes: the subtitled original is preferred, the plain German
@@ -58,6 +59,16 @@ def base_title(title: Column | str) -> Column:
     return strip_white_space(without_tail)
 
 
+def bare_title(title: Column | str) -> Column:
+    """``base_title`` applied until nothing changes: no genre tail and no version label at the end is left."""
+    return strip_white_space(F.regexp_replace(F.regexp_replace(_col(title), _GENRE_TAIL, ""), _LABELS_AT_END, ""))
+
+
+def genre_tail(title: Column | str) -> Column:
+    """What ``base_title`` cuts off from a hyphen or en dash on, such as `` - Spielfilm, Norwegen 1998``; else ''."""
+    return F.regexp_extract(F.regexp_replace(_col(title), _LABEL_AT_END, ""), _GENRE_TAIL, 0)
+
+
 def version_class(title: Column | str) -> Column:
     """``original``, ``skip`` or ``deutsch`` for a raw listing title."""
     t = _col(title)

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinoscope.functions import base_title, version_class
+from kinoscope.functions import base_title, genre_tail, version_class
 from kinoscope.functions.titles import version_rank
 from kinoscope.operators.common import BROADCAST_ROW_LIMIT, fits_broadcast
+from kinoscope.operators.matching import containing_pairs
 from kinoscope.operators.ranking import desc0, with_position
 
 # Defaults of a weekly run.
@@ -57,15 +58,16 @@ def _search_text(c: str) -> F.Column:
     return F.lower(F.col(c))
 
 
-def match_sources(listings: DataFrame, sources: DataFrame) -> DataFrame:
+def match_sources(listings: DataFrame, sources: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Listings matching a configured search, once per matching search.
 
     A search matches when the listing's channel contains ``channel_query`` and
     its topic contains ``topic_query`` (one leading ``#`` removed), both as
     case-insensitive substrings.  The configured searches are few, so they are
     broadcast (after a row-count check) and every listing is tested in place
-    without a shuffle.  A large search table instead matches against the
-    distinct (channel, topic) pairs first and joins back on them.
+    without a shuffle.  A large search table instead meets the distinct
+    (channel, topic) pairs on the rarest piece of each search's texts, and the
+    pairs found join back to the listings.
     """
     searches = sources.select(
         "source_rank",
@@ -76,13 +78,13 @@ def match_sources(listings: DataFrame, sources: DataFrame) -> DataFrame:
     def cond_on(ch: str, tp: str) -> F.Column:
         return F.col(ch).contains(F.col("_cq")) & F.col(tp).contains(F.col("_tq"))
 
-    if fits_broadcast(searches, BROADCAST_ROW_LIMIT):
+    if fits_broadcast(searches, max_broadcast_rows):
         low = listings.withColumn("_ch", _search_text("channel")).withColumn("_tp", _search_text("topic"))
         matched = low.join(F.broadcast(searches), cond_on("_ch", "_tp"), "inner")
         return matched.drop("_ch", "_tp", "_cq", "_tq")
-    pairs = (listings.select("channel", "topic").distinct()
+    pairs = (listings.select("channel", "topic").where("channel is not null and topic is not null").distinct()
              .withColumn("_ch", _search_text("channel")).withColumn("_tp", _search_text("topic")))
-    pair_hits = pairs.join(searches, cond_on("_ch", "_tp"), "inner").select("channel", "topic", "source_rank")
+    pair_hits = containing_pairs(pairs, searches, {"_ch": "_cq", "_tp": "_tq"}).select("channel", "topic", "source_rank")
     return listings.join(pair_hits, ["channel", "topic"], "inner")
 
 
@@ -162,3 +164,23 @@ def longest_films(best: DataFrame, k: int | None = LOOKUP_BUDGET) -> DataFrame:
         top = best.orderBy(*order).limit(k)
         return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return with_position(best, order, name="rank")
+
+
+def stated_years(listings: DataFrame) -> DataFrame:
+    """``title`` (base title), ``stated_year`` and the number of ``listings`` that state this year in their genre tail."""
+    years = F.regexp_extract_all(genre_tail("title"), F.lit(r"(?<![0-9])([0-9]{4})(?![0-9])"))
+    stated = listings.select("listing_id", base_title("title").alias("title"), F.try_element_at(years, F.lit(-1)).cast("int").alias("stated_year"))
+    return stated.where("stated_year is not null").groupBy("title", "stated_year").agg(F.countDistinct("listing_id").alias("listings"))
+
+
+def first_run_listings(listings: DataFrame, as_of: int, every: int = 7 * 86_400) -> DataFrame:
+    """The listings that the first run to see a (base title, channel) finds, with ``run`` (epoch seconds).
+
+    Runs take place at ``as_of`` and every ``every`` seconds before; a run sees what was
+    broadcast and had landed by then.
+    """
+    seen = F.greatest(F.col("timestamp").cast("decimal(20,6)"), F.col("landed_at").cast("decimal(20,6)"))
+    run = as_of + every * F.ceil((seen - as_of) / every)
+    kept = drop_skipped_versions(listings.withColumn("run", run.cast("long")).where(F.col("run") <= as_of))
+    first = kept.groupBy("base_title", "channel").agg(F.min("run").alias("run"))
+    return kept.join(first, ["base_title", "channel", "run"])

@@ -19,6 +19,8 @@ matched by a broadcast nested loop over their distinct lowered forms.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,3 +80,33 @@ def substring_semi_join(films: DataFrame, text_col: str, names: DataFrame, name_
     if not name_keys:
         return pairs.select(*film_keys).distinct()
     return pairs.join(keyed, "_name").select(*name_keys, *film_keys).distinct()
+
+
+def _pieces(text: Column, mark: str, sizes: range) -> Column:
+    """Distinct substrings of ``text`` with the given lengths, marked as from one column; '' is in every text."""
+    def cut(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(text, i, size))
+
+    found = F.flatten(F.array(F.array(F.lit("")), *map(cut, sizes)))
+    return F.transform(F.array_distinct(found), lambda g: F.concat(F.lit(mark), g))
+
+
+def containing_pairs(texts: DataFrame, queries: DataFrame, contained_in: dict[str, str]) -> DataFrame:
+    """Rows of ``texts`` with each row of ``queries`` whose texts they contain, column by column.
+
+    ``contained_in`` maps each text column to the query column that it must contain.  A query's
+    pieces of up to three characters all occur in a text that holds it, so both sides meet
+    on the query's rarest piece, whatever their lengths, and are then compared in full.
+    """
+    def pieces(columns: list[str]) -> Column:
+        return F.concat(*[_pieces(F.col(c), f"{i}:", range(1, GRAM + 1)) for i, c in enumerate(columns)])
+
+    indexed = texts.withColumn("_piece", F.explode(pieces(list(contained_in))))
+    used = indexed.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n"))
+    asked = queries.withColumn("_query", F.struct(*queries.columns)).select("_query", F.explode(pieces(list(contained_in.values()))).alias("_piece"))
+    rarest = (asked.join(used, "_piece", "left").groupBy("_query")
+              .agg(F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("n"), F.col("_piece").alias("piece"))).alias("_r"))
+              .where("_r.n > 0").select("_query.*", F.col("_r.piece").alias("_piece")))
+    holds = [F.col(text).contains(F.col(query)) for text, query in contained_in.items()]
+    return indexed.join(rarest, "_piece").where(reduce(Column.__and__, holds)).drop("_piece")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinoscope.functions import added_date
+
 
 def rating_drift(facts: DataFrame) -> DataFrame:
     """Films whose two latest rated crawls give different community ratings.
@@ -49,7 +51,7 @@ def channel_weeks(listings: DataFrame, rated: DataFrame, new: DataFrame) -> Data
     hold the (title, channel) of the rated films and of those not in the history yet.
     A film counts once in every week that lists it in a version that is kept.
     """
-    monday = F.trunc(F.timestamp_seconds("timestamp"), "week").alias("week_start")
+    monday = F.trunc(added_date("timestamp"), "week").alias("week_start")
     keyed = listings.select("channel", monday, "base_title", (F.col("version") != "skip").alias("kept"))
     films = keyed.groupBy("channel", "week_start", "base_title").agg(F.count(F.lit(1)).alias("n"), F.max("kept").alias("kept"))
     flags = (rated.select(F.col("title").alias("base_title"), "channel", F.lit(1).alias("rated"))

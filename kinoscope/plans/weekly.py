@@ -46,7 +46,10 @@ class WeekPlan:
     films: DataFrame
     new: DataFrame
     by_favourites: DataFrame
+    watchlist: DataFrame
     watchlist_new: DataFrame
+    wishes: DataFrame
+    ratings: DataFrame
     derived: DataFrame
     merged: DataFrame
     user_ok: bool
@@ -86,7 +89,7 @@ def plan_week(spark: SparkSession, data_dir: str, p: RunParams, stored: DataFram
     watchlist_new = new.join(watch_all.select("title", "channel"), ["title", "channel"], "left_semi")
     run_rows = history.to_history_rows(films, user_rating="user_rating")
     merged = history.merge_history(stored, run_rows, generation)
-    return WeekPlan(films, new, by_favourites, watchlist_new, derived, merged, user_ok, p)
+    return WeekPlan(films, new, by_favourites, watch_all, watchlist_new, wishes, ratings, derived, merged, user_ok, p)
 
 
 def _stored(spark: SparkSession, data_dir: str, store: HistoryStore) -> tuple[DataFrame, int]:
@@ -154,7 +157,7 @@ def weekly_run(spark: SparkSession, data_dir: str, as_of: int = AS_OF, user_id:
 
 def run_summary(spark: SparkSession, data_dir: str, as_of: int = AS_OF, user_id: int = USER_ID,
                 tz: str = TZ) -> DataFrame:
-    """Sizes of one weekly run as ``metric, value`` rows."""
+    """Sizes of one weekly run as ``metric, value`` rows; its sections count as the run publishes them."""
     p = RunParams(as_of=as_of, user_id=user_id, tz=tz)
     plan = plan_week(spark, data_dir, p, inputs.stored_history(spark, data_dir), checkpoint=True)
     week = catalog.distinct_listings(inputs.week_listings(spark, data_dir, p))
@@ -166,23 +169,15 @@ def run_summary(spark: SparkSession, data_dir: str, as_of: int = AS_OF, user_id:
                           F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("value")))
     total = matched.agg(F.count(F.lit(1)).cast("long").alias("value")).select(
         F.lit("listings_total").alias("metric"), "value")
-    entries = inputs.feed_entries(spark, data_dir).filter(F.col("user_id") == user_id)
-    wishes = personal.flatten_watchlist(entries)
-    ratings = personal.flatten_ratings(entries)
-    derived = personal.favourite_directors(ratings)
-    watch_all = personal.watchlist_matches(plan.films, personal.watchlist_keys(wishes))
-    watch_new = plan.new.join(watch_all.select("title", "channel"), ["title", "channel"], "left_semi")
-    names = Landed(spark, data_dir).hand_favourites.select("name").unionByName(derived.select("name"))
-    favourite_films = plan.new.join(personal.films_by_names(plan.new, names), ["title", "channel"], "left_semi")
     counts = reports.metric_rows([
         ("rated", plan.films),
         ("new", plan.new),
         ("history", plan.merged),
-        ("wishes", wishes),
-        ("ratings", ratings),
-        ("derived_directors", derived),
-        ("watchlist_hits", watch_all),
-        ("new_watchlist_hits", watch_new),
-        ("favourite_films", favourite_films),
+        ("wishes", plan.wishes),
+        ("ratings", plan.ratings),
+        ("derived_directors", plan.derived),
+        ("watchlist_hits", plan.watchlist),
+        ("new_watchlist_hits", plan.watchlist_new),
+        ("favourite_films", plan.by_favourites),
     ])
     return per_source.unionByName(total).unionByName(counts)

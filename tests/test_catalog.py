@@ -71,3 +71,13 @@ def test_filters_are_inclusive(spark):
     df = _listings(spark, [(1, "x", "Z", "f", 100, 3600), (2, "x", "Z", "f", 101, 3599), (3, "x", "Z", "f", 99, None)])
     kept = catalog.filter_not_future(catalog.filter_min_duration(df, 3600), 100)
     assert rows(kept, "listing_id") == [(1,)]
+
+
+def test_many_searches_match_like_few(spark):
+    df = _listings(spark, [(1, "x", "ARD", "Film", 1, 1), (2, "x", "ard alpha", "#Film spezial", 1, 1), (3, "x", None, "Film", 1, 1), (4, "x", "4", "x", 1, 1),
+                           (5, "x", "", "", 1, 1), (6, "x", "ZDFneo", "Krimi", 1, 1), (6, "x", "ZDFneo", "Krimi", 1, 1)])
+    sources = spark.createDataFrame([(1, "ard", "#film"), (2, "", ""), (3, "4", "X"), (4, "neo", "krimi"), (5, "neo", "nothing"), (6, "ARD alph", "#"), (7, None, "film"), (8, "ard", "#film")],
+                                    "source_rank int, channel_query string, topic_query string")
+    many = catalog.match_sources(df, sources, max_broadcast_rows=3)
+    assert rows(many, "source_rank", "listing_id") == rows(catalog.match_sources(df, sources), "source_rank", "listing_id")
+    assert "NestedLoop" not in many._jdf.queryExecution().executedPlan().toString()

@@ -68,3 +68,12 @@ def test_channel_weeks_counts_films_in_each_week(spark):
     got = quality.channel_weeks(listings, rated, rated.where("title = 'A'"))
     assert [(r[0], str(r[1]), *r[2:]) for r in got.orderBy("channel", "week_start").collect()] == [
         ("K", "2025-12-29", 1, 1, 1, 1), ("K", "2026-01-05", 3, 1, 1, 1), ("k", "2026-01-05", 1, 1, 0, 0)]
+
+
+def test_weeks_do_not_follow_the_session_time_zone(spark, tiny_dir):
+    want = rows(quality_jobs.channel_week_summary(spark, tiny_dir))
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        assert rows(quality_jobs.channel_week_summary(spark, tiny_dir)) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

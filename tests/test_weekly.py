@@ -72,3 +72,14 @@ def test_a_user_whose_feed_failed_gets_no_watchlist(spark, tiny_dir):
     plan = weekly.plan_week(spark, tiny_dir, inputs.RunParams(user_id=failed[0]), inputs.stored_history(spark, tiny_dir))
     assert not plan.user_ok and plan.watchlist_new.count() == 0 and plan.derived.count() == 0
     assert plan.films.where("user_rating is not null").count() == 0
+
+
+def test_summary_counts_the_sections_of_the_run(spark, tiny_dir):
+    failed = inputs.failed_feed_users(spark, tiny_dir).first()[0]
+    working = inputs.ratings(spark, tiny_dir).first()["user_id"]
+    for user in (failed, working):
+        summary = dict(rows(weekly.run_summary(spark, tiny_dir, user_id=user)))
+        report = dict(rows(weekly.weekly_run(spark, tiny_dir, user_id=user).groupBy("section").count()))
+        assert (summary["new"], summary["favourite_films"], summary["new_watchlist_hits"]) == tuple(report.get(s, 0) for s in ("new", "favourites", "watchlist"))
+        if user == failed:
+            assert summary["derived_directors"] == summary["watchlist_hits"] == 0
