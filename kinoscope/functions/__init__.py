@@ -5,11 +5,11 @@ from kinoscope.functions.names import join_names, split_names
 from kinoscope.functions.numbers import duration_minutes, rating_tier, report_rating, whole_number
 from kinoscope.functions.text import page_request_url, url_slug, year_prefix
 from kinoscope.functions.titles import (
-    base_title, display_title, match_key, strip_white_space, version_class,
+    bare_title, base_title, display_title, genre_tail, match_key, strip_white_space, version_class,
 )
 
 __all__ = [
-    "added_date", "added_text", "base_title", "display_title", "duration_minutes", "join_names",
+    "added_date", "added_text", "bare_title", "base_title", "display_title", "duration_minutes", "genre_tail", "join_names",
     "match_key", "page_request_url", "rating_tier", "report_rating", "run_stamp", "split_names",
     "strip_white_space", "url_slug", "utc_date", "version_class", "whole_number", "year_prefix",
 ]

@@ -11,7 +11,7 @@ struct on its own task, and only those structs are shuffled, never the HTML.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinoscope import schemas
@@ -106,6 +106,25 @@ def movie_metadata(facts: DataFrame) -> DataFrame:
             .select("film_id", "_p.facts.*"))
 
 
+def fact_periods(facts: DataFrame) -> DataFrame:
+    """Every state of a film's page facts (see ``page_facts``) with the time it was valid.
+
+    Successive crawls with equal facts form one period, which lasts until the first crawl
+    with other facts; ``valid_to`` of the last one is null.  Of crawls at the same moment
+    the one with the greatest page id counts; pages without a film block are passed over.
+    """
+    states = ["title", "year", "directors", "description", "rating", "votes"]
+    crawls = (facts.filter(F.col("eligible") & F.col("facts").isNotNull()).groupBy("film_id", "fetched_at")
+              .agg(F.max_by(F.struct(*[f"facts.{c}" for c in states]), "page_id").alias("state")))
+    by_time = Window.partitionBy("film_id").orderBy("fetched_at")
+    changed = (F.row_number().over(by_time) == 1) | ~F.lag("state").over(by_time).eqNullSafe(F.col("state"))
+    periods = (crawls.withColumn("changed", changed)
+               .withColumn("period", F.count_if("changed").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+               .groupBy("film_id", "period").agg(F.min("fetched_at").alias("valid_from"), F.count(F.lit(1)).alias("crawls"), F.any_value("state").alias("state")))
+    until = F.lead("valid_from").over(Window.partitionBy("film_id").orderBy("valid_from"))
+    return periods.select("film_id", "valid_from", until.alias("valid_to"), "state.*", "crawls")
+
+
 def extract_movie_metadata(pages: DataFrame) -> DataFrame:
     """``film_id, slug, title, year, directors, description, rating, votes, page_url``."""
     return movie_metadata(page_facts(pages))

@@ -8,10 +8,10 @@ appended.  Stored rows always win a merge, so ratings are never refreshed and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinoscope.functions import added_text, display_title, match_key, report_rating
+from kinoscope.functions import added_text, display_title, match_key, report_rating, strip_white_space, url_slug
 from kinoscope.operators.ranking import with_position
 
 HISTORY_COLUMNS = [
@@ -138,3 +138,35 @@ def report_numbers(rows: DataFrame) -> DataFrame:
         "row_no", report_rating("rating").alias("rating"),
         F.col("user_rating").cast("bigint").alias("user_rating"),
         F.col("votes").cast("bigint").alias("votes"))
+
+
+def compact_history(history: DataFrame) -> DataFrame:
+    """One row for each loose (title, channel) key: the first stored one, with ``merged``, the rows that it stands for.
+
+    What users enter is kept: ``user_rating`` and ``watched_on`` are the first given ones of all spellings.
+    """
+    keys = [match_key("title").alias("_title_key"), match_key("channel").alias("_channel_key")]
+
+    def first_given(column: str, given: Column) -> Column:
+        return F.min(F.when(given, F.struct("row_no", column)))[column]
+
+    merged = history.groupBy(*keys).agg(
+        F.min(F.struct("row_no", F.struct(*history.columns).alias("row"))).alias("kept"), F.count(F.lit(1)).alias("merged"),
+        first_given("user_rating", F.col("user_rating").isNotNull()).alias("stars"),
+        first_given("watched_on", strip_white_space("watched_on") != "").alias("seen"))
+    filled = {"user_rating": "stars", "watched_on": "seen"}
+    return merged.select(*[F.coalesce(filled[c], f"kept.row.{c}").alias(c) if c in filled else F.col(f"kept.row.{c}") for c in history.columns], "merged")
+
+
+def refresh_ratings(history: DataFrame, facts: DataFrame) -> DataFrame:
+    """The stored rows with ratings and votes of the newest rated crawl of their page, ``old_rating`` and ``changed``.
+
+    Pages (see ``enrich.page_facts``) are found by the last part of their address; a newer
+    crawl without a rating does not hide an older one.  Rows without a page stay as stored.
+    """
+    rated = facts.filter(F.col("eligible") & (F.col("facts.rating") != 0)).withColumn("_slug", url_slug("url")).where("_slug <> ''")
+    newest = rated.groupBy("_slug").agg(F.max_by(F.struct("facts.rating", "facts.votes"), F.struct("fetched_at", "page_id")).alias("_page"))
+    found = history.withColumn("_slug", url_slug("page_url")).join(newest, "_slug", "left")
+    new = {"rating": F.coalesce("_page.rating", "rating"), "votes": F.coalesce("_page.votes", "votes")}
+    changed = ~(new["rating"].eqNullSafe(F.col("rating")) & new["votes"].eqNullSafe(F.col("votes")))
+    return found.select(*[new.get(c, F.col(c)).alias(c) for c in history.columns], F.col("rating").alias("old_rating"), changed.alias("changed"))

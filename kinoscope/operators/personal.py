@@ -7,7 +7,7 @@ Users whose feed failed contribute nothing from that feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinoscope.functions import match_key, split_names
@@ -110,3 +110,38 @@ def films_by_names(films: DataFrame, names: DataFrame, name_keys: tuple[str, ...
     with_directors = films.filter(F.col("directors").isNotNull() & (F.col("directors") != ""))
     return substring_semi_join(with_directors, "directors", names, "name",
                                film_keys=("title", "channel"), name_keys=name_keys)
+
+
+def recommended_titles(stars: DataFrame, films: DataFrame, k: int = 10, min_stars: int = MIN_STARS) -> DataFrame:
+    """``user_id, rank, title, score``: the ``k`` titles each user has not rated that users of like taste like most.
+
+    ``stars`` come from ``attach_user_ratings``.  A title scores, for each other user who likes
+    it, the number of titles that both like.  That sum is taken over titles instead of
+    users: how many users like it together with each title that this user likes.  So
+    only titles liked by one user are ever paired, and a feed holds few of them.
+    """
+    rated = stars.groupBy("user_id", "title").agg((F.max("user_rating") >= min_stars).alias("liked"))
+    likes = rated.where("liked").select("user_id", "title")
+    together = (likes.join(likes.select("user_id", F.col("title").alias("other")), "user_id").where("title <> other")
+                .groupBy("title", "other").agg(F.count(F.lit(1)).alias("users")))
+    scores = (likes.join(together, "title").groupBy("user_id", F.col("other").alias("title")).agg(F.sum("users").alias("score"))
+              .join(rated, ["user_id", "title"], "left_anti"))
+    ratings = films.groupBy("title").agg(F.max("rating").alias("rating"))
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), F.desc("rating"), "title")
+    return (scores.join(ratings, "title").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("user_id", "rank", "title", "score"))
+
+
+def wishes_by_original_title(films: DataFrame, wishes: DataFrame) -> DataFrame:
+    """``user_id, title, channel, original_title`` of films that a wish means by original title and a director.
+
+    ``films`` carry the ``original_title`` of their search hit.  Titles and names compare
+    loosely; films and wishes without an original title or a director match nothing.
+    """
+    def keyed(side: DataFrame) -> DataFrame:
+        names = F.array_distinct(F.transform(F.split("directors", ","), match_key))
+        return (side.withColumn("_key", match_key("original_title")).where("_key <> ''")
+                .withColumn("_director", F.explode(names)).where("_director <> ''"))
+
+    wished = keyed(wishes).select("user_id", "_key", "_director").distinct()
+    return keyed(films).join(wished, ["_key", "_director"]).select("user_id", "title", "channel", "original_title").distinct()

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoscope.functions import display_title as display_of, page_request_url, rating_tier as tier_of
+from kinoscope.functions import bare_title, display_title as display_of, match_key, page_request_url, rating_tier as tier_of
 from kinoscope.functions import url_slug as slug_of
 from kinoscope.functions.text import DEFAULT_PAGE_TEMPLATE
 from kinoscope.operators import catalog, enrich, history, reports
+from kinoscope.operators.near_titles import one_slip_apart
 from kinoscope.plans import inputs
 from kinoscope.plans.inputs import AS_OF, MIN_DURATION, TZ, RunParams
+from kinoscope.session import materialize
 from kinoscope.sources.tables import Landed
 
 
@@ -30,6 +32,11 @@ def extract_movie_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.metadata(spark, data_dir)
 
 
+def film_fact_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of a film's page facts with the time it was valid."""
+    return enrich.fact_periods(inputs.page_facts(spark, data_dir))
+
+
 def unparsed_film_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.unparsed_film_pages(inputs.page_facts(spark, data_dir))
 
@@ -129,3 +136,20 @@ def write_run_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
     # only the two columns move to the one file's task; the joins before stay parallel
     rows.repartition(1).write.mode("errorifexists").options(**CSV_WRITE).csv(target)
     return restore_empty(spark.read.options(**CSV_READ).schema("title STRING, channel STRING").csv(target))
+
+
+def unresolved_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A film for listing titles that no search resolved but that differ by one slip from a title that was found."""
+    hits = materialize(inputs.hits(spark, data_dir))
+    titles = _all_chosen(spark, data_dir).groupBy(F.col("base_title").alias("title")).agg(F.count(F.lit(1)).alias("channels"))
+    unresolved = titles.join(hits.select(F.col("query").alias("title")), "title", "left_anti")
+    near = one_slip_apart(unresolved.withColumn("key", match_key(bare_title("title"))), hits.select("query", "film_id", match_key(bare_title("query")).alias("key")))
+    best = near.groupBy("title").agg(F.min(F.struct("distance", "query", "film_id")).alias("best"), F.max("channels").alias("channels"))
+    return best.select("title", "best.query", "best.film_id", "best.distance", "channels")
+
+
+def wrong_film_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles whose listings state a year that is more than one off that of the film they were resolved to."""
+    years = catalog.stated_years(inputs.listings(spark, data_dir))
+    hits = inputs.hits(spark, data_dir).where(F.col("year").rlike("^[0-9]{4}$")).select(F.col("query").alias("title"), "film_id", F.col("year").cast("int").alias("hit_year"))
+    return years.join(hits, "title").where(F.abs(F.col("stated_year") - F.col("hit_year")) > 1).select("title", "stated_year", "film_id", "hit_year", "listings")

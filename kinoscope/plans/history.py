@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoscope.functions import match_key as key_of, split_names as split_of
-from kinoscope.operators import history, reports
+from kinoscope.functions import added_date, match_key as key_of, split_names as split_of
+from kinoscope.operators import catalog, enrich, history, reports
 from kinoscope.plans import inputs
 from kinoscope.plans.inputs import AS_OF, MIN_DURATION, TZ, RunParams
 from kinoscope.session import materialize, work_dir
 from kinoscope.sources import exports
 from kinoscope.sources.history import HistoryStore, scan_history as read_history
 from kinoscope.sources.storage import path_exists
-from kinoscope.sources.tables import table_path
+from kinoscope.sources.tables import Landed, table_path
 
 
 def scan_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +132,56 @@ def _typed_report(rows: DataFrame) -> DataFrame:
         F.col("votes").try_cast("bigint").alias("votes"),
         F.col("duration_min").try_cast("bigint").alias("duration_min"),
         "added_on", "description", "source_url", "page_url")
+
+
+def export_history_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the merged history as one CSV file, stored rows first, and return what the file holds."""
+    merged = merged_history(spark, data_dir)
+    order = [F.col("generation").asc(), F.col("row_no").asc(), *history.film_order()]
+    path = exports.write_history_csv(merged, order, out_dir or work_dir(spark, "history-csv"))
+    return read_history(spark, path, "csv").select(*history.HISTORY_COLUMNS)
+
+
+def _next_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None, purpose: str, change: Callable[[DataFrame], DataFrame],
+                   report: tuple[str, ...]) -> DataFrame:
+    """Commit the history as ``change`` leaves it as the next snapshot; its rows with the ``report`` columns that are no part of it.
+
+    The history is the latest snapshot below ``out_dir`` or else the landed table, and stays as it is.
+    """
+    store = HistoryStore(spark, out_dir or work_dir(spark, purpose))
+    latest = store.latest()
+    changed = materialize(change(inputs.stored_history(spark, data_dir) if latest is None else store.read(latest)))
+    store.write(changed.drop(*report), (latest or 0) + 1)
+    return changed
+
+
+def compact_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the spellings of one film and channel in the stored history and commit the result as the next snapshot."""
+    rows = _next_snapshot(spark, data_dir, out_dir, "compact-history", history.compact_history, ("merged",))
+    return rows.select("row_no", "title", "channel", "rating", "user_rating", "watched_on", "merged")
+
+
+def refresh_history_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring ratings and votes of the stored history up to the newest crawled pages, as the next snapshot."""
+    facts = inputs.page_facts(spark, data_dir)
+    rows = _next_snapshot(spark, data_dir, out_dir, "refresh-history", lambda stored: history.refresh_ratings(stored, facts), ("old_rating", "changed"))
+    return rows.select("row_no", "title", "channel", "old_rating", "rating", "votes", "changed")
+
+
+def backfill_history(spark: SparkSession, data_dir: str, as_of: int = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Build a first history from the landed catalog, as if every week up to ``as_of`` had had its run.
+
+    Each film is kept as the first run to see it found it, with today's search hits and page
+    facts.  Writes a first snapshot below ``out_dir``, unless one is there.
+    """
+    landed = catalog.filter_min_duration(Landed(spark, data_dir).broadcasts)
+    seen = catalog.first_run_listings(landed, as_of)
+    best = catalog.best_version(catalog.with_version(seen))
+    rated = enrich.filter_rated(enrich.build_film_rows(best, inputs.hits(spark, data_dir), inputs.metadata(spark, data_dir)))
+    runs = seen.groupBy(F.col("base_title").alias("title"), "channel").agg(F.min("run").alias("run"))
+    films = materialize(rated.join(runs, ["title", "channel"]).join(best.select(F.col("base_title").alias("title"), "channel", "listing_id"), ["title", "channel"]))
+    keyed = history.with_film_key(films)
+    earliest = keyed.groupBy("title_key", "channel_key").agg(F.min("run").alias("earliest"))
+    HistoryStore(spark, out_dir or work_dir(spark, "backfill")).write(history.conform_history(history.to_history_rows(films)).drop("row_no"), 1)
+    return keyed.join(earliest, ["title_key", "channel_key"]).select(
+        "title", "channel", added_date("run").alias("first_run"), "listing_id", "added_on", "rating", (F.col("run") == F.col("earliest")).alias("reported"))

@@ -24,13 +24,17 @@ def _match_key(expr: str) -> str:
     return _strip(f"lower({expr})")
 
 
-def _base_title(expr: str) -> str:
+_GENRE_TAIL = f"'(?is){WS}*[-–]{WS}*(Spielfilm|Fernsehfilm|Drama|Krimi|Komödie|Dokumentarfilm)\\b.*$'"
+
+
+def _without_label(expr: str) -> str:
     labels = ("Originalversion mit Untertitel|Originalversion|mit Untertitel|Audiodeskription|"
               "Französisch|Englisch|Italienisch|Spanisch|mit Gebärdensprache")
-    genres = "Spielfilm|Fernsehfilm|Drama|Krimi|Komödie|Dokumentarfilm"
-    step1 = f"regexp_replace({expr}, '(?i){WS}*\\(({labels})\\){WS}*$', '')"
-    step2 = f"regexp_replace({step1}, '(?i){WS}*[-–]{WS}*({genres})\\b.*$', '')"
-    return _strip(step2)
+    return f"regexp_replace({expr}, '(?i){WS}*\\(({labels})\\){WS}*$', '')"
+
+
+def _base_title(expr: str) -> str:
+    return _strip(f"regexp_replace({_without_label(expr)}, {_GENRE_TAIL}, '')")
 
 
 def _version(expr: str) -> str:
@@ -122,8 +126,9 @@ SELECT query, film_id, original_title, year, overview FROM hits
 
 _BLOCK_PATTERN = (r"""(?is)<script\b[^>]*?\btype\s*=\s*["']?(?-i:application/ld\+json)["']?[^>]*>(.*?)</script\s*>""")
 
-# Film facts from the first valid Movie block of each film's latest page.
-_METADATA = f"""
+def _page_facts(pages: str) -> str:
+    """Film facts from the first valid Movie block of each of the ``pages``."""
+    return f"""
 eligible_pages AS (
   SELECT * FROM film_pages WHERE status < 400 AND html IS NOT NULL
 ),
@@ -132,20 +137,20 @@ latest_pages AS (
                  FROM eligible_pages) WHERE rn = 1
 ),
 page_blocks AS (
-  SELECT film_id, page_id, url,
+  SELECT film_id, page_id, fetched_at, url,
     list_transform(regexp_extract_all(html, '{_BLOCK_PATTERN.replace("'", "''")}', 1),
                    lambda b: regexp_replace(b, '(?s)/\\*.*?\\*/', '', 'g')) AS blocks
-  FROM latest_pages
+  FROM {pages}
 ),
 movie_blocks AS (
-  SELECT film_id, url,
+  SELECT film_id, page_id, fetched_at, url,
     list_filter(blocks, lambda b: CASE WHEN json_valid(b) AND json_type(b) = 'OBJECT'
                                    THEN coalesce(json_extract_string(b, '$."@type"') = 'Movie', false)
                                    ELSE false END)[1] AS m
   FROM page_blocks
 ),
 metadata AS (
-  SELECT film_id,
+  SELECT film_id, page_id, fetched_at,
     regexp_extract(url, '([^/]*)/*$', 1) AS slug,
     coalesce(json_extract_string(m, '$.name'), '') AS title,
     substr(coalesce(json_extract_string(m, '$.datePublished'), ''), 1, 4) AS year,
@@ -162,6 +167,10 @@ metadata AS (
   FROM movie_blocks WHERE m IS NOT NULL
 )"""
 
+
+# Film facts of each film's latest page.
+_METADATA = _page_facts("latest_pages")
+
 EXTRACT_MOVIE_METADATA = f"""
 WITH {_METADATA}
 SELECT film_id, slug, title, year, directors, description, rating, votes, page_url FROM metadata
@@ -879,7 +888,10 @@ run_rows AS (
   SELECT DISTINCT coalesce(nullif(title, ''), source_title, '') AS title, channel FROM films
   UNION SELECT title, channel FROM film_history
 ),
-names AS (SELECT name FROM hand_favourites UNION ALL SELECT name FROM derived WHERE user_id = {user_id})
+user_ok AS (SELECT NOT EXISTS (SELECT 1 FROM bad_feeds WHERE user_id = {user_id}) AS ok),
+own_derived AS (SELECT name FROM derived WHERE user_id = {user_id} AND (SELECT ok FROM user_ok)),
+own_matches AS (SELECT * FROM wish_matches WHERE user_id = {user_id} AND (SELECT ok FROM user_ok)),
+names AS (SELECT name FROM hand_favourites UNION ALL SELECT name FROM own_derived)
 SELECT 'listings_source_' || CAST(s.source_rank AS VARCHAR) AS metric,
        (SELECT count(*) FROM matched m WHERE m.source_rank = s.source_rank) AS value
 FROM search_sources s
@@ -889,10 +901,10 @@ UNION ALL SELECT 'new', (SELECT count(*) FROM week_new)
 UNION ALL SELECT 'history', (SELECT count(*) FROM run_rows)
 UNION ALL SELECT 'wishes', (SELECT count(*) FROM flat WHERE user_id = {user_id} AND feed = 'wishes')
 UNION ALL SELECT 'ratings', (SELECT count(*) FROM flat WHERE user_id = {user_id} AND feed = 'ratings')
-UNION ALL SELECT 'derived_directors', (SELECT count(*) FROM derived WHERE user_id = {user_id})
-UNION ALL SELECT 'watchlist_hits', (SELECT count(*) FROM wish_matches WHERE user_id = {user_id})
+UNION ALL SELECT 'derived_directors', (SELECT count(*) FROM own_derived)
+UNION ALL SELECT 'watchlist_hits', (SELECT count(*) FROM own_matches)
 UNION ALL SELECT 'new_watchlist_hits', (SELECT count(*) FROM week_new n WHERE EXISTS (
-    SELECT 1 FROM wish_matches w WHERE w.user_id = {user_id} AND w.title = n.title AND w.channel = n.channel))
+    SELECT 1 FROM own_matches w WHERE w.title = n.title AND w.channel = n.channel))
 UNION ALL SELECT 'favourite_films', (SELECT count(*) FROM week_new n WHERE coalesce(n.directors, '') <> ''
     AND EXISTS (SELECT 1 FROM names h WHERE contains(lower(n.directors), lower(h.name))))
 """
@@ -991,6 +1003,190 @@ WHERE p.status >= 400 OR p.html IS NULL OR p.html = '' OR p.page_id <> l.latest_
 WEEKLY_REPORT = _weekly_report()
 WEEKLY_RUN = _weekly_report(matched=True)
 
+FILM_FACT_PERIODS = f"""
+WITH {_page_facts("eligible_pages")},
+crawls AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY film_id, fetched_at ORDER BY page_id DESC) AS rn FROM metadata) WHERE rn = 1
+),
+changes AS (
+  SELECT *, row_number() OVER w = 1 OR (title, year, directors, description) IS DISTINCT FROM (lag(title) OVER w, lag(year) OVER w, lag(directors) OVER w, lag(description) OVER w)
+    OR rating IS DISTINCT FROM lag(rating) OVER w OR votes IS DISTINCT FROM lag(votes) OVER w AS changed
+  FROM crawls WINDOW w AS (PARTITION BY film_id ORDER BY fetched_at)
+),
+numbered AS (SELECT *, sum(CAST(changed AS INTEGER)) OVER (PARTITION BY film_id ORDER BY fetched_at) AS period FROM changes)
+SELECT film_id, min(fetched_at) AS valid_from, lead(min(fetched_at)) OVER (PARTITION BY film_id ORDER BY period) AS valid_to,
+  any_value(title) AS title, any_value(year) AS year, any_value(directors) AS directors, any_value(description) AS description,
+  any_value(rating) AS rating, any_value(votes) AS votes, count(*) AS crawls
+FROM numbered GROUP BY film_id, period
+"""
+
+_FILM_LISTINGS = """
+film_listings AS (
+  SELECT w.*, f.film_id, f.rating FROM week w JOIN films f ON f.title = w.base_title AND f.channel = w.channel WHERE w.version <> 'skip'
+)"""
+
+FILM_GUIDE = f"""
+WITH {_films_ctes()}, {_FILM_LISTINGS},
+watch AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY film_id
+    ORDER BY CASE version WHEN 'original' THEN 0 ELSE 1 END, "timestamp" DESC, listing_id) AS rn FROM film_listings) WHERE rn = 1
+),
+totals AS (
+  SELECT film_id, list_sort(list(DISTINCT channel)) AS channels, count(*) AS listings, min("timestamp") AS first_shown, max("timestamp") AS last_shown
+  FROM film_listings GROUP BY film_id
+)
+SELECT film_id, w.base_title AS title, t.channels, t.listings, t.first_shown, t.last_shown, w.listing_id, w.channel, w.url_website AS source_url, w.rating
+FROM totals t JOIN watch w USING (film_id)
+"""
+
+FILM_RUNS = f"""
+WITH {_films_ctes()}, {_FILM_LISTINGS},
+gaps AS (
+  SELECT *, "timestamp" - lag("timestamp") OVER (PARTITION BY film_id ORDER BY "timestamp", listing_id) AS gap FROM film_listings
+),
+numbered AS (
+  SELECT *, 1 + count(*) FILTER (WHERE gap >= 2419200) OVER (PARTITION BY film_id ORDER BY "timestamp", listing_id ROWS UNBOUNDED PRECEDING) AS run FROM gaps
+)
+SELECT film_id, CAST(run AS INTEGER) AS run, arg_min(base_title, (-"timestamp", listing_id)) AS title, min("timestamp") AS first_shown,
+  max("timestamp") AS last_shown, count(*) AS listings, count(DISTINCT channel) AS channels, max(gap) FILTER (WHERE gap >= 2419200) // 86400 AS absent_days
+FROM numbered GROUP BY film_id, run
+"""
+
+SOURCE_GAPS = f"""
+WITH {_films_ctes()}, {_FILM_LISTINGS},
+accepted AS (
+  SELECT DISTINCT l.base_title, l.channel FROM film_listings l JOIN search_sources s
+    ON contains(lower(l.channel), lower(s.channel_query)) AND contains(lower(l.topic), lower(regexp_replace(s.topic_query, '^#', '')))
+),
+places AS (
+  SELECT DISTINCT l.base_title, l.channel, coalesce(l.topic, '') AS topic, a.channel IS NULL AS missed
+  FROM film_listings l LEFT JOIN accepted a ON a.base_title = l.base_title AND a.channel = l.channel
+)
+SELECT 'topic' AS level, channel, topic, count(*) AS films, count(*) FILTER (WHERE missed) AS missed FROM places GROUP BY channel, topic
+UNION ALL SELECT 'channel', channel, '', count(DISTINCT base_title), count(DISTINCT base_title) FILTER (WHERE missed) FROM places GROUP BY channel
+UNION ALL SELECT 'all', '', '', count(DISTINCT (base_title, channel)), count(DISTINCT (base_title, channel)) FILTER (WHERE missed) FROM places
+"""
+
+# Late for the weekly run: the first run at or after the broadcast lies before the landing.
+STREAM_LATE_LISTINGS = f"""
+SELECT channel, CAST(landed_at AS DATE) AS landed_on, count(DISTINCT listing_id) AS listings,
+  count(DISTINCT listing_id) FILTER (WHERE {AS_OF} + 604800 * ceil(("timestamp" - {AS_OF}) / 604800) < epoch(landed_at)) AS late
+FROM broadcasts GROUP BY ALL
+"""
+
+
+def _bare_title(expr: str) -> str:
+    """Base title applied three times, which is more often than any title here needs."""
+    return _base_title(_base_title(_base_title(expr)))
+
+
+UNRESOLVED_TITLE_MATCHES = f"""
+WITH {_LISTINGS}, {_best_from('versioned')}, {_HITS},
+unresolved AS (
+  SELECT base_title AS title, count(*) AS channels, {_match_key(_bare_title('base_title'))} AS key FROM best
+  WHERE base_title NOT IN (SELECT query FROM hits) GROUP BY base_title
+),
+known AS (SELECT query, film_id, {_match_key(_bare_title('query'))} AS key FROM hits),
+pairs AS (
+  SELECT u.title, k.query, k.film_id, u.channels, damerau_levenshtein(u.key, k.key) AS distance FROM unresolved u, known k
+  WHERE u.key <> '' AND k.key <> '' AND abs(length(u.key) - length(k.key)) <= 1
+)
+SELECT title, query, film_id, CAST(distance AS INTEGER) AS distance, channels FROM (
+  SELECT *, row_number() OVER (PARTITION BY title ORDER BY distance, query) AS rn FROM pairs WHERE distance <= 1) WHERE rn = 1
+"""
+
+RECOMMEND_FILMS = f"""
+WITH {_films_ctes()}, {_FEEDS}, {_RATING_LOOKUP},
+rated AS (SELECT user_id, title, max(user_rating) >= 4 AS liked FROM user_stars GROUP BY user_id, title),
+likes AS (SELECT user_id, title FROM rated WHERE liked),
+shared AS (
+  SELECT a.user_id AS u, b.user_id AS v, count(*) AS n FROM likes a JOIN likes b ON a.title = b.title AND a.user_id <> b.user_id GROUP BY 1, 2
+),
+scores AS (SELECT s.u AS user_id, l.title, sum(s.n) AS score FROM shared s JOIN likes l ON l.user_id = s.v GROUP BY 1, 2),
+film_ratings AS (SELECT title, max(rating) AS rating FROM films GROUP BY title)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, title, CAST(score AS BIGINT) AS score FROM (
+  SELECT s.*, row_number() OVER (PARTITION BY s.user_id ORDER BY score DESC, f.rating DESC, s.title) AS rank
+  FROM scores s JOIN film_ratings f USING (title)
+  WHERE NOT EXISTS (SELECT 1 FROM rated r WHERE r.user_id = s.user_id AND r.title = s.title)) WHERE rank <= 10
+"""
+
+MISSED_WATCHLIST_FILMS = f"""
+WITH {_films_ctes()}, {_FEEDS}, {_WISH_MATCHES},
+film_keys AS (
+  SELECT f.title, f.channel, h.original_title, {_match_key('h.original_title')} AS key, {_match_key('d.name')} AS name
+  FROM films f JOIN hits h ON h.query = f.title, unnest(string_split(f.directors, ',')) AS d(name)
+),
+wish_names AS (
+  SELECT w.user_id, {_match_key('w.original_title')} AS key, {_match_key('d.name')} AS name
+  FROM flat w, unnest(string_split(w.directors, ',')) AS d(name) WHERE w.feed = 'wishes'
+)
+SELECT DISTINCT w.user_id, f.title, f.channel, f.original_title FROM film_keys f JOIN wish_names w ON w.key = f.key AND w.name = f.name
+WHERE f.key <> '' AND f.name <> ''
+  AND NOT EXISTS (SELECT 1 FROM wish_matches m WHERE m.user_id = w.user_id AND m.title = f.title AND m.channel = f.channel)
+"""
+
+REFRESH_HISTORY_RATINGS = f"""
+WITH {_page_facts("eligible_pages")},
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY slug ORDER BY fetched_at DESC, page_id DESC) AS rn FROM metadata
+                 WHERE rating <> 0 AND slug <> '') WHERE rn = 1
+),
+refreshed AS (
+  SELECT h.row_no, h.title, h.channel, h.rating AS old_rating, h.votes AS old_votes, coalesce(n.rating, h.rating) AS rating, coalesce(n.votes, h.votes) AS votes
+  FROM film_history h LEFT JOIN newest n ON n.slug = regexp_extract(h.page_url, '([^/]*)/*$', 1)
+)
+SELECT row_no, title, channel, old_rating, rating, votes, rating IS DISTINCT FROM old_rating OR votes IS DISTINCT FROM old_votes AS changed FROM refreshed
+"""
+
+COMPACT_HISTORY = f"""
+WITH keyed AS (SELECT *, {_match_key('title')} AS title_key, {_match_key('channel')} AS channel_key FROM film_history)
+SELECT min(row_no) AS row_no, arg_min(title, row_no) AS title, arg_min(channel, row_no) AS channel, arg_min(struct_pack(v := rating), row_no).v AS rating,
+  arg_min(user_rating, row_no) FILTER (WHERE user_rating IS NOT NULL) AS user_rating,
+  coalesce(arg_min(watched_on, row_no) FILTER (WHERE {_strip('watched_on')} <> ''), arg_min(struct_pack(v := watched_on), row_no).v) AS watched_on,
+  count(*) AS merged
+FROM keyed GROUP BY title_key, channel_key
+"""
+
+WRONG_FILM_SUSPECTS = f"""
+WITH {_LISTINGS}, {_HITS},
+tails AS (
+  SELECT base_title, listing_id, regexp_extract_all(regexp_extract({_without_label('title')}, {_GENRE_TAIL}), '[0-9]+') AS digits FROM versioned
+),
+stated AS (
+  SELECT base_title AS title, CAST(list_filter(digits, lambda d: length(d) = 4)[-1] AS INTEGER) AS stated_year, count(*) AS listings FROM tails GROUP BY ALL
+)
+SELECT s.title, s.stated_year, h.film_id, CAST(h.year AS INTEGER) AS hit_year, s.listings
+FROM stated s JOIN hits h ON h.query = s.title WHERE regexp_full_match(h.year, '[0-9]{{4}}') AND abs(s.stated_year - TRY_CAST(h.year AS INTEGER)) > 1
+"""
+
+EXPORT_HISTORY_CSV = f"""
+WITH {_films_ctes()}, {_MERGED}
+SELECT title, channel, coalesce(directors, '') AS directors, coalesce(year, '') AS year, CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating,
+  user_rating, votes, duration_min, coalesce(added_on, '') AS added_on, coalesce(description, '') AS description,
+  coalesce(source_url, '') AS source_url, coalesce(page_url, '') AS page_url, coalesce(watched_on, '') AS watched_on
+FROM merged
+"""
+
+BACKFILL_HISTORY = f"""
+WITH {_HITS}, {_METADATA},
+landed AS (
+  SELECT DISTINCT ON (listing_id) listing_id, title, channel, "timestamp", {_base_title('title')} AS base_title, {_version('title')} AS version,
+    {AS_OF} + 604800 * CAST(ceil((greatest("timestamp", epoch(landed_at)) - {AS_OF}) / 604800) AS BIGINT) AS run
+  FROM broadcasts WHERE duration >= 3600
+),
+kept AS (SELECT *, min(run) OVER (PARTITION BY base_title, channel) AS first_run FROM landed WHERE version <> 'skip' AND run <= {AS_OF}),
+found AS (
+  SELECT k.*, m.rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY base_title, channel
+      ORDER BY CASE version WHEN 'original' THEN 0 ELSE 1 END, "timestamp" DESC, listing_id) AS rn FROM kept WHERE run = first_run) k
+  JOIN hits h ON h.query = k.base_title JOIN metadata m ON m.film_id = h.film_id WHERE k.rn = 1 AND m.rating <> 0
+)
+SELECT base_title AS title, channel, CAST(to_timestamp(first_run) AT TIME ZONE 'UTC' AS DATE) AS first_run, listing_id,
+  CAST(to_timestamp("timestamp") AT TIME ZONE 'UTC' AS DATE) AS added_on, rating,
+  first_run = min(first_run) OVER (PARTITION BY {_match_key("coalesce(nullif(base_title, ''), title, '')")}, {_match_key('channel')}) AS reported
+FROM found
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL for every job the SQL above states."""
@@ -1072,4 +1268,17 @@ def oracle_queries() -> dict[str, str]:
         "scan_favourites": SCAN_FAVOURITES,
         "parse_jsonld": PARSE_JSONLD,
         "unparsed_film_pages": UNPARSED_FILM_PAGES,
+        "film_fact_periods": FILM_FACT_PERIODS,
+        "film_guide": FILM_GUIDE,
+        "film_runs": FILM_RUNS,
+        "source_gaps": SOURCE_GAPS,
+        "stream_late_listings": STREAM_LATE_LISTINGS,
+        "unresolved_title_matches": UNRESOLVED_TITLE_MATCHES,
+        "recommend_films": RECOMMEND_FILMS,
+        "missed_watchlist_films": MISSED_WATCHLIST_FILMS,
+        "refresh_history_ratings": REFRESH_HISTORY_RATINGS,
+        "compact_history": COMPACT_HISTORY,
+        "wrong_film_suspects": WRONG_FILM_SUSPECTS,
+        "export_history_csv": EXPORT_HISTORY_CSV,
+        "backfill_history": BACKFILL_HISTORY,
     }

@@ -167,3 +167,20 @@ def rank_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
                   ["title", "channel"]))
     ranked = reports.rank_watchlist(rows)
     return ranked.select("user_id", "rank", "title", "channel", "user_rating", "rating")
+
+
+def recommend_films(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every user, the available films they have not rated that users of like taste like most."""
+    films = materialize(inputs.films(spark, data_dir))
+    stars = materialize(personal.attach_user_ratings(films, personal.rating_lookup(inputs.ratings(spark, data_dir))))
+    return personal.recommended_titles(stars, films, k)
+
+
+def missed_watchlist_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watchlist films that are available under another title, found by original title and director."""
+    films = materialize(inputs.films(spark, data_dir))
+    wishes = materialize(inputs.watchlist(spark, data_dir))
+    originals = inputs.hits(spark, data_dir).select(F.col("query").alias("title"), "original_title")
+    meant = personal.wishes_by_original_title(films.join(originals, "title"), wishes)
+    known = personal.watchlist_matches(films, personal.watchlist_keys(wishes))
+    return meant.join(known, ["user_id", "title", "channel"], "left_anti")

@@ -20,15 +20,12 @@ from pyspark.sql import functions as F
 from kinoscope import schemas
 from kinoscope.sources.storage import list_dir, path_exists
 
-# Header of the exchanged history CSV file, in stored column order.
-HISTORY_CSV_HEADER = [
-    "titel", "sender", "lb_director", "lb_year", "lb_rating", "mubi_rating", "lb_votes", "dauer_min",
-    "hinzugefuegt_am", "lb_desc", "mediathek_url", "lb_url", "datum_gesehen",
-]
-_HISTORY_NAMES = [
-    "title", "channel", "directors", "year", "rating", "user_rating", "votes", "duration_min",
-    "added_on", "description", "source_url", "page_url", "watched_on",
-]
+# Header labels of the exchanged history CSV file and the columns they hold, in file order.
+HISTORY_CSV_COLUMNS = {
+    "titel": "title", "sender": "channel", "lb_director": "directors", "lb_year": "year", "lb_rating": "rating",
+    "mubi_rating": "user_rating", "lb_votes": "votes", "dauer_min": "duration_min", "hinzugefuegt_am": "added_on",
+    "lb_desc": "description", "mediathek_url": "source_url", "lb_url": "page_url", "datum_gesehen": "watched_on",
+}
 _SNAPSHOT = re.compile(r"^snapshot-(\d{6})-[0-9a-f]+$")
 
 # Options under which a CSV written here reads back unchanged: quotes escaped by
@@ -44,6 +41,12 @@ CSV_READ = {"header": "true", "escape": '"', "multiLine": "true", "mode": "PERMI
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+# The history file knows only empty cells, for null and empty text alike.  Lines end in a line
+# feed; text may hold any character, line breaks included.
+HISTORY_CSV = {"header": "true", "escape": '"', "multiLine": "true", "lineSep": "\n", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def restore_empty(df: DataFrame) -> DataFrame:
     """Turn the empty-text marker of :data:`CSV_READ` back into ''."""
     return df.select(*[
@@ -58,21 +61,18 @@ def empty_history(spark: SparkSession) -> DataFrame:
 def scan_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a stored history with its schema; a missing path is an empty history.
 
-    ``fmt='csv'`` reads the exchanged CSV layout (German header, see
-    :data:`HISTORY_CSV_HEADER`); numbers go through ``double`` because some
-    writers render whole numbers as ``4.0``; ``row_no`` is the line order.
+    ``fmt='csv'`` reads the exchanged CSV file (see :data:`HISTORY_CSV_COLUMNS`): empty
+    cells are empty text, or null in number columns, which go through ``double`` because
+    some writers render whole numbers as ``4.0``; ``row_no`` is the line order.
     """
     if not path_exists(spark, path):
         return empty_history(spark)
     if fmt == "parquet":
         return spark.read.schema(schemas.FILM_HISTORY).parquet(path)
-    raw_schema = ", ".join(f"`{c}` STRING" for c in HISTORY_CSV_HEADER)
-    raw = restore_empty(spark.read.options(**CSV_READ).schema(raw_schema).csv(path))
+    raw = spark.read.options(**HISTORY_CSV).schema(", ".join(f"`{c}` STRING" for c in HISTORY_CSV_COLUMNS)).csv(path)
     # A multi-line CSV file is read by one task per file, so the id follows line order.
-    typed = raw.select(
-        F.monotonically_increasing_id().alias("row_no"),
-        *[_csv_typed(F.col(src), dst).alias(dst) for src, dst in zip(HISTORY_CSV_HEADER, _HISTORY_NAMES)])
-    return typed
+    return raw.select(F.monotonically_increasing_id().alias("row_no"),
+                      *[_csv_typed(F.col(label), name).alias(name) for label, name in HISTORY_CSV_COLUMNS.items()])
 
 
 def _csv_typed(c, name: str):
@@ -82,7 +82,7 @@ def _csv_typed(c, name: str):
         return c.try_cast("double").try_cast("int")
     if name in ("votes", "duration_min"):
         return c.try_cast("double").try_cast("bigint")
-    return c
+    return F.coalesce(c, F.lit(""))
 
 
 class HistoryStore:

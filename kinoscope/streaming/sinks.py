@@ -36,6 +36,11 @@ class BatchSink:
             return
         df.write.mode("errorifexists").parquet(f"{self.root}/batch-{batch_id:09d}-{uuid.uuid4().hex[:8]}")
 
+    def latest(self, schema: str) -> DataFrame:
+        """The output of the last batch, for streams whose batches each hold the whole result."""
+        committed = self.committed()
+        return self.spark.read.schema(schema).parquet(committed[max(committed)]) if committed else self.spark.createDataFrame([], schema)
+
     def read(self, schema: str) -> DataFrame:
         paths = [p for _, p in sorted(self.committed().items())]
         if not paths:

@@ -11,14 +11,14 @@ import pytest
 
 duckdb = pytest.importorskip("duckdb")
 
-from kinoscope.plans import catalog, enrichment, history, ingest, personal, weekly
+from kinoscope.plans import catalog, enrichment, guide, history, ingest, personal, weekly
 from kinoscope.plans.oracles import _weekly_report, oracle_queries
 from kinoscope.streaming import jobs as streaming_jobs
 
 TABLES = ["broadcasts", "catalog_responses", "search_responses", "film_pages", "feed_pages", "film_history",
           "search_sources", "hand_favourites"]
 
-_MODULES = (catalog, enrichment, history, ingest, personal, weekly, streaming_jobs)
+_MODULES = (catalog, enrichment, guide, history, ingest, personal, weekly, streaming_jobs)
 _RENAMED = {"added_date": catalog.added_dates}
 
 
