@@ -49,20 +49,36 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.col(f"`{text_col}`").cast("binary").alias("text"))
 
 
-def lookup(table: DataFrame) -> DataFrame:
-    """``table``, saved, as the smaller side of a join: broadcast if its measured size allows, else hashed by key."""
+def sized(table: DataFrame) -> tuple[DataFrame, bool]:
+    """``table``, saved, as the smaller side of a join, and whether it is broadcast.
+
+    It is if its measured size allows, else both sides are hashed by key.
+    """
     table = saved(table)
-    size = table.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table.hint("shuffle_hash")
+    small = (table.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+    return (F.broadcast(table) if small else table.hint("shuffle_hash")), small
+
+
+def lookup(table: DataFrame) -> DataFrame:
+    """The table that ``sized`` makes ready."""
+    return sized(table)[0]
+
+
+def with_facts(docs: DataFrame, facts: DataFrame, id_col: str, text_col: str, how: str = "inner") -> DataFrame:
+    """The rows of ``docs`` as struct ``row``, with the ``facts`` (unique ``key``, ``part``) about each as struct ``facts``.
+
+    Texts are shuffled only if there are too many facts for a broadcast, so name the few
+    rows that something is to happen to rather than the others.
+    """
+    rows = docs.select(F.struct("*").alias("row"), *row_key(docs, id_col, text_col))
+    named = facts.select("key", "part", F.struct(*[c for c in facts.columns if c not in ("key", "part")] or [F.lit(True)]).alias("facts"))
+    return rows.join(lookup(named), ["key", "part"], how).select("row", "facts")
 
 
-def with_facts(docs: DataFrame, facts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows of ``docs`` that ``facts`` (unique ``key``, ``part``) names, with its columns as struct ``_facts``."""
-    key, part = row_key(docs, id_col, text_col)
-    named = facts.select(F.col("key").alias("_key"), F.col("part").alias("_part"), F.struct("*").alias("_facts"))
-    return (docs.withColumns({"_own_key": key, "_own_part": part})
-            .join(lookup(named), (F.col("_own_key") == F.col("_key")) & (F.col("_own_part") == F.col("_part")))
-            .drop("_own_key", "_own_part", "_key", "_part"))
+def without(docs: DataFrame, names: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs`` that ``names`` (``key``, ``part``) does not name; see ``with_facts``."""
+    rows = docs.select(F.struct("*").alias("row"), *row_key(docs, id_col, text_col))
+    return rows.join(lookup(names.select("key", "part").distinct()), ["key", "part"], "left_anti").select("row.*")
 
 
 def map_rows(df: DataFrame, rows: Callable[[dict[str, list]], dict[str, list]], schema: str) -> DataFrame:

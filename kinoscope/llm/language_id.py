@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoscope.llm.common import lookup, map_rows, read, row_key, saved, with_facts
+from kinoscope.llm.common import lookup, map_rows, read, row_key, saved, with_facts, without
 
 BUCKETS = 4096  # hashed trigrams: the text model has this many numbers for each language
 
@@ -31,13 +31,18 @@ def _trigrams(text: bytes | None) -> np.ndarray:
     return np.bincount((code * np.uint32(2654435761)) >> np.uint32(20), minlength=BUCKETS)
 
 
+def language_code(label: Column) -> Column:
+    """The language that a declaration such as ``en``, ``EN`` or ``en-US`` names; null if it names none."""
+    return F.nullif(F.regexp_extract(F.lower(F.trim(label)), "^[^-_]*", 0), F.lit(""))
+
+
 def text_model(docs: DataFrame, text: Column, label: Column, sample: int = 5_000, least: int = 5) -> dict[str, np.ndarray]:
-    """Log probabilities of trigrams for each label that marks at least ``least`` rows.
+    """Log probabilities of trigrams for each language that is declared on at least ``least`` rows.
 
     Each label has a sample of its own, about ``sample`` rows chosen by a hash of the text,
     so that rare languages are known however large the others are.
     """
-    labelled = docs.where(label.isNotNull() & (label != "") & text.isNotNull()).select(label.alias("label"), text.cast("binary").alias("text"))
+    labelled = docs.select(language_code(label).alias("label"), text.cast("binary").alias("text")).where("label is not null and text is not null")
     known = lookup(labelled.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") >= least))
     chosen = labelled.join(known, "label").where(F.pmod(F.xxhash64("text"), F.col("n")) < sample).select("label", "text")
 
@@ -66,14 +71,14 @@ def _shares(counts: Column, prior: Column, strength: float) -> Column:
 def languages(rows: DataFrame, model: dict[str, np.ndarray], strength: float = 20.0, weight: float = 0.1) -> DataFrame:
     """The most probable language of each row of (key, part, text, declared, suffix, host).
 
-    Returns ``key``, ``part``, ``language``, ``probability``, ``text_language`` and ``n_trigrams``.
+    Returns ``key``, ``part``, ``declared``, ``language``, ``probability``, ``text_language`` and ``n_trigrams``.
     Missing evidence is left out: a row without letters is judged by the rest, and one
     without any gets the commonest language.  ``weight`` tempers the trigrams, which
     overlap and so repeat each other; equal languages are ordered by name.
     """
     names = sorted(model)
     if not names:
-        return rows.select("key", "part", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"),
+        return rows.select("key", "part", "declared", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"),
                            F.lit(None).cast("string").alias("text_language"), F.lit(0).cast("long").alias("n_trigrams"))
     table = np.stack([model[n] for n in names], axis=1)
 
@@ -85,24 +90,31 @@ def languages(rows: DataFrame, model: dict[str, np.ndarray], strength: float = 2
     scored = saved(map_rows(rows.select("key", "part", "declared", "suffix", "host", "text"), score,
                             f"key {kind}, part int, declared string, suffix string, host string, n_trigrams long, scores array<double>"))
     tongue = F.array_position("scores", F.array_max("scores")).cast("int")
-    votes = F.array(*[F.sum((tongue == i + 1).cast("double")) for i in range(len(names))]).alias("votes")
-    spoken = scored.where("n_trigrams > 0")
-    world = spoken.agg(votes).select(_shares(F.transform("votes", lambda n: F.coalesce(n, F.lit(0.0))), F.array(*[F.lit(1.0 / len(names))] * len(names)), strength).alias("world"))
-    suffixes = spoken.groupBy("suffix").agg(votes).crossJoin(F.broadcast(world)).select(F.col("suffix").alias("s"), _shares(F.col("votes"), F.col("world"), strength).alias("of_suffix"))
-    hosts = (spoken.groupBy("suffix", "host").agg(votes).join(suffixes, F.col("suffix").eqNullSafe(F.col("s")))
+    spoken = scored.where("n_trigrams > 0").select("suffix", "host", language_code(F.col("declared")).alias("declared"), tongue.alias("tongue"))
+
+    def votes(rows: DataFrame, *by: str) -> DataFrame:
+        """Rows by text language as one list of counts, gathered as rows so that many languages cost no more than few."""
+        counted = rows.groupBy(*by, "tongue").agg(F.count("*").cast("double").alias("n")).groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("tongue", "n"))).alias("n"))
+        return counted.withColumn("votes", F.transform(F.sequence(F.lit(1), F.lit(len(names))), lambda i: F.coalesce(F.try_element_at("n", i), F.lit(0.0)))).drop("n")
+
+    even = F.array_repeat(F.lit(1.0 / len(names)), len(names))
+    world = votes(spoken).select(_shares(F.col("votes"), even, strength).alias("world"))
+    suffixes = votes(spoken, "suffix").crossJoin(F.broadcast(world)).select(F.col("suffix").alias("s"), _shares(F.col("votes"), F.col("world"), strength).alias("of_suffix"))
+    hosts = (votes(spoken, "suffix", "host").join(suffixes, F.col("suffix").eqNullSafe(F.col("s")))
              .select(F.col("suffix").alias("hs"), F.col("host").alias("h"), _shares(F.col("votes"), F.col("of_suffix"), strength).alias("of_host")))
     # P(declaration | language): each language's votes for the declaration, against all its votes.
-    declared = (spoken.where("declared is not null").groupBy("declared").agg(votes).crossJoin(F.broadcast(spoken.where("declared is not null").agg(votes.alias("all"))))
+    told = spoken.where("declared is not null")
+    declared = (votes(told, "declared").crossJoin(F.broadcast(votes(told).withColumnRenamed("votes", "all")))
                 .select(F.col("declared").alias("d"), F.zip_with("votes", "all", lambda n, a: F.ln((n + 0.5) / (a + 1.0))).alias("of_declared")))
-    zeros = F.array(*[F.lit(0.0)] * len(names))
+    zeros = F.array_repeat(F.lit(0.0), len(names))
     fused = (scored.join(hosts, F.col("host").eqNullSafe(F.col("h")) & F.col("suffix").eqNullSafe(F.col("hs")), "left")
              .join(suffixes, F.col("suffix").eqNullSafe(F.col("s")), "left").crossJoin(F.broadcast(world))
-             .join(declared, F.col("declared") == F.col("d"), "left")
+             .join(declared, language_code(F.col("declared")) == F.col("d"), "left")
              .withColumn("total", _add(F.col("scores"), F.transform(F.coalesce("of_host", "of_suffix", "world"), F.ln), F.coalesce("of_declared", zeros))))
     best = F.array_max("total")
     chance = 1 / F.aggregate("total", F.lit(0.0), lambda a, x: a + F.exp(x - best))
-    known = F.array(*[F.lit(n) for n in names])
-    return fused.select("key", "part", F.element_at(known, F.array_position("total", best).cast("int")).alias("language"), chance.alias("probability"),
+    known = F.lit(names)
+    return fused.select("key", "part", "declared", F.element_at(known, F.array_position("total", best).cast("int")).alias("language"), chance.alias("probability"),
                         F.when(F.col("n_trigrams") > 0, F.element_at(known, tongue)).alias("text_language"), "n_trigrams")
 
 
@@ -113,11 +125,17 @@ def _document_rows(docs: DataFrame, id_col: str, text_col: str, declared_col: st
 
 def known_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", declared_col: str = "lang",
                    host_col: str = "source", least: float = 0.5) -> DataFrame:
-    """``docs`` whose text has letters and a language of at least ``least`` probability, set in ``declared_col``."""
+    """``docs`` whose text has letters and a language of at least ``least`` probability.
+
+    ``declared_col`` becomes that language where it names another one or none.
+    """
     model = text_model(docs, F.col(f"`{text_col}`"), F.col(f"`{declared_col}`"))
-    found = languages(_document_rows(docs, id_col, text_col, declared_col, host_col), model)
-    sure = found.where((F.col("n_trigrams") > 0) & (F.col("probability") >= least)).dropDuplicates(["key", "part"])
-    return with_facts(docs, sure, id_col, text_col).withColumn(declared_col, F.col("_facts.language")).drop("_facts")
+    found = saved(languages(_document_rows(docs, id_col, text_col, declared_col, host_col), model).dropDuplicates(["key", "part"]))
+    sure = (F.col("n_trigrams") > 0) & (F.col("probability") >= least)
+    kept = without(docs, found.where(~sure), id_col, text_col)
+    wrong = found.where(sure & ~language_code(F.col("declared")).eqNullSafe(F.col("language"))).select("key", "part", "language")
+    return with_facts(kept, wrong, id_col, text_col, "left").select(
+        *[(F.coalesce("facts.language", f"row.`{c}`") if c == declared_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

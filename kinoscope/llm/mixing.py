@@ -12,13 +12,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinoscope.llm.common import WORD, read, row_key, saved
 from kinoscope.operators.common import checked_broadcast
 
-BLOCKS = 2048  # of each source: the drawing plan has one row for each, whatever the corpus holds
+# The drawing plan has a row for each block, so it stays small beside the corpus.
+LEAST_BLOCKS, BLOCKS_A_SHARD = 2048, 32  # of each source
 
 
 def capped_shares(sizes: Mapping, weights: Mapping, total: float, limit: float) -> dict:
@@ -54,7 +55,8 @@ def _draws(blocks: DataFrame, seed: int) -> DataFrame:
     """How often each block (source, block, size, target, source_size) is drawn.
 
     After the whole passes, blocks join in random order while they fit into what is left
-    of the target; a few rounds fill the gap that a large block leaves.
+    of the target; a few rounds fill the gap that a large block leaves, and one more block
+    may go beyond the target if that is nearer to it.
     """
     source = Window.partitionBy("source")
     order = source.orderBy(F.xxhash64("block", F.lit(seed)), "block")
@@ -65,63 +67,74 @@ def _draws(blocks: DataFrame, seed: int) -> DataFrame:
         out = (out.withColumn("left", F.col("rest") - F.sum(F.when(F.col("more"), F.col("size")).otherwise(0)).over(source))
                .withColumn("upto", F.sum(F.when(fits, F.col("size")).otherwise(0)).over(order))
                .withColumn("more", F.col("more") | (fits & (F.col("upto") <= F.col("left")))))
+    left = F.col("rest") - F.sum(F.when(F.col("more"), F.col("size")).otherwise(0)).over(source)
+    nearer = F.when(~F.col("more") & (F.col("size") > 0) & (F.col("size") < 2 * left), F.struct("size", "block"))
+    out = out.withColumn("nearer", nearer).withColumn("more", F.col("more") | F.coalesce(F.col("nearer") == F.min("nearer").over(source), F.lit(False)))
     return out.select("source", "block", (F.col("passes") + F.col("more").cast("int")).cast("int").alias("times"))
 
 
 def mixing_plan(docs: DataFrame, weights, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                share: float = 1.0, limit: float = 3.0, shards: int = 64, seed: int = 7) -> tuple[DataFrame, DataFrame]:
+                share: float = 1.0, limit: float = 3.0, shards: int | None = None, shard_words: int = 50_000_000, seed: int = 7) -> tuple[DataFrame, DataFrame, int]:
     """Plan a mix; ``weights`` gives the weight of each source from the sorted list of sources (null last).
 
     Returns the documents (``id``, ``key``, ``part``, ``source``, ``block``, ``size`` in words,
-    ``source_size``, ``target``) and the draws (``source``, ``block``, ``pass``, ``shard``).
-    The mix has ``share`` of all words; no document is drawn more than ``limit`` times.
-    Null and empty texts have size 0; rows without a source are a source of their own.
-    The driver holds one number for each source, as it does for its weight.
+    ``source_size``, ``target``), the draws (``source``, ``block``, ``pass``, ``shard``) and the
+    number of blocks.  The mix has ``share`` of all words; no document is drawn more than
+    ``limit`` times.  There are 64 shards or one for every ``shard_words``, unless ``shards`` is given.
+    Null and empty texts have size 0; rows without a source are a source of their own;
+    repeated rows are drawn together.  The driver holds, for each source, its size and its
+    quota in every shard.
     """
+    key, part = row_key(docs, id_col, text_col)
     rows = saved(docs.select(
-        F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"), *place(docs, id_col, text_col, seed),
+        F.col(f"`{id_col}`").alias("id"), key, part, F.col(f"`{source_col}`").alias("source"),
         F.coalesce(F.regexp_count(F.col(f"`{text_col}`"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     sizes = {r[0]: r[1] for r in rows.groupBy("source").agg(F.sum("size")).collect()}
     names = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
-    target = capped_shares(sizes, weights(names), share * sum(sizes.values()), limit)
-    goals = docs.sparkSession.createDataFrame(
-        [(s, sizes[s], float(target[s])) for s in names], f"source {dict(rows.dtypes)['source']}, source_size long, target double")
-    known = checked_broadcast(goals).withColumnRenamed("source", "name")
-    rows = rows.join(known, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
+    total = share * sum(sizes.values())
+    shards = shards or max(64, int(-(-total // shard_words)))
+    n_blocks = max(LEAST_BLOCKS, BLOCKS_A_SHARD * shards)
+    target = capped_shares(sizes, weights(names), total, limit)
+    kind = dict(rows.dtypes)["source"]
+    goals = docs.sparkSession.createDataFrame([(s, sizes[s], float(target[s])) for s in names], f"name {kind}, source_size long, target double")
+    rows = (rows.withColumn("block", block_of(F.col("key"), F.col("part"), seed, n_blocks))
+            .join(checked_broadcast(goals), F.col("source").eqNullSafe(F.col("name")), "left").drop("name"))
     blocks = rows.groupBy("source", "block", "source_size", "target").agg(F.sum("size").alias("size"))
     times = saved(_draws(blocks, seed))
     drawn = {r[0]: r[1] for r in times.groupBy("source").agg(F.sum("times")).collect()}
-    dealt = split_tree(np.array([drawn.get(s) or 0 for s in names]), shards, seed)
-    ends = dealt.cumsum(axis=0)
-    parts = docs.sparkSession.createDataFrame(
-        [(s, [int(x) for x in ends[:, i]]) for i, s in enumerate(names)], f"name {dict(rows.dtypes)['source']}, ends array<long>")
+    ends = split_tree(np.array([drawn.get(s) or 0 for s in names]), shards, seed).cumsum(axis=0)
+    quotas = docs.sparkSession.createDataFrame([(s, [0, *map(int, ends[:, i])]) for i, s in enumerate(names)], f"name {kind}, ends array<long>")
+    # Each shard takes its quota from the permuted draws, behind those of the shards before it.
+    held = (quotas.select("name", "ends", F.explode(F.sequence(F.lit(1), F.size("ends") - 1)).alias("n"))
+            .select("name", (F.col("n") - 1).alias("shard"), F.get("ends", F.col("n") - 1).alias("before"), F.get("ends", "n").alias("upto")).where("upto > before")
+            .select("name", "shard", F.explode(F.sequence(F.col("before") + 1, F.col("upto"))).alias("at")))
     order = Window.partitionBy("source").orderBy("pass", F.xxhash64("block", "pass", F.lit(seed)), "block")
     draws = (times.where("times > 0").select("source", "block", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("pass"))
-             .withColumn("place", F.row_number().over(order)).join(checked_broadcast(parts), F.col("source").eqNullSafe(F.col("name")))
-             .select("source", "block", "pass", F.size(F.filter("ends", lambda e: e < F.col("place"))).alias("shard")))
-    return rows, draws
+             .withColumn("place", F.row_number().over(order)).join(held, F.col("source").eqNullSafe(F.col("name")) & (F.col("place") == F.col("at")))
+             .select("source", "block", "pass", "shard"))
+    return rows, draws, n_blocks
 
 
-def place(docs: DataFrame, id_col: str, text_col: str, seed: int) -> list:
-    """The columns that name a row (see ``row_key``) and the block that it falls into."""
-    key, part = row_key(docs, id_col, text_col)
-    return [key, part, F.pmod(F.xxhash64(key, part, F.lit(seed)), F.lit(BLOCKS)).cast("int").alias("block")]
+def block_of(key: Column, part: Column, seed: int, n_blocks: int) -> Column:
+    """The block that a row with this name (see ``row_key``) falls into."""
+    return F.pmod(F.xxhash64(key, part, F.lit(seed)), F.lit(n_blocks)).cast("int")
 
 
-def mixed(docs: DataFrame, weights, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-          shards: int = 64, seed: int = 7, **options) -> DataFrame:
+def mixed(docs: DataFrame, weights, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 7, **options) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as it is drawn, with ``mix_shard`` and ``mix_place``.
 
-    Rows of a shard lie together, shuffled by ``mix_place``.
+    Rows of a shard lie together, shuffled by ``mix_place``.  Columns of ``docs`` with these
+    two names are replaced.
     """
-    _, draws = mixing_plan(docs, weights, id_col, text_col, source_col, shards=shards, seed=seed, **options)
-    draws = draws.select(F.col("source").alias("__source"), F.col("block").alias("__block"), F.col("pass").alias("__pass"), F.col("shard").alias("mix_shard"))
-    key, part, block = place(docs, id_col, text_col, seed)
-    source = F.col(f"`{source_col}`")
-    return (docs.withColumn("__at", block).join(checked_broadcast(draws, 500_000), source.eqNullSafe(F.col("__source")) & (F.col("__at") == F.col("__block")))
-            .withColumn("mix_place", F.xxhash64(key, part, "__pass", F.lit(seed)))
-            .drop("__at", "__source", "__block", "__pass")
-            .repartition("mix_shard").sortWithinPartitions("mix_shard", "mix_place"))
+    _, draws, n_blocks = mixing_plan(docs, weights, id_col, text_col, source_col, seed=seed, **options)
+    draws = saved(draws.withColumnsRenamed({"source": "of_source", "block": "of_block"}))
+    shards = draws.agg(F.max("shard")).first()[0] or 0
+    key, part = row_key(docs, id_col, text_col)
+    rows = docs.select(F.struct("*").alias("row"), key, part, F.col(f"`{source_col}`").alias("source")).withColumn("block", block_of(F.col("key"), F.col("part"), seed, n_blocks))
+    return (rows.join(checked_broadcast(draws, 500_000), F.col("source").eqNullSafe(F.col("of_source")) & (F.col("block") == F.col("of_block")))
+            .select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c.lower() not in ("mix_shard", "mix_place")],
+                    F.col("shard").alias("mix_shard"), F.xxhash64("key", "part", "pass", F.lit(seed)).alias("mix_place"))
+            .repartition(shards + 1, "mix_shard").sortWithinPartitions("mix_shard", "mix_place"))
 
 
 def rising(names: list) -> dict:
@@ -130,8 +143,9 @@ def rising(names: list) -> dict:
 
 
 def document_draws(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix with rising source weights takes."""
-    rows, draws = mixing_plan(read(spark, data_dir, "documents"), rising)
-    times = draws.groupBy(F.col("source").alias("name"), F.col("block").alias("at")).agg(F.count("*").alias("times"))
-    return (rows.join(times, F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("at")), "left")
-            .select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken")))
+    """How many words of each document the shards of a mix with rising source weights hold, and which shards."""
+    rows, draws, _ = mixing_plan(read(spark, data_dir, "documents"), rising)
+    held = draws.groupBy(F.col("source").alias("name"), F.col("block").alias("at")).agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+    return (rows.join(held, F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("at")), "left")
+            .withColumn("shards", F.coalesce("shards", F.array().cast("array<int>")))
+            .select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards"))

@@ -2,8 +2,9 @@
 
 The statistics of each language and source get a robust centre and spread: the minimum
 covariance determinant estimate, found by fitting mean and covariance to the closest
-three quarters of the group again and again.  Documents beyond a Mahalanobis distance
-that ordinary ones hardly ever reach are rejected.
+three quarters of the group again and again, from two starting points.  Documents beyond
+a Mahalanobis distance that ordinary ones hardly ever reach are rejected; how far that is
+follows from the distances of the group's inner documents.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from kinoscope.llm.common import read, row_key, saved
 
 FEATURES = ["word_length", "symbols", "repeated_lines", "repeated_words"]
-MEDIAN = 3.357  # of the chi-squared distribution with four degrees of freedom
-FLOOR = 0.05  # least spread of a feature; most groups have no symbols or repeats at all
+# Of the chi-squared distribution with four degrees of freedom: the median, and what 75% and 99.9% stay below.
+MEDIAN, INNER, OUTER = 3.357, 5.385, 18.467
+# Least spread of each feature; most groups have no symbols or repeats at all.  Short texts
+# vary in their word length, and a line or phrase that occurs twice is common.
+FLOOR = {"word_length": 0.15, "symbols": 0.05, "repeated_lines": 0.1, "repeated_words": 0.15}
 
 
 def text_statistics(docs: DataFrame, id_col: str, text_col: str, *more: str) -> DataFrame:
@@ -50,7 +54,7 @@ def text_statistics(docs: DataFrame, id_col: str, text_col: str, *more: str) ->
 
 
 def _spread(x: str, y: str) -> Column:
-    return (F.covar_pop(x, y) + F.lit(FLOOR**2 if x == y else 0.0)).alias(f"{x}*{y}")
+    return (F.covar_pop(x, y) + F.lit(FLOOR[x] ** 2 if x == y else 0.0)).alias(f"{x}*{y}")
 
 
 def _cholesky(rows: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def _cholesky(rows: DataFrame) -> DataFrame:
     for i, x in enumerate(FEATURES):
         for j, y in enumerate(FEATURES[: i + 1]):
             left = F.col(f"`{y}*{x}`") - sum((F.col(f"L_{i}_{k}") * F.col(f"L_{j}_{k}") for k in range(j)), F.lit(0.0))
-            rows = rows.withColumn(f"L_{i}_{j}", F.sqrt(F.greatest(left, F.lit(FLOOR**4))) if i == j else left / F.col(f"L_{j}_{j}"))
+            rows = rows.withColumn(f"L_{i}_{j}", F.sqrt(F.greatest(left, F.lit(1e-6))) if i == j else left / F.col(f"L_{j}_{j}"))
     return rows
 
 
@@ -73,34 +77,44 @@ def _distance(rows: DataFrame, groups: DataFrame, group: list[str]) -> DataFrame
 
 
 def robust_distances(rows: DataFrame, group: list[str], steps: int = 3, share: float = 0.75) -> DataFrame:
-    """``rows`` (with the columns ``FEATURES``) and ``d2``, their squared robust distance within ``group``.
+    """``rows`` (with the columns ``FEATURES``) with ``d2``, their squared robust distance within ``group``, and ``limit``.
 
-    The first centre is the median with equal spreads.  Distances are scaled so that half
+    The estimate starts from the medians and from the lower quartiles, each with equal
+    spreads; the fit with the smaller determinant counts.  Distances are scaled so that half
     of each group lies within the median of the distribution they have for normal data.
+    ``limit`` is what 99.9% of such data stay below, and more where that ``share`` of the
+    group reaches further out than of such data.
     """
-    centre = rows.groupBy(*group).agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"mean_{x}") for x in FEATURES],
-                                      *[F.lit(1.0 if i == j else 0.0).alias(f"L_{i}_{j}") for i in range(4) for j in range(i + 1)])
-    out = _distance(rows, centre, group)
-    for _ in range(steps):
-        out = saved(out)
-        limit = out.groupBy(*group).agg(F.percentile_approx("d2", share, 1000).alias("limit")).withColumnsRenamed({g: f"in_{g}" for g in group})
-        closest = out.join(limit, [F.col(g).eqNullSafe(F.col(f"in_{g}")) for g in group]).where("d2 <= limit")
-        fitted = closest.groupBy(*group).agg(*[F.avg(x).alias(f"mean_{x}") for x in FEATURES],
-                                             *[_spread(x, y) for i, x in enumerate(FEATURES) for y in FEATURES[i:]])
-        out = _distance(out, _cholesky(fitted), group)
-    out = saved(out)
-    scale = out.groupBy(*group).agg(F.greatest(F.percentile_approx("d2", 0.5, 1000) / MEDIAN, F.lit(1.0)).alias("scale")).withColumnsRenamed({g: f"in_{g}" for g in group})
-    return out.join(scale, [F.col(g).eqNullSafe(F.col(f"in_{g}")) for g in group]).withColumn("d2", F.col("d2") / F.col("scale")).drop("scale", *[f"in_{g}" for g in group])
+    fits = []
+    for quantile in (0.5, 0.25):
+        fit = rows.groupBy(*group).agg(*[F.percentile_approx(x, quantile, 1000).alias(f"mean_{x}") for x in FEATURES],
+                                       *[F.lit(1.0 if i == j else 0.0).alias(f"L_{i}_{j}") for i in range(4) for j in range(i + 1)])
+        for _ in range(steps):
+            out = saved(_distance(rows, fit, group))
+            inner = out.groupBy(*group).agg(F.percentile_approx("d2", share, 1000).alias("inner")).withColumnsRenamed({g: f"in_{g}" for g in group})
+            closest = out.join(inner, [F.col(g).eqNullSafe(F.col(f"in_{g}")) for g in group]).where("d2 <= inner")
+            fit = saved(_cholesky(closest.groupBy(*group).agg(*[F.avg(x).alias(f"mean_{x}") for x in FEATURES],
+                                                              *[_spread(x, y) for i, x in enumerate(FEATURES) for y in FEATURES[i:]])))
+        fits.append(fit)
+    volume = F.col("L_0_0") * F.col("L_1_1") * F.col("L_2_2") * F.col("L_3_3")
+    both = fits[0].withColumn("start", F.lit(0)).unionByName(fits[1].withColumn("start", F.lit(1)))
+    best = both.groupBy(*group).agg(F.min_by(F.struct(*[c for c in fits[0].columns if c not in group]), F.struct(volume, "start")).alias("fit")).select(*group, "fit.*")
+    out = saved(_distance(rows, best, group))
+    scale = F.greatest(F.percentile_approx("d2", 0.5, 1000) / MEDIAN, F.lit(1.0))
+    reach = F.greatest(F.percentile_approx("d2", share, 1000) / scale / INNER, F.lit(1.0))
+    of = out.groupBy(*group).agg(scale.alias("scale"), (OUTER * reach).alias("limit")).withColumnsRenamed({g: f"in_{g}" for g in group})
+    return out.join(of, [F.col(g).eqNullSafe(F.col(f"in_{g}")) for g in group]).withColumn("d2", F.col("d2") / F.col("scale")).drop("scale", *[f"in_{g}" for g in group])
 
 
 def judged_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
-                 limit: float = 120.0, least: int = 50) -> DataFrame:
-    """The statistics of each row, ``base_failed`` for plain rules, ``d2`` and ``kept``.
+                 least: int = 50) -> DataFrame:
+    """The statistics of each row, ``base_failed`` for plain rules, ``d2``, ``limit`` and ``kept``.
 
     Texts of under ten words or with over a fifth of their words in repeated windows fail
-    at once and do not shape the estimates.  The others are kept up to a squared distance
-    of ``limit``.  Sources with fewer than ``least`` such rows in a language are judged
-    together.  Rows without a language or source form groups of their own.
+    at once and do not shape the estimates.  The others are kept up to the squared distance
+    ``limit`` of their group.  Sources with fewer than ``least`` such rows in a language are judged
+    together.  Rows without a language or source form groups of their own;
+    repeated rows are judged each.
     """
     docs = docs.withColumns({"_lang": F.col(f"`{lang_col}`"), "_source": F.col(f"`{source_col}`")})
     rows = saved(text_statistics(docs, id_col, text_col, "_lang", "_source").withColumn(
@@ -113,8 +127,8 @@ def judged_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sound = (sound.join(large, F.col("_lang").eqNullSafe(F.col("l")) & F.col("_source").eqNullSafe(F.col("s")), "left")
              .withColumn("_group", F.when(F.col("large"), F.struct("_source"))).drop("l", "s", "large"))
     far = robust_distances(saved(sound), ["_lang", "_group"])
-    return (rows.where("base_failed").withColumn("d2", F.lit(None).cast("double")).unionByName(far.select(*rows.columns, "d2"))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("d2") <= limit)).drop("_lang", "_source"))
+    return (rows.where("base_failed").withColumns({"d2": F.lit(None).cast("double"), "limit": F.lit(None).cast("double")}).unionByName(far.select(*rows.columns, "d2", "limit"))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("d2") <= F.col("limit"))).drop("_lang", "_source"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

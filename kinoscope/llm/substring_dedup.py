@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoscope.llm.common import keyed, map_rows, read, saved, with_facts
+from kinoscope.llm.common import keyed, lookup, map_rows, read, saved, with_facts, without
 from kinoscope.llm.fingerprints import mix, slide, text_windows, text_words, word_edges
 
 KEY = ["key", "part"]
@@ -107,9 +107,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     known = saved(map_rows(rows, _digests, f"id {kind}, key {kind}, part int, n_words long, sha string"))
     # Of texts with the same words one stays in question; the others are repeats as a whole.
     texts = (known.where(F.col("n_words") >= length).groupBy("sha")
-             .agg(F.count("*").alias("copies"), F.min(F.struct(*KEY)).alias("one")))
-    asked = saved(texts.select("one.*", "copies"))
-    text = rows.drop("id").join(asked.hint("shuffle_hash"), KEY)
+             .agg(F.count("*").alias("copies"), F.min(F.struct(*KEY)).alias("one")).where("copies > 1"))
+    copied = saved(known.select("sha", *KEY).join(texts.select("sha", "one"), "sha").select("sha", *KEY, (F.struct(*KEY) == F.col("one")).alias("stays")))
+    text = rows.drop("id").join(lookup(copied.where("not stays").select(*KEY).distinct()), KEY, "left_anti")
     sizes = [-(-length // 2**k) for k in range(levels - 1, -1, -1)]
     found, before = None, None
     for size in sizes:
@@ -119,9 +119,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         repeated = windows.groupBy("hash").agg(F.sum("times").alias("n")).where("n > 1").select("hash")
         found = windows.select(*KEY, "hash").join(repeated, "hash").groupBy(*KEY).agg(F.collect_list("hash").alias("found"))
         before = size
-    cut = map_rows(text.where("copies = 1").select(*KEY, "text").join(found.hint("shuffle_hash"), KEY), _covered(length),
-                   f"key {kind}, part int, spans array<struct<start:long,end:long>>, n_removed long, kept_sha256 string")
-    copied = texts.where("copies > 1").select("sha", F.lit(True).alias("copied"))
+    found = found.join(copied.select(*KEY), KEY, "left_anti")
+    cut = map_rows(text.select(*KEY, "text").join(found.hint("shuffle_hash"), KEY), _covered(length),
+                   f"key {kind}, part int, spans array<struct<start:long,end:long>>, n_removed long, kept_sha256 string").dropDuplicates(KEY)
+    copied = copied.select("sha", F.lit(True).alias("copied")).distinct()
     nothing = F.lit(sha256(b"").hexdigest())
     return (known.join(copied, "sha", "left").join(cut, KEY, "left").select(
         "id", *KEY, "n_words",
@@ -135,8 +136,7 @@ def without_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Rows that lose all their words go; rows that had none stay as they are.
     """
-    found = repeated_passages(docs, id_col, text_col, length)
-    left = found.where("n_words = 0 or n_removed < n_words").dropDuplicates(KEY).select(*KEY, "spans")
+    found = saved(repeated_passages(docs, id_col, text_col, length).where("n_removed > 0").select(*KEY, "n_words", "n_removed", "spans").dropDuplicates(KEY))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -153,9 +153,11 @@ def without_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    text, spans = F.col(f"`{text_col}`"), F.col("_facts.spans")
-    return (with_facts(docs, left, id_col, text_col)
-            .withColumn(text_col, F.coalesce(cut(F.when(F.size(spans) > 0, text), spans), text)).drop("_facts"))
+    left = without(docs, found.where("n_removed = n_words"), id_col, text_col)
+    text, spans = F.col(f"row.`{text_col}`"), F.col("facts.spans")
+    shorter = F.coalesce(cut(F.when(spans.isNotNull(), text), spans), text)
+    return with_facts(left, found.where("n_removed < n_words").select(*KEY, "spans"), id_col, text_col, "left").select(
+        *[(shorter if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoscope.llm.common import keyed, map_rows, read
+from kinoscope.llm.common import keyed, map_rows, read, saved
 
 # Cyrillic and Greek letters that look like Latin ones, and digits and signs used for letters.
 FOLD = str.maketrans("авеіјкмнорстухѕαεικνορτυχ013457@$", "abeijkmhopctyxsaeiknoptuxoieasta" + "s")
@@ -70,17 +70,25 @@ class Lexicon:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, a + b * distinct + c * dense))))
 
 
-def learn_lexicon(labelled: DataFrame, text: Column, toxic: Column, sample: int = 20_000, least: int = 5, odds: float = 8.0,
-                  size: int = 2000) -> Lexicon:
-    """Learn a lexicon from about ``sample`` labelled rows, chosen by a hash of their text.
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+                   sample: int = 20_000) -> DataFrame:
+    """``text`` and ``toxic`` of about ``sample`` labelled documents, chosen by a hash of their id.
+
+    Only the sampled ids, a bounded number, are joined with the documents, by broadcast.
+    """
+    known = labels.where(F.col(f"`{label_col}`").isNotNull()).select(F.col(f"`{id_col}`").alias("key"), F.col(f"`{label_col}`").alias("toxic"))
+    chosen = saved(known.where(F.pmod(F.xxhash64("key"), F.lit(max(known.count(), 1))) < sample))
+    return docs.select(F.col(f"`{id_col}`").alias("key"), F.col(f"`{text_col}`").alias("text")).join(F.broadcast(chosen), "key").drop("key")
+
+
+def learn_lexicon(labelled: DataFrame, text: Column, toxic: Column, least: int = 5, odds: float = 8.0, size: int = 2000) -> Lexicon:
+    """Learn a lexicon from a bounded number of labelled rows (see ``labelled_texts``), which are read once.
 
     Terms are kept that occur in at least ``least`` toxic texts and are ``odds`` times as
     common there as in others, the ``size`` most telling ones at most.  Two-word phrases
     with such a term that only occur in harmless texts become exceptions.
     """
-    total = labelled.count()
-    chosen = (labelled.where(F.pmod(F.xxhash64(text), F.lit(max(total, 1))) < sample)
-              .select(text.alias("text"), (toxic == 1).alias("toxic")))
+    chosen = saved(labelled.select(text.alias("text"), (toxic == 1).alias("toxic")))
     counts = {bool(k): n for k, n in chosen.where("toxic is not null").groupBy("toxic").count().collect()}
     bad, good = counts.get(True, 0), counts.get(False, 0)
     if not bad or not good:
@@ -135,7 +143,7 @@ def learn_lexicon(labelled: DataFrame, text: Column, toxic: Column, sample: int
 
 
 def toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``score`` (0 to 1) of every row; null and empty texts get the score of a text without terms."""
+    """``id`` and ``score`` (0 to 1) of every row, repeated ones too; null and empty texts get the score of a text without terms."""
     rows = keyed(docs, id_col, text_col).select("id", F.col("text").cast("string").alias("text"))
     return map_rows(rows, lambda b: {"id": b["id"], "score": [lexicon.score(t) for t in b["text"]]}, f"id {dict(rows.dtypes)['id']}, score double")
 
@@ -148,7 +156,6 @@ def held_out(doc_id: Column) -> Column:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity score of every document by a lexicon learnt from four fifths of the labels."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
-    known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    lexicon = learn_lexicon(docs.select("doc_id", "text").join(known, "doc_id"), F.col("text"), F.col("toxic"))
+    lexicon = learn_lexicon(labelled_texts(docs, labels.where(~held_out(F.col("doc_id")))), F.col("text"), F.col("toxic"))
     found = toxicity(docs, lexicon)
     return found.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

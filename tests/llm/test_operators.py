@@ -119,7 +119,7 @@ def test_mix_meets_its_targets_and_repeats(docs):
     words = defaultdict(int)
     for r in first.collect():
         words[r.source] += len(split(r.text))
-    rows, _ = mixing.mixing_plan(docs.where("length(text) < 1000"), mixing.rising)
+    rows, *_ = mixing.mixing_plan(docs.where("length(text) < 1000"), mixing.rising)
     for r in rows.select("source", "target").distinct().collect():
         assert abs(words[r.source] - r.target) <= 0.1 * r.target
 
