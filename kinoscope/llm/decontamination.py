@@ -43,12 +43,13 @@ def contaminated_texts(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     marked = F.concat(F.array(F.lit("")), F.coalesce(plain_words(F.col("text").cast("string")), F.array().cast("array<string>")))
     texts = keyed(docs, id_col, text_col).select("id", "key", "part", marked.alias("words"))
     vocabulary = lookup(windows.select(F.explode("window").alias("word")).distinct())
-    used = texts.select(F.explode("words").alias("word")).join(vocabulary, "word").groupBy("word").agg(F.count("*").alias("n"))
+    # Outer explodes keep Spark from splitting each text again to test for words.
+    used = texts.select(F.explode_outer("words").alias("word")).join(vocabulary, "word").groupBy("word").agg(F.count("*").alias("n"))
     ranked = (windows.select("*", F.posexplode("window").alias("offset", "word")).join(used, "word", "left")
               .groupBy("item", "window").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "offset")).alias("rarest")))
     rare, small = sized(ranked.where("rarest.n > 0").select("item", "window", "rarest.word", "rarest.offset"))
 
-    words = texts.select("*", (F.size("words") - 1).alias("n_words"), F.posexplode("words").alias("pos", "word"))
+    words = texts.select("*", (F.size("words") - 1).alias("n_words"), F.posexplode_outer("words").alias("pos", "word"))
     if small:  # the join happens where the text is; its words are at hand
         near, first = F.col("words"), F.lit(0)
     else:  # words are shuffled, so each takes along only those that a window around it can hold
