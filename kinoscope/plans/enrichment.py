@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoscope.functions import bare_title, display_title as display_of, match_key, page_request_url, rating_tier as tier_of
+from kinoscope.functions import bare_title, display_title as display_of, match_key as key_of, page_request_url, rating_tier as tier_of
 from kinoscope.functions import url_slug as slug_of
 from kinoscope.functions.text import DEFAULT_PAGE_TEMPLATE
 from kinoscope.operators import catalog, enrich, history, reports
@@ -143,7 +143,7 @@ def unresolved_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = materialize(inputs.hits(spark, data_dir))
     titles = _all_chosen(spark, data_dir).groupBy(F.col("base_title").alias("title")).agg(F.count(F.lit(1)).alias("channels"))
     unresolved = titles.join(hits.select(F.col("query").alias("title")), "title", "left_anti")
-    near = one_slip_apart(unresolved.withColumn("key", match_key(bare_title("title"))), hits.select("query", "film_id", match_key(bare_title("query")).alias("key")))
+    near = one_slip_apart(unresolved.withColumn("key", key_of(bare_title("title"))), hits.select("query", "film_id", key_of(bare_title("query")).alias("key")))
     best = near.groupBy("title").agg(F.min(F.struct("distance", "query", "film_id")).alias("best"), F.max("channels").alias("channels"))
     return best.select("title", "best.query", "best.film_id", "best.distance", "channels")
 

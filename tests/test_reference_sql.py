@@ -35,6 +35,8 @@ JOBS = {name: _job(name) for name in oracle_queries()}
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
