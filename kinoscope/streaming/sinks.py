@@ -23,16 +23,17 @@ class BatchSink:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def committed(self) -> dict[int, str]:
+    def committed(self, batch_id: int | None = None) -> dict[int, str]:
+        """Folders of the committed batches by id, or of one batch only."""
         found: dict[int, str] = {}
         for name in sorted(list_dir(self.spark, self.root)):
             m = _BATCH.match(name)
-            if m and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+            if m and batch_id in (None, int(m.group(1))) and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
                 found.setdefault(int(m.group(1)), f"{self.root}/{name}")
         return found
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        if batch_id in self.committed():
+        if self.committed(batch_id):
             return
         df.write.mode("errorifexists").parquet(f"{self.root}/batch-{batch_id:09d}-{uuid.uuid4().hex[:8]}")
 
