@@ -1,4 +1,4 @@
-"""Registered corpus jobs on tables made up here: their digests, repeated rows, clashing columns."""
+"""Corpus jobs on tables made up here: their digests, repeated rows, clashing columns."""
 
 from __future__ import annotations
 
