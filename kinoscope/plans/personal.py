@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinoscope.operators import history, personal, reports
+from kinoscope.operators import history, personal, reports, taste
 from kinoscope.operators.ranking import with_position
 from kinoscope.operators.common import checked_broadcast
 from kinoscope.plans import inputs
@@ -184,3 +184,11 @@ def missed_watchlist_films(spark: SparkSession, data_dir: str) -> DataFrame:
     meant = personal.wishes_by_original_title(films.join(originals, "title"), wishes)
     known = personal.watchlist_matches(films, personal.watchlist_keys(wishes))
     return meant.join(known, ["user_id", "title", "channel"], "left_anti")
+
+
+def predict_user_stars(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """For every user who has given stars, the new films of the week that should please them most, with the stars expected."""
+    ratings = materialize(inputs.ratings(spark, data_dir))
+    films = materialize(inputs.new_films(spark, data_dir))
+    rated = personal.attach_user_ratings(films, personal.rating_lookup(ratings))
+    return taste.predicted_stars(films, rated, taste.learn_taste(ratings), k)
