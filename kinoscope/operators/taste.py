@@ -50,8 +50,11 @@ def learn_taste(ratings: DataFrame, factors: int = FACTORS, seed: int = 1) -> Ta
     """Learn from ``flatten_ratings`` rows; without any stars nobody is known.
 
     Ratings without stars are left out; of repeated ratings of a film the mean counts.
+    The factors are first learnt without a fifth of the ratings; how well they explain
+    that fifth decides how much they count, so that chance likings count for little.
     """
-    given = materialize(ratings.where("stars IS NOT NULL").select("user_id", F.col("stars").cast("double").alias("stars"), traits("title", "original_title").alias("traits")))
+    given = materialize(ratings.where("stars IS NOT NULL").select("user_id", F.col("stars").cast("double").alias("stars"), traits("title", "original_title").alias("traits"))
+                        .withColumn("held_out", F.pmod(F.xxhash64("user_id", "traits"), F.lit(5)) == 0))
     mean = given.agg(F.avg("stars")).first()[0] or 0.0
 
     def offset(value: Column) -> Column:
@@ -59,20 +62,23 @@ def learn_taste(ratings: DataFrame, factors: int = FACTORS, seed: int = 1) -> Ta
 
     users = with_position(given.groupBy("user_id").agg(offset(F.col("stars") - mean)), [F.col("user_id")], "user")
     rest = materialize(given.join(users, "user_id").withColumn("trait", F.explode("traits"))
-                       .groupBy("user", "trait").agg(F.avg(F.col("stars") - mean - F.col("offset")).alias("rest")))
+                       .groupBy("user", "trait").agg(F.avg(F.col("stars") - mean - F.col("offset")).alias("rest"), F.max("held_out").alias("held_out")))
     known = with_position(rest.groupBy("trait").agg(offset(F.col("rest"))), [F.col("trait")], "item")
-    left = rest.join(known, "trait").select("user", "item", (F.col("rest") - F.col("offset")).cast("float").alias("rest"))
-    if left.isEmpty():  # stars for films without a title or a director
-        none = F.array_repeat(F.lit(0.0).cast("float"), factors).alias("factors")
-        return Taste(mean, users.select("user_id", "offset", none), known.select("trait", "offset", none), factors)
-    model = ALS(rank=factors, userCol="user", itemCol="item", ratingCol="rest", seed=seed).fit(left)
-
-    def with_factors(side: DataFrame, found: DataFrame, number: str, name: str) -> DataFrame:
-        found = found.select(F.col("id").alias(number), F.col("features").alias("factors"))
-        none = F.array_repeat(F.lit(0.0).cast("float"), factors)
+    left = materialize(rest.join(known, "trait").select("user", "item", (F.col("rest") - F.col("offset")).cast("float").alias("rest"), "held_out"))
+    none = F.array_repeat(F.lit(0.0), factors)
+    if left.where("NOT held_out").isEmpty():  # hardly any stars, or only for films without a title or a director
+        return Taste(mean, users.select("user_id", "offset", none.alias("factors")), known.select("trait", "offset", none.alias("factors")), factors)
+    als = ALS(rank=factors, regParam=0.2, userCol="user", itemCol="item", ratingCol="rest", coldStartStrategy="drop", seed=seed)
+    tried = als.fit(left.where("NOT held_out")).transform(left.where("held_out"))
+    trust = tried.agg(F.sum(F.col("prediction") * F.col("rest")) / F.nullif(F.sum(F.col("prediction") ** 2), F.lit(0.0))).first()[0] or 0.0
+    model = als.fit(left)
+
+    def with_factors(side: DataFrame, found: DataFrame, number: str, name: str, weight: float) -> DataFrame:
+        found = found.select(F.col("id").alias(number), F.transform("features", lambda x: x * F.lit(weight)).alias("factors"))
         return materialize(side.join(found, number, "left").select(name, "offset", F.coalesce("factors", none).alias("factors")))
 
-    return Taste(mean, with_factors(users, model.userFactors, "user", "user_id"), with_factors(known, model.itemFactors, "item", "trait"), factors)
+    return Taste(mean, with_factors(users, model.userFactors, "user", "user_id", min(1.0, max(0.0, trust))),
+                 with_factors(known, model.itemFactors, "item", "trait", 1.0), factors)
 
 
 def film_appeal(films: DataFrame, taste: Taste) -> DataFrame:

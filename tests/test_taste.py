@@ -58,6 +58,15 @@ def test_each_user_gets_the_best_k_within_one_and_five_stars(spark, learnt):
     assert every.agg(F.min("stars") >= 1, F.max("stars") <= 5).first()[:] == (True, True)
 
 
+def test_stars_given_by_chance_are_not_explained_by_taste(spark):
+    rng = random.Random(6)
+    given = [(u, rng.randint(1, 5), f"Film {f}", "", "") for u in range(60) for f in range(FILMS) if rng.random() < 0.3]
+    found = taste.learn_taste(spark.createDataFrame(given, RATING))
+    films = spark.createDataFrame([(f"Film {f}", None, "K", None, 3.0) for f in range(FILMS)], FILM)
+    got = taste.predicted_stars(films, spark.createDataFrame([], RATED), found, FILMS)
+    assert got.agg(F.stddev("stars")).first()[0] < 0.6  # the stars given deviate by 1.4
+
+
 def test_odd_ratings(spark):
     films = spark.createDataFrame([("A", "A", "K", "X", 3.0)], FILM)
     seen = spark.createDataFrame([], RATED)
