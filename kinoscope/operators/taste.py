@@ -24,6 +24,7 @@ from kinoscope.session import materialize
 
 FACTORS = 8
 STEADY = 5  # ratings at the mean that every user and trait is taken to have besides its own
+PAIRS_A_TASK = 1_000_000  # of users and films
 
 
 @dataclass
@@ -99,14 +100,17 @@ def predicted_stars(films: DataFrame, rated: DataFrame, taste: Taste, k: int) ->
 
     ``films`` are a week's films, ``rated`` the stars users gave them already (from
     ``attach_user_ratings``), whose titles are left out.  Ties go to the higher community
-    rating, then by title.  Every user is held against every film, but each task passes
-    on only its ``k`` best for a user.
+    rating, then by title.  Every user is held against every film, in tasks of about a million
+    pairs, each of which has all pairs of its users.
     """
+    appeal = materialize(film_appeal(films, taste))
+    tasks = 1 + taste.users.count() * appeal.count() // PAIRS_A_TASK  # few bytes of users make many pairs
     seen = rated.groupBy("user_id").agg(F.collect_set("title").alias("seen"))
-    users = taste.users.join(seen, "user_id", "left").select("user_id", F.col("offset").alias("usual"), F.col("factors").alias("likes"), "seen")
+    users = (taste.users.join(seen, "user_id", "left").select("user_id", F.col("offset").alias("usual"), F.col("factors").alias("likes"), "seen")
+             .repartition(tasks, "user_id"))
     match = sum((F.get("likes", F.lit(i)) * F.get("factors", F.lit(i)) for i in range(taste.factors)), F.lit(0.0))
     stars = F.lit(taste.mean) + F.col("usual") + F.coalesce(F.col("offset") + match, F.lit(0.0))
-    pairs = (users.crossJoin(checked_broadcast(materialize(film_appeal(films, taste)), 100_000))
+    pairs = (users.crossJoin(checked_broadcast(appeal, 100_000))
              .where(~F.coalesce(F.array_contains("seen", F.col("title")), F.lit(False)))
              .select("user_id", "title", F.round(F.greatest(F.lit(1.0), F.least(F.lit(5.0), stars)), 2).alias("stars"), "basis", "rating"))
     order = Window.partitionBy("user_id").orderBy(F.desc("stars"), F.desc("rating"), "title")
