@@ -1052,6 +1052,13 @@ SELECT film_id, CAST(run AS INTEGER) AS run, arg_min(base_title, (-"timestamp",
 FROM numbered GROUP BY film_id, run
 """
 
+RATINGS_WHEN_SHOWN = f"""
+WITH {_films_ctes()}, {_FILM_LISTINGS}, periods AS ({FILM_FACT_PERIODS})
+SELECT l.listing_id, l.film_id, l.base_title AS title, l.channel, l."timestamp", p.rating AS rating_then, p.votes AS votes_then,
+  p.valid_from AS known_since, l.rating AS rating_now
+FROM film_listings l ASOF LEFT JOIN periods p ON l.film_id = p.film_id AND l."timestamp" >= epoch(p.valid_from)
+"""
+
 SOURCE_GAPS = f"""
 WITH {_films_ctes()}, {_FILM_LISTINGS},
 accepted AS (
@@ -1271,6 +1278,7 @@ def oracle_queries() -> dict[str, str]:
         "film_fact_periods": FILM_FACT_PERIODS,
         "film_guide": FILM_GUIDE,
         "film_runs": FILM_RUNS,
+        "ratings_when_shown": RATINGS_WHEN_SHOWN,
         "source_gaps": SOURCE_GAPS,
         "stream_late_listings": STREAM_LATE_LISTINGS,
         "unresolved_title_matches": UNRESOLVED_TITLE_MATCHES,

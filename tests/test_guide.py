@@ -47,6 +47,15 @@ def test_runs_equal_a_walk_over_all_listings(spark):
     assert got == sorted(want, key=repr)
 
 
+def test_listings_get_the_rating_in_force_when_shown(spark):
+    periods = spark.createDataFrame([(1, 10, 20, 2.0, 5), (1, 20, None, None, None), (2, 8, None, 4.0, 1)], "film_id bigint, a bigint, b bigint, rating double, votes bigint")
+    periods = periods.selectExpr("film_id", "timestamp_seconds(a) AS valid_from", "timestamp_seconds(b) AS valid_to", "rating", "votes")
+    listings = _listings(spark, [(i, "A", "deutsch", "K", "f", t) for i, t in enumerate([9, 10, 19, 20, 99])] + [(7, "C", "deutsch", "K", "f", 8)])
+    got = guide.ratings_when_shown(listings, periods).selectExpr("listing_id", "film_id", "rating_then", "votes_then", "unix_timestamp(known_since)", "rating_now")
+    assert rows(got) == [(0, 1, None, None, None, 3.0), (1, 1, 2.0, 5, 10, 3.0), (2, 1, 2.0, 5, 10, 3.0), (3, 1, None, None, 20, 3.0),
+                         (4, 1, None, None, 20, 3.0), (7, 2, 4.0, 1, 8, 4.0)]
+
+
 def test_gaps_count_a_film_once_in_its_channel(spark):
     listings = _listings(spark, [(1, "A", "deutsch", "K", "f", 1), (2, "A", "deutsch", "K", None, 2), (3, "B", "deutsch", "K", "g", 2), (4, "A", "deutsch", "k", "", 2)])
     got = rows(guide.source_gaps(listings, listings.where("listing_id = 1")))
