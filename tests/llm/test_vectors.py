@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -57,6 +59,17 @@ def test_bounds_hold_in_trees_of_any_size():
             assert (i[q == a].tolist(), s[q == a].tolist()) == (ids[best].tolist(), scores[best].tolist())
 
 
+def test_unlike_vectors_take_little_memory():
+    rng = np.random.default_rng(2)
+    table, queries = (np.floor(256 * rng.normal(size=(n, 64))).astype(np.int64) for n in (8_192, 2_048))
+    tracemalloc.start()
+    try:
+        ball_search.search_tree(queries, table, np.arange(len(table)), 5, np.full(len(queries), -(2**63)))
+        assert tracemalloc.get_traced_memory()[1] < 10 * (table.nbytes + queries.nbytes)
+    finally:
+        tracemalloc.stop()
+
+
 def test_large_components_are_not_rounded(spark):
     rows = spark.createDataFrame([(0, [2**28, 1]), (1, [2**28, 1]), (2, [2**28, 2]), (3, [2**28, 3])], "id long, vector array<long>")
     got = ball_search.highest_products(rows.where("id = 0"), rows, 3).collect()
