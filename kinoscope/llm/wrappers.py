@@ -130,13 +130,12 @@ class TreeMatcher:
     """Simple tree matching: the largest match of two trees that keeps order and parents.
 
     Elements match if their labels are equal and their parents match.  Subtrees of equal
-    shape are compared once.  The work is bounded: of lists of children with over ``cells``
-    pairs only parts at the same place are held against each other, and beyond ``pairs``
-    comparisons of shapes subtrees count as their first element alone.
+    shape are compared once.  Lists of children with over ``cells`` pairs are halved where
+    a largest match can be cut, so that they take more time but no more memory.
     """
 
-    def __init__(self, cells: int = 4_000_000, pairs: int = 3_000):
-        self.cells, self.pairs = cells, pairs
+    def __init__(self, cells: int = 4_000_000):
+        self.cells = cells
         self.shapes: dict[tuple, int] = {}
         self.labels: list[str] = []
         self.below: list[tuple[int, ...]] = []  # shapes of the children, which have lower numbers
@@ -159,44 +158,70 @@ class TreeMatcher:
         return root
 
     def _size(self, a: int, b: int) -> int:
+        if a == b:
+            return self._whole(a)
+        # Only pairs with children on both sides are compared; of others the first elements match.
         return self.sizes.get((a, b), 1) if self.labels[a] == self.labels[b] else 0
 
-    def _table(self, a: tuple[int, ...], b: tuple[int, ...]) -> np.ndarray:
-        """Sizes of the largest matches of all beginnings of two lists of shapes."""
+    def _sizes(self, a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sizes of the matches of the distinct shapes in two lists, and which of them each place has."""
         (one, at), (other, to) = np.unique(a, return_inverse=True), np.unique(b, return_inverse=True)
-        size = np.array([[self._size(x, y) for y in other.tolist()] for x in one.tolist()], np.int32)
-        best = np.zeros((len(a) + 1, len(b) + 1), np.int32)
-        for i, row in enumerate(at):
-            best[i + 1, 1:] = np.maximum.accumulate(np.maximum(best[i, 1:], best[i, :-1] + size[row, to]))
-        return best
-
-    def _cut(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[int, int, list[tuple[int, int, int, int]]]:
-        """Equal shapes at both ends, which some largest match pairs, and the pieces between them."""
-        low, high, most = 0, 0, min(len(a), len(b))
-        while low < most and a[low] == b[low]:
-            low += 1
-        while high < most - low and a[-1 - high] == b[-1 - high]:
-            high += 1
-        n, m = len(a) - low - high, len(b) - low - high
-        parts = max(1, -(-n * m // self.cells))
-        cuts = [(low + n * i // parts, low + m * i // parts) for i in range(parts + 1)]
-        return low, high, [(i, k, j, h) for (i, j), (k, h) in zip(cuts, cuts[1:])] if n and m else []
+        return np.array([[self._size(x, y) for y in other.tolist()] for x in one.tolist()], np.int32), at, to
+
+    @staticmethod
+    def _rows(size: np.ndarray, at: np.ndarray, to: np.ndarray) -> Iterator[np.ndarray]:
+        """For each beginning of one list: sizes of its largest matches with all beginnings of the other."""
+        best = np.zeros(len(to) + 1, np.int32)
+        yield best
+        for row in at:
+            new = np.zeros_like(best)
+            new[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + size[row, to]))
+            best = new
+            yield best
+
+    def _cut(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[list[tuple[int, int]], list[int], list[int]]:
+        """Places of equal shapes at both ends of two lists, which some largest match pairs, and the places left to match between them."""
+        ends, p, q = [], range(len(a)), range(len(b))
+        for again in (False, True):
+            low, high, most = 0, 0, min(len(p), len(q))
+            while low < most and a[p[low]] == b[q[low]]:
+                low += 1
+            while high < most - low and a[p[-1 - high]] == b[q[-1 - high]]:
+                high += 1
+            ends += [*zip(p[:low], q[:low]), *zip(p[len(p) - high :], q[len(q) - high :])]
+            p, q = p[low : len(p) - high], q[low : len(q) - high]
+            if again or not p or not q:
+                break
+            # What has no counterpart at all may have kept equal ends apart.
+            common = {self.labels[a[i]] for i in p} & {self.labels[b[j]] for j in q}
+            p, q = [i for i in p if self.labels[a[i]] in common], [j for j in q if self.labels[b[j]] in common]
+        return (ends, list(p), list(q)) if p and q else (ends, [], [])
 
     def compare(self, a: int, b: int) -> None:
         """Find the sizes of the largest matches below two shapes."""
         asked, stack = {(a, b)}, [(a, b)]
-        while stack and len(asked) < self.pairs:
+        while stack:
             x, y = stack.pop()
-            _, _, pieces = self._cut(self.below[x], self.below[y])
-            for i, k, j, h in pieces:
-                new = {(p, q) for p in set(self.below[x][i:k]) for q in set(self.below[y][j:h]) if self.labels[p] == self.labels[q]} - asked - self.sizes.keys()
-                asked |= new
-                stack += new
+            left, right = self.below[x], self.below[y]
+            _, p, q = self._cut(left, right)
+            by_label: dict[str, list[int]] = {}
+            for other in {right[j] for j in q}:
+                if self.below[other]:
+                    by_label.setdefault(self.labels[other], []).append(other)
+            for one in {left[i] for i in p}:
+                if self.below[one]:
+                    new = {(one, other) for other in by_label.get(self.labels[one], ()) if one != other} - asked - self.sizes.keys()
+                    asked |= new
+                    stack += new
         for x, y in sorted(asked):
             left, right = self.below[x], self.below[y]
-            low, high, pieces = self._cut(left, right)
-            alike = sum(self._whole(s) for s in (*left[:low], *left[len(left) - high :]))
-            self.sizes[x, y] = 1 + alike + sum(int(self._table(left[i:k], right[j:h])[-1, -1]) for i, k, j, h in pieces)
+            ends, p, q = self._cut(left, right)
+            size = 1 + sum(self._whole(left[i]) for i, _ in ends)
+            if p:
+                for row in self._rows(*self._sizes([left[i] for i in p], [right[j] for j in q])):
+                    pass
+                size += int(row[-1])
+            self.sizes[x, y] = size
 
     def _whole(self, shape: int) -> int:
         """The number of elements of a shape."""
@@ -231,11 +256,28 @@ class TreeMatcher:
         if (x, y) in self.places:
             return self.places[x, y]
         a, b = self.below[x], self.below[y]
-        low, high, pieces = self._cut(a, b)
-        out = [(i, i) for i in range(low)] + [(len(a) - i, len(b) - i) for i in range(high, 0, -1)]
-        for i, k, j, h in pieces:
-            best = self._table(a[i:k], b[j:h])
-            n, m = best.shape[0] - 1, best.shape[1] - 1
+        out, p, q = self._cut(a, b)
+        if p:
+            out += [(p[i], q[j]) for i, j in self._matched(*self._sizes([a[i] for i in p], [b[j] for j in q]))]
+        self.places[x, y] = out
+        return out
+
+    def _matched(self, size: np.ndarray, at: np.ndarray, to: np.ndarray) -> list[tuple[int, int]]:
+        """Places that a largest match of two lists pairs."""
+        out, parts = [], [(0, len(at), 0, len(to))]
+        while parts:
+            i, k, j, h = parts.pop()
+            if k - i > 1 and (k - i) * (h - j) > self.cells:
+                # The best place to cut the other list is where the halves' largest matches have the highest sum.
+                middle = (i + k) // 2
+                for first in self._rows(size, at[i:middle], to[j:h]):
+                    pass
+                for second in self._rows(size, at[middle:k][::-1], to[j:h][::-1]):
+                    pass
+                cut = j + int((first + second[::-1]).argmax())
+                parts += [(i, middle, j, cut), (middle, k, cut, h)]
+                continue
+            best, n, m = np.array(list(self._rows(size, at[i:k], to[j:h]))), k - i, h - j
             while n and m:
                 if best[n, m] == best[n - 1, m]:
                     n -= 1
@@ -244,7 +286,6 @@ class TreeMatcher:
                 else:
                     n, m = n - 1, m - 1
                     out.append((i + n, j + m))
-        self.places[x, y] = out
         return out
 
 

@@ -37,6 +37,20 @@ def test_alignment_is_a_largest_match():
         assert len({id(x) for x, _ in pairs}) == len({id(y) for _, y in pairs}) == len(pairs) and all(x.label == y.label for x, y in pairs)
 
 
+def test_long_lists_and_many_shapes_are_matched_in_full():
+    rng = random.Random(3)
+    for cells in (1, 6, 40):
+        matcher = TreeMatcher(cells)
+        for _ in range(100):
+            a, b = some_tree(rng, 3), some_tree(rng, 3)
+            assert len(matcher.align(matcher.add(a), matcher.add(b))) == largest_match(a, b)
+    # Made-up lists of sections that all differ in shape; the second lacks the first 30 of them.
+    sections = ["<div>" + "".join(f"<{'ul' if i >> bit & 1 else 'ol'}></{'ul' if i >> bit & 1 else 'ol'}>" for bit in range(7)) + "</div>" for i in range(100)]
+    page, model = parse("".join(sections) + "<p>x"), parse("".join(sections[30:]) + "<h1>y")
+    matcher = TreeMatcher()
+    assert len(matcher.align(matcher.add(page), matcher.add(model))) == 1 + 70 * 8
+
+
 def test_an_extra_element_in_front_moves_nothing():
     page = "<div>a<p>b</p></div><div>c<ul><li>d<li>e</ul></div>"
     matcher = TreeMatcher()
