@@ -94,8 +94,27 @@ def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _groups(linked: np.ndarray, one: bool) -> np.ndarray:
+    """For each row, then for each column unless both sides are ``one``, the first row that links lead to, over any number of steps."""
+    rows, across = len(linked), linked if one else np.ascontiguousarray(linked.T)
+    group = np.full(rows if one else sum(linked.shape), -1)
+    for first in range(rows):
+        if group[first] < 0:
+            group[first], stack = first, [first]
+            while stack:
+                at = stack.pop()
+                near = np.flatnonzero(linked[at] if at < rows else across[at - rows]) + (rows if at < rows and not one else 0)
+                near = near[group[near] < 0]
+                group[near] = first
+                stack += near.tolist()
+    return group
+
+
 def _compare(members: list[tuple], first: int, second: int, similarity: float) -> Iterator[tuple]:
-    """Links (node, lowest linked node, linked weight) among the members of one pair of blocks."""
+    """Links (node, node of its group, linked weight) among the members of one pair of blocks.
+
+    All nodes that are linked, directly or through others, name the same node of their group.
+    """
     left = [m for m in members if m[1] == first]
     right = left if first == second else [m for m in members if m[1] == second]
     if len(members) < 2 or not right or not left:
@@ -106,19 +125,18 @@ def _compare(members: list[tuple], first: int, second: int, similarity: float) -
     linked = shared >= similarity * (sizes - shared) - 1e-6
     if first == second:
         np.fill_diagonal(linked, False)
-    for rows, columns, near in ((left, right, linked), (right, left, linked.T))[: 1 + (first != second)]:
+    group = _groups(linked, first == second)
+    for rows, columns, near, groups in ((left, right, linked, group), (right, left, linked.T, group[len(left) :]))[: 1 + (first != second)]:
         weight = near @ np.array([m[3] for m in columns], np.int64)
-        order = sorted(range(len(columns)), key=lambda i: columns[i][0])
-        lowest = near[:, order].argmax(axis=1)
         for i in np.flatnonzero(near.any(axis=1)):
-            yield rows[i][0], columns[order[lowest[i]]][0], int(weight[i])
+            yield rows[i][0], left[groups[i]][0], int(weight[i])
 
 
 def links(members: DataFrame, similarity: float, block: int) -> DataFrame:
     """Compare the sets of each bucket: (bucket, node, tokens, weight) to (a, b, weight) rows.
 
-    Each node with links in a pair of blocks gets one row: itself, the lowest node it is
-    linked to there, and the total weight of all of them.  Buckets of any size are cut
+    Each node with links in a pair of blocks gets one row: itself, a node that stands for all
+    that links connect there, and the total weight of those it is linked to.  Buckets of any size are cut
     into blocks of about ``block`` sets, and each pair of blocks is compared in a task of
     its own choice, so no bucket has to fit into one.
     """

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from kinoscope.llm import (chat, common, decontamination, jaccard_join, language_id, mixing, quality, substring_dedup, token_counts,
                            toxicity, wrappers)
+from kinoscope.llm.groups import connected
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string, hash long"
 
@@ -86,6 +87,19 @@ def test_pairs_at_the_limit_are_found_at_every_depth(spark):
     assert found.where("n_links <> 1").count() == 0
 
 
+def test_every_link_joins_its_groups(spark):
+    """Nodes made up so that the only link between two pairs is not one to the lowest neighbour of either end."""
+    tokens = {b"a": range(0, 10), b"c": range(3, 13), b"d": range(6, 16), b"b": range(9, 19)}  # a chain a-c-d-b
+    rows = [(0, node, list(t), 1) for node, t in tokens.items()]
+    members = spark.createDataFrame(rows, "bucket int, node binary, tokens array<long>, weight long")
+    for block in (100, 2):
+        found = jaccard_join.links(members, 0.5, block)
+        roots = {bytes(r.node): bytes(r.root) for r in connected(found.select("a", "b")).collect()}
+        assert roots == dict.fromkeys(tokens, b"a")
+        weights = found.groupBy("a").sum("weight").collect()
+        assert {bytes(r[0]): r[1] for r in weights} == {b"a": 1, b"b": 1, b"c": 2, b"d": 2}
+
+
 def test_contained_items_equal_brute_force(spark, docs, texts):
     items = [("a", " ".join(split(texts[34])[15:45])), ("b", texts[35]), ("c", "A"), ("d", None), ("e", "..."), (None, texts[0]), ("a2", texts[1].upper())]
     low = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
