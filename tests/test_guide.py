@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from kinoscope.functions import bare_title, base_title, genre_tail
 from kinoscope.operators import catalog, guide, personal
 from kinoscope.operators.near_titles import one_slip_apart
@@ -97,7 +101,10 @@ def test_stated_years_come_from_the_genre_tail(spark):
     assert rows(catalog.stated_years(listings)) == [("1984", 1957, 3)]
 
 
-def test_recommendations_equal_a_count_over_users(spark):
+@pytest.mark.parametrize("users, titles", [(personal.PAIRED, personal.SCORED), (6, 7)])
+def test_recommendations_equal_a_count_over_users(spark, monkeypatch, users, titles):
+    monkeypatch.setattr(personal, "PAIRED", users)
+    monkeypatch.setattr(personal, "SCORED", titles)
     rng = random.Random(2)
     stars = [(u, f"t{t}", c, rng.randint(1, 5)) for u in range(25) for t in range(30) for c in "KL" if rng.random() < 0.15]
     films = spark.createDataFrame([(f"t{t}", c, t % 4 + 0.5) for t in range(30) for c in "KL"], "title string, channel string, rating double")
@@ -113,3 +120,15 @@ def test_recommendations_equal_a_count_over_users(spark):
         want += [(u, i, t, -s) for i, (s, _, t) in enumerate(best, 1)]
     got = personal.recommended_titles(spark.createDataFrame(stars, "user_id bigint, title string, channel string, user_rating int"), films)
     assert rows(got) == sorted(want, key=repr)
+
+
+def test_a_title_that_everybody_likes_does_not_multiply_the_work(spark):
+    """Everybody likes one title and five of their own, so 8,000 users have a score for 40,000 titles each."""
+    own = spark.range(40_000).select((F.col("id") % 8_000).alias("user_id"), F.format_string("t%05d", "id").alias("title"))
+    likes = own.union(spark.range(8_000).select("id", F.lit("all")))
+    films = likes.select("title").distinct().withColumn("rating", F.lit(3.0))
+    began = time.monotonic()
+    got = personal.recommended_titles(likes.withColumn("user_rating", F.lit(5)), films).collect()
+    assert time.monotonic() - began < 60
+    assert len(got) == 80_000 and {r["score"] for r in got} == {1}
+    assert [r["title"] for r in sorted(got) if r["user_id"] == 3] == [f"t{i:05d}" for i in range(11) if i != 3]
