@@ -9,8 +9,11 @@ has rated yet is judged by its directors.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.stat import Summarizer
@@ -18,13 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinoscope.functions import match_key, split_names
-from kinoscope.operators.common import checked_broadcast
-from kinoscope.operators.ranking import with_position
+from kinoscope.operators.ranking import highest, with_position
 from kinoscope.session import materialize
 
 FACTORS = 8
 STEADY = 5  # ratings at the mean that every user and trait is taken to have besides its own
-PAIRS_A_TASK = 1_000_000  # of users and films
+USERS = 256  # in a block
+FILMS = 65_536  # in a block
 
 
 @dataclass
@@ -100,19 +103,38 @@ def predicted_stars(films: DataFrame, rated: DataFrame, taste: Taste, k: int) ->
 
     ``films`` are a week's films, ``rated`` the stars users gave them already (from
     ``attach_user_ratings``), whose titles are left out.  Ties go to the higher community
-    rating, then by title.  Every user is held against every film, in tasks of about a million
-    pairs, each of which has all pairs of its users.
+    rating, then by title.  Every user is held against every film, a block of users and a
+    block of films at a time, and only each user's best films of a block become rows.
     """
-    appeal = materialize(film_appeal(films, taste))
-    tasks = 1 + taste.users.count() * appeal.count() // PAIRS_A_TASK  # few bytes of users make many pairs
-    seen = rated.groupBy("user_id").agg(F.collect_set("title").alias("seen"))
-    users = (taste.users.join(seen, "user_id", "left").select("user_id", F.col("offset").alias("usual"), F.col("factors").alias("likes"), "seen")
-             .repartition(tasks, "user_id"))
-    match = sum((F.get("likes", F.lit(i)) * F.get("factors", F.lit(i)) for i in range(taste.factors)), F.lit(0.0))
-    stars = F.lit(taste.mean) + F.col("usual") + F.coalesce(F.col("offset") + match, F.lit(0.0))
-    pairs = (users.crossJoin(checked_broadcast(appeal, 100_000))
-             .where(~F.coalesce(F.array_contains("seen", F.col("title")), F.lit(False)))
-             .select("user_id", "title", F.round(F.greatest(F.lit(1.0), F.least(F.lit(5.0), stars)), 2).alias("stars"), "basis", "rating"))
-    order = Window.partitionBy("user_id").orderBy(F.desc("stars"), F.desc("rating"), "title")
-    return (pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("user_id", "rank", "title", "stars", "basis", "rating"))
+    appeal = materialize(with_position(film_appeal(films, taste), [F.desc("rating"), F.col("title")], "place"))  # ties go to the first place
+    seen = (rated.select("user_id", "title").distinct().join(appeal.select("title", "place"), "title")
+            .groupBy("user_id").agg(F.collect_list("place").alias("seen")))
+    blocks = max(films.sparkSession.sparkContext.defaultParallelism, taste.users.count() // USERS)
+    users = (taste.users.join(seen, "user_id", "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<int>")))
+             .groupBy(F.pmod(F.xxhash64("user_id"), F.lit(blocks)).alias("block"))
+             .agg(F.collect_list(F.struct("user_id", "offset", "factors", "seen")).alias("u"))
+             .select("u.user_id", F.col("u.offset").alias("usual"), F.flatten("u.factors").alias("likes"), "u.seen").repartition(blocks))
+    judged = F.struct("place", F.coalesce("offset", F.lit(0.0)).alias("offset"), F.coalesce("factors", F.array_repeat(F.lit(0.0), taste.factors)).alias("factors"))
+    parts = (appeal.groupBy(F.floor(F.col("place") / FILMS).alias("part")).agg(F.sort_array(F.collect_list(judged)).alias("f"))
+             .select("f.place", "f.offset", F.flatten("f.factors").alias("factors")).repartition(1 + appeal.count() // (4 * FILMS)))
+    best = (users.hint("shuffle_replicate_nl").crossJoin(parts)
+            .mapInPandas(_most_promising(taste.mean, taste.factors, k), "user_id bigint, place int, hundredths int"))
+    order = Window.partitionBy("user_id").orderBy(F.desc("hundredths"), "place")
+    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).join(appeal, "place")
+            .select("user_id", "rank", "title", (F.col("hundredths") / 100).alias("stars"), "basis", "rating"))
+
+
+def _most_promising(mean: float, factors: int, k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The ``k`` films of a block with the most stars expected, for each user of a block; a row holds one block of each."""
+    def most_promising(batches):
+        for batch in batches:
+            for pair in batch.itertuples(index=False):
+                traits, first = pair.factors.reshape(-1, factors), pair.place[0]
+                for user, usual, likes, seen in zip(pair.user_id, pair.usual, pair.likes.reshape(-1, factors), pair.seen):
+                    stars = np.clip(mean + usual + (pair.offset + traits @ likes), 1, 5)
+                    hundredths = np.floor(stars * 100 + (0.5 + 1e-9)).astype(np.int16)  # halves go up, also those stored a hair too low
+                    hundredths[seen[(seen >= first) & (seen < first + len(stars))] - first] = 0
+                    best = highest(hundredths, k)
+                    yield pd.DataFrame({"user_id": user, "place": pair.place[best], "hundredths": hundredths[best]})
+
+    return most_promising

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +75,25 @@ def test_odd_ratings(spark):
     nameless = taste.learn_taste(spark.createDataFrame([(1, 4, "", "", ""), (1, 4, " ", None, None)], RATING))
     assert rows(taste.predicted_stars(films, seen, nameless, 5)) == [(1, 1, "A", 4.0, None, 3.0)]
     assert rows(taste.predicted_stars(films.limit(0), seen, nameless, 5)) == []
+
+
+def test_blocks_do_not_change_what_is_predicted(spark, learnt, monkeypatch):
+    films = spark.createDataFrame([(f"Film {f}", None, "K", None, f % 3 + 1.0) for f in range(FILMS)], FILM)
+    seen = spark.createDataFrame([(u, f"Film {f}") for u, f in learnt[0]], RATED)
+    whole = rows(taste.predicted_stars(films, seen, learnt[1], 5))
+    monkeypatch.setattr(taste, "USERS", 3)
+    monkeypatch.setattr(taste, "FILMS", 7)
+    assert rows(taste.predicted_stars(films, seen, learnt[1], 5)) == whole != []
+
+
+def test_many_users_are_held_against_many_films(spark):
+    """20,000 users and 30,000 films make 600 million pairs; user 0 likes what the others dislike."""
+    users = spark.range(20_000).select(F.col("id").alias("user_id"), F.lit(0.0).alias("offset"), F.array(F.when(F.col("id") == 0, 1.0).otherwise(-1.0)).alias("factors"))
+    films = spark.range(30_000).select(F.format_string("f%05d", "id").alias("title"), F.lit("").alias("source_title"), F.lit("").alias("directors"), F.lit(3.0).alias("rating"), "id")
+    known = films.select(F.struct(F.lit("film").alias("kind"), F.col("title").alias("name")).alias("trait"), F.lit(0.0).alias("offset"), F.array(F.col("id") / 30_000).alias("factors"))
+    began = time.monotonic()
+    got = taste.predicted_stars(films, spark.createDataFrame([], RATED), taste.Taste(3.0, users, known, 1), 2).collect()
+    assert time.monotonic() - began < 60
+    assert len(got) == 40_000
+    assert {(r["user_id"], r["rank"]): (r["title"], r["stars"]) for r in got if r["user_id"] < 2} == {
+        (0, 1): ("f29850", 4.0), (0, 2): ("f29851", 4.0), (1, 1): ("f00000", 3.0), (1, 2): ("f00001", 3.0)}
