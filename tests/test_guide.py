@@ -6,6 +6,7 @@ import random
 import time
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,10 +102,11 @@ def test_stated_years_come_from_the_genre_tail(spark):
     assert rows(catalog.stated_years(listings)) == [("1984", 1957, 3)]
 
 
-@pytest.mark.parametrize("users, titles", [(personal.PAIRED, personal.SCORED), (6, 7)])
-def test_recommendations_equal_a_count_over_users(spark, monkeypatch, users, titles):
-    monkeypatch.setattr(personal, "PAIRED", users)
+@pytest.mark.parametrize("users, titles, counts", [(personal.SCORERS, personal.SCORED, personal.COUNTS), (2, 7, personal.COUNTS), (2, 30, 50)])
+def test_recommendations_equal_a_count_over_users(spark, monkeypatch, users, titles, counts):
+    monkeypatch.setattr(personal, "SCORERS", users)
     monkeypatch.setattr(personal, "SCORED", titles)
+    monkeypatch.setattr(personal, "COUNTS", counts)
     rng = random.Random(2)
     stars = [(u, f"t{t}", c, rng.randint(1, 5)) for u in range(25) for t in range(30) for c in "KL" if rng.random() < 0.15]
     films = spark.createDataFrame([(f"t{t}", c, t % 4 + 0.5) for t in range(30) for c in "KL"], "title string, channel string, rating double")
@@ -132,3 +134,18 @@ def test_a_title_that_everybody_likes_does_not_multiply_the_work(spark):
     assert time.monotonic() - began < 60
     assert len(got) == 80_000 and {r["score"] for r in got} == {1}
     assert [r["title"] for r in sorted(got) if r["user_id"] == 3] == [f"t{i:05d}" for i in range(11) if i != 3]
+
+
+def test_scores_are_right_when_nearly_every_two_titles_are_liked_together(spark):
+    """1,000 users like about 100 of 1,000 titles each."""
+    n = 1_000
+    likes = spark.range(100 * n).select((F.col("id") % n).alias("user_id"), F.format_string("t%04d", F.pmod(F.xxhash64("id"), F.lit(n))).alias("title")).distinct()
+    films = spark.range(n).select(F.format_string("t%04d", "id").alias("title"), F.lit(3.0).alias("rating"))
+    got = personal.recommended_titles(likes.withColumn("user_rating", F.lit(5)), films, k=1).toPandas()
+    liked = np.zeros((n, n), np.float32)
+    given = likes.toPandas()
+    liked[given["user_id"], given["title"].str[1:].astype(int)] = 1
+    together = liked.T @ liked
+    np.fill_diagonal(together, 0)
+    scores = np.where(liked == 1, 0, liked @ together)
+    assert got.sort_values("user_id")["title"].str[1:].astype(int).tolist() == scores.argmax(axis=1).tolist()
